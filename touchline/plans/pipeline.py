@@ -17,6 +17,8 @@ from touchline.functions.constants import DEFAULT_CHUNK_ROWS
 from touchline.operators import align as align_ops
 from touchline.operators import possession as possession_ops
 from touchline.operators import prepare as prepare_ops
+from touchline.operators import shots as shot_ops
+from touchline.functions.geometry import load_goal_boxes
 from touchline.sources.tables import Tables
 
 
@@ -58,6 +60,23 @@ class MatchPipeline:
     def totals(self) -> DataFrame:
         return possession_ops.possession_totals(self.updates)
 
+    @cached_property
+    def directions(self) -> DataFrame:
+        return shot_ops.attack_direction(self.tables.players, self.tables.periods)
+
+    @cached_property
+    def goal_boxes(self):
+        return load_goal_boxes(self.tables.goals)
+
+    @cached_property
+    def frames(self) -> DataFrame:
+        return shot_ops.frames(self.hit_pairs, self.directions, self.goal_boxes)
+
+    @cached_property
+    def shots(self) -> DataFrame:
+        """Emitted shot rows with ``start`` flags and the ball struct."""
+        return shot_ops.shot_rows(self.frames, self.chunk_rows)
+
     def updates_with(self, acc_min_um: int, dist_sq_max: int) -> DataFrame:
         """Possession updates under another hit rule."""
         return possession_ops.possession_updates(

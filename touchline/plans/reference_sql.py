@@ -169,3 +169,80 @@ FROM pairs
 POSSESSION_UPDATES_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """
 SELECT match_id, period, seq, ts_ps, player, time_ps, hits FROM updates
 """
+
+_SHOTS = """
+goals_ AS (SELECT * FROM goals),
+dirs AS (
+    SELECT pl.match_id, pe.period, pl.player, pl.team,
+           CASE WHEN pl.team = pe.goal1_attacker THEN 1 ELSE 2 END AS goal
+    FROM players_ pl JOIN periods_ pe USING (match_id)
+),
+fb AS (SELECT DISTINCT match_id, period, ball_seq, ball_x_mm, ball_y_mm, ball_z_mm, ball_vel_um,
+                       ball_vx, ball_vy, ball_vz FROM pairs),
+ontarget AS (
+    SELECT b.match_id, b.period, b.ball_seq, g.goal,
+           bool_or(
+             CAST(b.ball_x_mm * 1000000000 + b.ball_vel_um * b.ball_vx * k.k AS DOUBLE) >= g.x_min * 1000000000
+             AND CAST(b.ball_x_mm * 1000000000 + b.ball_vel_um * b.ball_vx * k.k AS DOUBLE) <= g.x_max * 1000000000
+             AND CAST(b.ball_y_mm * 1000000000 + b.ball_vel_um * b.ball_vy * k.k AS DOUBLE) >= g.y_min * 1000000000
+             AND CAST(b.ball_y_mm * 1000000000 + b.ball_vel_um * b.ball_vy * k.k AS DOUBLE) <= g.y_max * 1000000000
+             AND CAST(greatest(b.ball_z_mm, 0) * 1000000000 + b.ball_vel_um * b.ball_vz * k.k AS DOUBLE) < g.z_max * 1000000000
+           ) AS hit_box
+    FROM fb b CROSS JOIN goals_ g CROSS JOIN range(0, 161) k(k)
+    GROUP BY ALL
+),
+steps AS (
+    SELECT p.match_id, p.period, p.pos, p.player, p.ball_seq, p.ball_ts_ps, p.interrupted,
+           (p.ball_acc_um > 55000000 AND p.dsq < 1000000) AS hit,
+           d.goal AS player_goal, o1.hit_box AS on1, o2.hit_box AS on2,
+           row_number() OVER (PARTITION BY p.match_id, p.period ORDER BY p.pos) AS rn
+    FROM pairs p
+    LEFT JOIN dirs d ON d.match_id = p.match_id AND d.period = p.period AND d.player = p.player
+    JOIN ontarget o1 ON o1.match_id = p.match_id AND o1.period = p.period AND o1.ball_seq = p.ball_seq AND o1.goal = 1
+    JOIN ontarget o2 ON o2.match_id = p.match_id AND o2.period = p.period AND o2.ball_seq = p.ball_seq AND o2.goal = 2
+),
+walk AS (
+    WITH RECURSIVE w(match_id, period, rn, active, shooter, goal, last_ts, emit, ball_seq) AS (
+        SELECT DISTINCT match_id, period, CAST(0 AS BIGINT), false, CAST(NULL AS VARCHAR),
+               CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), false, CAST(NULL AS BIGINT)
+        FROM steps
+        UNION ALL
+        SELECT s.match_id, s.period, s.rn,
+          CASE WHEN s.interrupted THEN false
+               WHEN NOT w.active THEN s.hit AND coalesce(CASE s.player_goal WHEN 1 THEN s.on1 ELSE s.on2 END, false)
+               WHEN s.ball_ts_ps <= w.last_ts THEN true
+               ELSE CASE w.goal WHEN 1 THEN s.on1 ELSE s.on2 END END,
+          CASE WHEN s.interrupted THEN NULL
+               WHEN NOT w.active THEN CASE WHEN s.hit AND coalesce(CASE s.player_goal WHEN 1 THEN s.on1 ELSE s.on2 END, false) THEN s.player END
+               WHEN s.ball_ts_ps <= w.last_ts THEN w.shooter
+               WHEN CASE w.goal WHEN 1 THEN s.on1 ELSE s.on2 END THEN w.shooter END,
+          CASE WHEN s.interrupted THEN NULL
+               WHEN NOT w.active THEN CASE WHEN s.hit AND coalesce(CASE s.player_goal WHEN 1 THEN s.on1 ELSE s.on2 END, false) THEN s.player_goal END
+               WHEN s.ball_ts_ps <= w.last_ts THEN w.goal
+               WHEN CASE w.goal WHEN 1 THEN s.on1 ELSE s.on2 END THEN w.goal END,
+          CASE WHEN s.interrupted THEN w.last_ts
+               WHEN NOT w.active THEN CASE WHEN s.hit AND coalesce(CASE s.player_goal WHEN 1 THEN s.on1 ELSE s.on2 END, false) THEN s.ball_ts_ps ELSE w.last_ts END
+               WHEN s.ball_ts_ps <= w.last_ts THEN w.last_ts
+               WHEN CASE w.goal WHEN 1 THEN s.on1 ELSE s.on2 END THEN s.ball_ts_ps
+               ELSE w.last_ts END,
+          CASE WHEN s.interrupted THEN false
+               WHEN NOT w.active THEN s.hit AND coalesce(CASE s.player_goal WHEN 1 THEN s.on1 ELSE s.on2 END, false)
+               WHEN s.ball_ts_ps <= w.last_ts THEN false
+               ELSE CASE w.goal WHEN 1 THEN s.on1 ELSE s.on2 END END,
+          s.ball_seq
+        FROM w JOIN steps s ON s.match_id = w.match_id AND s.period = w.period AND s.rn = w.rn + 1
+    )
+    SELECT * FROM w WHERE emit
+),
+shots AS (
+    SELECT DISTINCT w.match_id, w.period, w.ball_seq, p.ball_ts_ps AS ts_ps, w.shooter,
+           p.ball_x_mm / 1000.0 AS x, p.ball_y_mm / 1000.0 AS y, greatest(p.ball_z_mm, 0) / 1000.0 AS z,
+           p.ball_vel_um / 1e6 AS vel, p.ball_vx / 1e4 AS vx, p.ball_vy / 1e4 AS vy, p.ball_vz / 1e4 AS vz,
+           p.ball_acc_um / 1e6 AS acc, p.ball_ax / 1e4 AS ax, p.ball_ay / 1e4 AS ay, p.ball_az / 1e4 AS az
+    FROM walk w JOIN pairs p ON p.match_id = w.match_id AND p.period = w.period AND p.ball_seq = w.ball_seq
+)
+"""
+
+SHOT_ROWS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _SHOTS) + """
+SELECT * FROM shots
+"""
