@@ -77,3 +77,30 @@ def before_current(keys: Sequence[str], order: Sequence[Column | str], chunk: st
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+
+
+def lag_across_chunks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    chunk: str = CHUNK,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prev_<c>``: the value of ``c`` in the previous row by ``order`` within ``keys``.
+
+    The first row of a chunk takes the last row of the nearest earlier chunk that has
+    rows; the first row overall gets nulls.
+    """
+    keys = list(keys)
+    state = F.struct(*[F.col(c).alias(c) for c in columns])
+    local = F.lag(state).over(Window.partitionBy(*keys, chunk).orderBy(order))
+    summary = df.groupBy(*keys, chunk).agg(F.max_by(state, F.col(order)).alias("_c_last"))
+    summary = carry(summary, keys, [("_prev_chunk", "_c_last", "last")]).select(
+        *keys, chunk, "_prev_chunk"
+    )
+    out = df.withColumn("_prev_local", local).join(summary, [*keys, chunk], "inner")
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_chunk"))
+    for c in columns:
+        out = out.withColumn(prefix + c, prev.getField(c))
+    return out.drop("_prev_local", "_prev_chunk")

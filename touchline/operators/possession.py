@@ -10,63 +10,62 @@ starting at zero:
   ``time_ps``.
 
 One update row is emitted per live hit.  Only hits and interrupted pairs matter, so the
-walk is a ``lag`` over those rows followed by running sums per player, both done as
-chunked scans.
+walk is a ``lag`` over those *events* followed by running sums per player, both done as
+chunked scans.  The walk can be keyed by more than the match period (for example by a
+candidate setting) so that many variants run in one job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import seconds
 from touchline.functions.constants import PERIOD_KEY
-from touchline.operators.chunks import CHUNK, carry, running
+from touchline.operators.chunks import CHUNK, carry, lag_across_chunks, running
 
 K = list(PERIOD_KEY)
 
 UPDATE_COLUMNS = ["match_id", "period", "seq", "ts_ps", "player", "time_ps", "hits"]
 
 
-def possession_updates(hit_pairs: DataFrame) -> DataFrame:
-    """Possession updates from pairs that carry ``hit`` (see ``align.with_hits``).
+def possession_events(hit_pairs: DataFrame) -> DataFrame:
+    """Hits and interrupted pairs as events ``(…, pos, seq, who, ball_ts)``.
 
-    Returns ``match_id, period, seq, ts_ps, player, time_ps, hits`` plus ``pos`` and
-    ``chunk`` of the hitting leg reading.
+    ``who`` is the hitter for a live hit and null for an interrupted pair.
     """
-    events = hit_pairs.where(F.col("hit") | F.col("interrupted")).select(
+    return hit_pairs.where(F.col("hit") | F.col("interrupted")).select(
         *K, CHUNK, "pos", "seq",
         F.when(~F.col("interrupted"), F.col("player")).alias("who"),
         F.col("ball.ts_ps").alias("ball_ts"),
     )
-    state = F.struct(F.col("who").alias("who"), F.col("ball_ts").alias("ts"))
-    # The previous event of the same chunk, or the last event of the chunks before.
-    prev_local = F.lag(state).over(Window.partitionBy(*K, CHUNK).orderBy("pos"))
-    summary = events.groupBy(*K, CHUNK).agg(F.max_by(state, F.col("pos")).alias("_c_last"))
-    summary = carry(summary, K, [("_prev_chunk", "_c_last", "last")]).select(*K, CHUNK, "_prev_chunk")
-    events = events.withColumn("_prev_local", prev_local).join(summary, [*K, CHUNK], "inner")
-    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_chunk"))
-    same = F.coalesce(prev.getField("who") == F.col("who"), F.lit(False))
-    hits = events.where(F.col("who").isNotNull()).select(
-        *K, CHUNK, "pos", "seq", "ball_ts",
+
+
+def updates_from_events(events: DataFrame, keys: Sequence[str] = K) -> DataFrame:
+    """Possession updates from events, walked per ``keys`` in ``pos`` order."""
+    keys = list(keys)
+    ev = lag_across_chunks(events, keys, "pos", ["who", "ball_ts"])
+    same = F.coalesce(F.col("prev_who") == F.col("who"), F.lit(False))
+    hits = ev.where(F.col("who").isNotNull()).select(
+        *keys, CHUNK, "pos", "seq", "ball_ts",
         F.col("who").alias("player"),
-        F.when(same, F.col("ball_ts") - prev.getField("ts")).otherwise(F.lit(0)).cast("bigint").alias("_dt"),
+        F.when(same, F.col("ball_ts") - F.col("prev_ball_ts")).otherwise(F.lit(0)).cast("bigint").alias("_dt"),
         F.when(same, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("_dh"),
     )
     # Running totals per player: within the chunk, plus everything of earlier chunks.
-    pk = [*K, "player"]
-    local_t = F.sum("_dt").over(running(pk, ["pos"]))
-    local_h = F.sum("_dh").over(running(pk, ["pos"]))
+    pk = [*keys, "player"]
     totals = hits.groupBy(*pk, CHUNK).agg(F.sum("_dt").alias("_c_t"), F.sum("_dh").alias("_c_h"))
     totals = carry(totals, pk, [("_base_t", "_c_t", "sum"), ("_base_h", "_c_h", "sum")]).select(
         *pk, CHUNK, "_base_t", "_base_h"
     )
-    out = (
-        hits.withColumn("_lt", local_t)
-        .withColumn("_lh", local_h)
+    return (
+        hits.withColumn("_lt", F.sum("_dt").over(running(pk, ["pos"])))
+        .withColumn("_lh", F.sum("_dh").over(running(pk, ["pos"])))
         .join(totals, [*pk, CHUNK], "inner")
         .select(
-            *K, "seq",
+            *keys, "seq",
             F.col("ball_ts").alias("ts_ps"),
             "player",
             (F.col("_lt") + F.col("_base_t")).cast("bigint").alias("time_ps"),
@@ -74,16 +73,25 @@ def possession_updates(hit_pairs: DataFrame) -> DataFrame:
             "pos", CHUNK,
         )
     )
-    return out
 
 
-def possession_totals(updates: DataFrame) -> DataFrame:
+def possession_updates(hit_pairs: DataFrame) -> DataFrame:
+    """Possession updates from pairs that carry ``hit`` (see ``align.with_hits``).
+
+    Returns ``match_id, period, seq, ts_ps, player, time_ps, hits`` plus ``pos`` and
+    ``chunk`` of the hitting leg reading.
+    """
+    return updates_from_events(possession_events(hit_pairs))
+
+
+def possession_totals(updates: DataFrame, keys: Sequence[str] = K) -> DataFrame:
     """Each player's final update per match period (the one with the largest seq)."""
-    last = updates.groupBy(*K, "player").agg(
+    keys = list(keys)
+    last = updates.groupBy(*keys, "player").agg(
         F.max_by(F.struct("time_ps", "hits"), F.col("seq")).alias("_last")
     )
     return last.select(
-        *K, "player",
+        *keys, "player",
         F.col("_last.time_ps").alias("time_ps"),
         seconds(F.col("_last.time_ps")).alias("time_s"),
         F.col("_last.hits").alias("hits"),

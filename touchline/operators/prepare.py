@@ -233,6 +233,65 @@ def prepare_feed(
     rows = rows.join(summary, [*K, CHUNK], "inner").withColumn(
         "pos", (F.col("_local") + F.col("_pos_base")).cast("bigint")
     )
-    rows = rows.join(F.broadcast(failed), K, "left_anti") if not strict else rows
+    rows = rows.join(failed, K, "left_anti") if not strict else rows
     rows = rows.select(*FEED_COLUMNS, CHUNK)
     return PreparedFeed(rows=rows, markers=marker_info, failed=failed, chunk_rows=chunk_rows)
+
+
+def marker_targets(
+    readings: DataFrame,
+    periods: DataFrame,
+    markers: DataFrame,
+    variant: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The reading each marker would be merged before, for many marker variants at once.
+
+    ``markers`` carries a ``variant`` column (for example a candidate clock delay); every
+    variant is placed against the same readings in one pass.  Returns the markers that
+    merge, with ``target_seq`` (the seq of the reading they precede) and its ``chunk``.
+    """
+    r = assign_periods(readings.select("match_id", "seq", "ts_ps"), periods)
+    r = r.withColumn(CHUNK, chunk_of(F.col("seq"), chunk_rows))
+    r = r.withColumn("_run_max", F.max("ts_ps").over(running(K, ["seq"])))
+    summary = r.groupBy(*K, CHUNK).agg(F.max("ts_ps").alias("_c_max"))
+    summary = carry(summary, K, [("_carry_max", "_c_max", "max")])
+    summary = summary.withColumn("_reach", F.greatest("_c_max", "_carry_max"))
+    m = markers.select(*K, variant, "n", "sid", "ts_ps").where(F.col("ts_ps").isNotNull())
+    probe = summary.select(
+        *K, F.col(CHUNK), F.col("_reach").alias("_val"), F.lit(0).alias("_typ"),
+        F.lit(None).cast(m.schema[variant].dataType).alias(variant), F.lit(None).cast("int").alias("n"),
+    ).unionByName(
+        m.select(*K, F.lit(None).cast("bigint").alias(CHUNK), F.col("ts_ps").alias("_val"), F.lit(1).alias("_typ"), variant, "n")
+    )
+    later = (
+        Window.partitionBy(*K)
+        .orderBy(F.col("_val").desc(), F.col("_typ").desc(), F.col(CHUNK).desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    placed = (
+        probe.select("*", F.last(CHUNK, ignorenulls=True).over(later).alias("_target_chunk"))
+        .where((F.col("_typ") == 1) & F.col("_target_chunk").isNotNull())
+        .select(*K, variant, "n", F.col("_target_chunk").alias(CHUNK))
+    )
+    placed = m.join(placed, [*K, variant, "n"], "inner")
+    both = r.select(
+        *K, CHUNK, "seq", F.col("_run_max").alias("_val"), F.lit(0).alias("_typ"),
+        F.lit(None).cast(m.schema[variant].dataType).alias(variant), F.lit(None).cast("int").alias("n"),
+        F.lit(None).cast("bigint").alias("sid"), F.lit(None).cast("bigint").alias("ts_ps"),
+    ).unionByName(
+        placed.select(
+            *K, CHUNK, F.lit(None).cast("bigint").alias("seq"), F.col("ts_ps").alias("_val"), F.lit(1).alias("_typ"),
+            variant, "n", "sid", "ts_ps",
+        )
+    )
+    later_in_chunk = (
+        Window.partitionBy(*K, CHUNK)
+        .orderBy(F.col("_val").desc(), F.col("_typ").desc(), F.col("seq").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        both.withColumn("target_seq", F.last("seq", ignorenulls=True).over(later_in_chunk))
+        .where(F.col("_typ") == 1)
+        .select(*K, variant, "n", "sid", "ts_ps", "target_seq", CHUNK)
+    )

@@ -19,16 +19,27 @@ from touchline.operators import possession as possession_ops
 from touchline.operators import prepare as prepare_ops
 from touchline.operators import shots as shot_ops
 from touchline.functions.geometry import load_goal_boxes
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Tables, cut_lineage
 
 
 class MatchPipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        chunk_rows: int = DEFAULT_CHUNK_ROWS,
+        materialize: bool = True,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.chunk_rows = chunk_rows
+        self.materialize = materialize
         self.tables = Tables(spark, data_dir)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Stages read by many later steps are stored once (see ``cut_lineage``)."""
+        return cut_lineage(df) if self.materialize else df
+
     @cached_property
     def markers(self) -> DataFrame:
         """Interruption markers of every match period on the sensor clock."""
@@ -36,9 +47,11 @@ class MatchPipeline:
 
     @cached_property
     def prepared(self) -> prepare_ops.PreparedFeed:
-        return prepare_ops.prepare_feed(
+        feed = prepare_ops.prepare_feed(
             self.tables.readings, self.tables.periods, self.markers, chunk_rows=self.chunk_rows
         )
+        feed.rows = self._keep(feed.rows)
+        return feed
 
     @cached_property
     def classified(self) -> tuple[DataFrame, DataFrame]:
@@ -46,15 +59,15 @@ class MatchPipeline:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return align_ops.align(self.classified[0])
+        return self.hit_pairs.drop("dist_sq", "hit")
 
     @cached_property
     def hit_pairs(self) -> DataFrame:
-        return align_ops.with_hits(self.pairs)
+        return self._keep(align_ops.with_hits(align_ops.align(self.classified[0])))
 
     @cached_property
     def updates(self) -> DataFrame:
-        return possession_ops.possession_updates(self.hit_pairs)
+        return self._keep(possession_ops.possession_updates(self.hit_pairs))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -70,12 +83,12 @@ class MatchPipeline:
 
     @cached_property
     def frames(self) -> DataFrame:
-        return shot_ops.frames(self.hit_pairs, self.directions, self.goal_boxes)
+        return self._keep(shot_ops.frames(self.hit_pairs, self.directions, self.goal_boxes))
 
     @cached_property
     def shots(self) -> DataFrame:
         """Emitted shot rows with ``start`` flags and the ball struct."""
-        return shot_ops.shot_rows(self.frames, self.chunk_rows)
+        return self._keep(shot_ops.shot_rows(self.frames, self.chunk_rows))
 
     def updates_with(self, acc_min_um: int, dist_sq_max: int) -> DataFrame:
         """Possession updates under another hit rule."""

@@ -79,3 +79,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         base = tempfile.mkdtemp(prefix="touchline-")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable.
+
+    The folder comes from the session's ``spark.checkpoint.dir`` (a shared file system on
+    a cluster).  Only a local session without that setting gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isDefined():
+        return
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        base = tempfile.mkdtemp(prefix="touchline-ckpt-")
+    sc.setCheckpointDir(base)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and continue from the stored copy.
+
+    Later stages read the stored rows instead of re-running the whole upstream plan, and a
+    lost executor costs only the tasks after the cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
