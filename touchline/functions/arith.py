@@ -19,3 +19,12 @@ def floor_div(a: Column, b: int) -> Column:
 def floor_mod(a: Column, b: int) -> Column:
     """``a mod b`` in ``[0, b)`` for a positive integer ``b``."""
     return F.pmod(a, F.lit(b))
+
+
+def trunc_div(a: Column, b: int) -> Column:
+    """``a div b`` truncated toward zero for a positive integer ``b``, exact for 64-bit ``a``.
+
+    ``a % b`` keeps the sign of ``a``, so ``a - a % b`` is the exact multiple of ``b``
+    nearer zero.
+    """
+    return F.round((a - a % F.lit(b)) / F.lit(b)).cast("bigint")

@@ -106,3 +106,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty if it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+_SHIPPED_CONF = "spark.touchline.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers that run pandas functions.
+
+    The package is zipped once per session and added with ``addPyFile``, the in-session
+    equivalent of ``spark-submit --py-files``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import zipfile
+
+    import touchline
+
+    pkg_dir = os.path.dirname(os.path.abspath(touchline.__file__))
+    out_dir = tempfile.mkdtemp(prefix="touchline-pyfiles-")
+    archive = os.path.join(out_dir, "touchline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
