@@ -64,13 +64,13 @@ class LiveRun:
     def landing(self) -> str:
         return self.path("landing")
 
-    def land(self, first_slice: int = 0, last_slice: int | None = None) -> int:
-        """Replay the stored feed (or some of its slices) into the landing folder."""
-        msgs = Tables(self.spark, self.data_dir).feed_messages
-        return S.replay_feed(msgs, self.landing, self.slice_rows(), first_slice, last_slice)
+    def land(self, first_slice: int = 0, last_slice: int | None = None, messages: DataFrame | None = None) -> int:
+        """Replay the stored feed, or other messages, or some of their slices, into the landing."""
+        msgs = Tables(self.spark, self.data_dir).feed_messages if messages is None else messages
+        return S.replay_feed(msgs, self.landing, self.slice_rows(msgs), first_slice, last_slice)
 
-    def slice_rows(self) -> int:
-        b = Tables(self.spark, self.data_dir).feed_messages.agg(
+    def slice_rows(self, msgs: DataFrame) -> int:
+        b = msgs.agg(
             F.min("offset").alias("lo"), F.max("offset").alias("hi")
         ).first()
         span = 1 if b["lo"] is None else b["hi"] - b["lo"] + 1
@@ -215,7 +215,11 @@ def stream_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     run.run(scanned.writeStream.foreachBatch(write).outputMode("append"), "rate_profile")
-    return _kind(run, "rate_profile").groupBy(*K, "bucket").agg(F.sum("count").cast("bigint").alias("n"))
+    counts = run.spark.read.schema("match_id bigint, period int, bucket bigint, count bigint, batch bigint")
+    p = run.path("sinks", "rate_profile")
+    if not path_exists(run.spark, p):
+        return run.spark.createDataFrame([], "match_id bigint, period int, bucket bigint, n bigint")
+    return counts.parquet(p).groupBy(*K, "bucket").agg(F.sum("count").cast("bigint").alias("n"))
 
 
 def stream_interruption_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,12 +314,9 @@ def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | No
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        tag = f"batch={batch_id:012d}"
-        for kind in ("pair", "possession", "shot", "meter", "evicted"):
-            part = batch.where(F.col("kind") == kind)
-            if kind in ("possession", "shot"):
-                part = analysis_rows(part)
-            part.write.mode("overwrite").parquet(os.path.join(sinks, kind, tag))
+        batch.write.mode("overwrite").partitionBy("kind").parquet(
+            os.path.join(sinks, "detector", f"batch={batch_id:012d}")
+        )
         _write_totals(spark, batch.where(F.col("kind") == "possession"), sinks, batch_id)
         batch.unpersist()
 
@@ -336,12 +337,17 @@ def _write_totals(spark: SparkSession, updates: DataFrame, sinks: str, batch_id:
 
 
 def _kind(run: LiveRun, kind: str) -> DataFrame:
-    p = run.path("sinks", kind)
-    return run.spark.read.parquet(p).drop("batch")
+    """The rows of one kind that the detector wrote over all micro-batches."""
+    p = run.path("sinks", "detector")
+    schema = OUTPUT_SCHEMA + ", batch bigint"
+    if not path_exists(run.spark, p):
+        return run.spark.createDataFrame([], schema).drop("batch")
+    return run.spark.read.schema(schema).parquet(p).where(F.col("kind") == kind).drop("batch")
 
 
 def analysis_result(run: LiveRun) -> DataFrame:
-    return _kind(run, "possession").unionByName(_kind(run, "shot")).select(*ANALYSIS_COLUMNS)
+    both = _kind(run, "possession").unionByName(_kind(run, "shot"))
+    return analysis_rows(both).select(*ANALYSIS_COLUMNS)
 
 
 def live_match_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +381,7 @@ def stream_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live shot-on-goal ball rows."""
     run = _fresh(spark, data_dir)
     start_analysis(run)
-    s = _kind(run, "shot")
+    s = analysis_rows(_kind(run, "shot"))
     return s.select(
         *K, F.col("seq").alias("ball_seq"), "ts_ps", F.col("player").alias("shooter"),
         "x", "y", "z", "vel", "vx", "vy", "vz", "acc", "ax", "ay", "az",
