@@ -98,14 +98,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(base)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and continue from the stored copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table in the session's work folder and continue from it.
 
-    Later stages read the stored rows instead of re-running the whole upstream plan, and a
-    lost executor costs only the tasks after the cut.
+    Later stages read the stored rows instead of re-running the whole upstream plan, the
+    upstream runs exactly once (a reliable RDD checkpoint would compute it twice), and a
+    lost executor costs only the tasks after the cut.  The stored table also gives the
+    planner real sizes for its join choices.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
