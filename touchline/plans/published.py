@@ -40,3 +40,26 @@ class PublishedFeedPipeline(MatchPipeline):
         )
         empty = rows.limit(0)
         return PreparedFeed(self._keep(rows), empty, empty, self.chunk_rows)
+
+
+def live_analysis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live analysis output (possession and shot rows) recomputed in batch.
+
+    Same rows and layout as the live match analysis over the whole published feed, for
+    re-running a day's feed after a rule change without replaying it through a stream.
+    """
+    from touchline.operators.shots import si_columns
+
+    p = PublishedFeedPipeline(spark, data_dir)
+    nulls = {c: F.lit(None).cast("double") for c in ("x", "y", "z", "vel", "vx", "vy", "vz", "acc", "ax", "ay", "az")}
+    poss = p.updates.select(
+        F.lit("possession").alias("kind"), "match_id", "period", "seq", "ts_ps", "player",
+        "time_ps", "hits", *[v.alias(k) for k, v in nulls.items()],
+    )
+    shots = p.shots.select(
+        F.lit("shot").alias("kind"), "match_id", "period", F.col("ball_seq").alias("seq"),
+        F.col("ball.ts_ps").alias("ts_ps"), F.col("shooter").alias("player"),
+        F.lit(None).cast("bigint").alias("time_ps"), F.lit(None).cast("bigint").alias("hits"),
+        *si_columns(F.col("ball")),
+    )
+    return poss.unionByName(shots)
