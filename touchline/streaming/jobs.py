@@ -47,7 +47,7 @@ class LiveRun:
     spark: SparkSession
     data_dir: str
     root: str = ""
-    slices: int = 8
+    slices: int = 4
     files_per_batch: int = 1
     live: bool = False
     progress: list = field(default_factory=list)
