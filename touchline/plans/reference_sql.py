@@ -246,3 +246,100 @@ shots AS (
 SHOT_ROWS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _SHOTS) + """
 SELECT * FROM shots
 """
+
+
+# Feed-quality audits over the stored readings.
+
+DUPLICATE_READINGS_SQL = """
+SELECT match_id, min(seq) AS first_seq, sid, ts_ps, count(*) AS copies, max(seq) AS last_seq
+FROM readings
+GROUP BY match_id, sid, ts_ps, x_mm, y_mm, z_mm, vel_um, acc_um, vx, vy, vz, ax, ay, az
+HAVING count(*) > 1
+"""
+
+LATE_READINGS_SQL = """
+SELECT seq, match_id, sid, ts_ps, prior_max - ts_ps AS lag_ps
+FROM (
+    SELECT seq, match_id, sid, ts_ps,
+           max(ts_ps) OVER (PARTITION BY match_id, sid ORDER BY seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM readings
+)
+WHERE ts_ps < prior_max
+"""
+
+UNKNOWN_SENSORS_SQL = """
+WITH periods_ AS (SELECT DISTINCT * FROM periods),
+inside AS (
+    SELECT r.* FROM readings r
+    JOIN periods_ p ON r.match_id = p.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+)
+SELECT i.match_id, i.sid, count(*) AS n, min(i.seq) AS first_seq
+FROM inside i
+WHERE i.sid NOT IN (0, 1, 4, 8, 10, 12, 97, 98, 99, 100, 105, 106)
+  AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.match_id = i.match_id AND s.sid = i.sid)
+GROUP BY i.match_id, i.sid
+"""
+
+SENSOR_COVERAGE_SQL = """
+WITH periods_ AS (SELECT DISTINCT * FROM periods),
+inside AS (
+    SELECT r.*, p.period FROM readings r
+    JOIN periods_ p ON r.match_id = p.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+),
+gaps AS (
+    SELECT match_id, period, sid,
+           max(ts_ps - prev_ts) AS max_gap_ps
+    FROM (
+        SELECT match_id, period, sid, ts_ps,
+               lag(ts_ps) OVER (PARTITION BY match_id, period, sid ORDER BY ts_ps) AS prev_ts
+        FROM (SELECT DISTINCT match_id, period, sid, ts_ps FROM inside)
+    )
+    GROUP BY match_id, period, sid
+)
+SELECT i.match_id, i.period, i.sid, count(*) AS n, min(i.ts_ps) AS first_ts_ps, max(i.ts_ps) AS last_ts_ps,
+       any_value(g.max_gap_ps) AS max_gap_ps,
+       count(*) FILTER (WHERE x_mm IS NULL OR y_mm IS NULL OR z_mm IS NULL OR vel_um IS NULL
+                        OR acc_um IS NULL OR vx IS NULL OR vy IS NULL OR vz IS NULL
+                        OR ax IS NULL OR ay IS NULL OR az IS NULL) AS null_rows
+FROM inside i JOIN gaps g USING (match_id, period, sid)
+GROUP BY i.match_id, i.period, i.sid
+"""
+
+MISSING_VALUES_SQL = """
+SELECT match_id, field, count(*) FILTER (WHERE v IS NULL) AS nulls, count(*) AS rows
+FROM (
+    SELECT match_id, 'x_mm' AS field, x_mm AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'y_mm' AS field, y_mm AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'z_mm' AS field, z_mm AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'vel_um' AS field, vel_um AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'acc_um' AS field, acc_um AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'vx' AS field, vx AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'vy' AS field, vy AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'vz' AS field, vz AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'ax' AS field, ax AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'ay' AS field, ay AS v FROM readings
+    UNION ALL
+    SELECT match_id, 'az' AS field, az AS v FROM readings
+)
+GROUP BY match_id, field
+"""
+
+POSSESSION_LOG_LINES_SQL = """
+SELECT CAST(regexp_extract(path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+       CAST(regexp_extract(path, 'possession_period_([0-9]+)', 1) AS INTEGER) AS period,
+       line_no, f[1] AS ts_text, f[2] AS player,
+       CAST(f[3] AS BIGINT) AS time_ps, CAST(f[4] AS BIGINT) AS hits
+FROM (SELECT path, line_no, string_split(line, ',') AS f FROM detector_logs)
+WHERE len(f) = 4 AND f[2] <> '' AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+')
+  AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
