@@ -343,3 +343,75 @@ FROM (SELECT path, line_no, string_split(line, ',') AS f FROM detector_logs)
 WHERE len(f) = 4 AND f[2] <> '' AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+')
   AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
+
+
+# Human annotations: possession files, aliases, intervals and the possession scores.
+
+_ANNOTATED = """
+files AS (
+    SELECT DISTINCT path,
+           CAST(regexp_extract(path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+           CASE regexp_extract(path, '/(1st|2nd) Half', 1) WHEN '1st' THEN 1 WHEN '2nd' THEN 2 END AS period,
+           regexp_extract(path, '([^/]*)\\.csv$', 1) AS name
+    FROM annotation_lines WHERE path LIKE '%/Ball Possession/%'
+),
+resolved AS (
+    SELECT f.*, coalesce(a.player, f.name) AS player, a.player IS NOT NULL AS aliased
+    FROM files f LEFT JOIN aliases_ a ON a.match_id = f.match_id AND a.alias = f.name
+),
+kept AS (
+    SELECT c.path, c.line_no, c.clock_ps, r.match_id, r.period, r.player,
+           row_number() OVER (PARTITION BY c.path ORDER BY c.line_no) AS k
+    FROM clocked c
+    JOIN resolved r ON r.path = c.path
+    JOIN periods_ p ON p.match_id = r.match_id AND p.period = r.period
+    WHERE NOT (c.clock_ps > p.cutoff_ps)
+),
+intervals AS (
+    SELECT b.match_id, b.period, b.path, CAST((b.k + 1) / 2 AS INTEGER) AS n, b.player,
+           b.clock_ps AS begin_ps, e.clock_ps AS end_ps
+    FROM kept b JOIN kept e ON e.path = b.path AND e.k = b.k + 1
+    WHERE b.k % 2 = 1
+),
+annotated AS (
+    SELECT r.match_id, r.period, r.player,
+           CAST(coalesce(sum(i.end_ps - i.begin_ps), 0) AS BIGINT) AS annotated_ps
+    FROM resolved r LEFT JOIN intervals i ON i.path = r.path
+    GROUP BY r.match_id, r.period, r.player
+)
+"""
+
+_SCORES = """
+detected AS (
+    SELECT match_id, period, player, arg_max(time_ps, seq) AS time_ps
+    FROM updates GROUP BY match_id, period, player
+),
+scores AS (
+    SELECT a.match_id, a.period, a.player, a.annotated_ps / 1e12 AS annotated_s,
+           d.time_ps / 1e12 AS detected_s, abs(a.annotated_ps - d.time_ps) / 1e12 AS error_s
+    FROM annotated a JOIN detected d USING (match_id, period, player)
+)
+"""
+
+PLAYER_ALIAS_SQL = _with(_DIMS, _SCAN, _ANNOTATED) + """
+SELECT DISTINCT r.match_id, r.name, r.player, r.aliased,
+       EXISTS (SELECT 1 FROM players_ p WHERE p.match_id = r.match_id AND p.player = r.player) AS in_roster
+FROM resolved r
+"""
+
+ANNOTATION_INTERVALS_SQL = _with(_DIMS, _SCAN, _ANNOTATED) + """
+SELECT match_id, period, path, n, player, begin_ps, end_ps FROM intervals
+"""
+
+ANNOTATED_POSSESSION_SQL = _with(_DIMS, _SCAN, _ANNOTATED) + """
+SELECT match_id, period, player, annotated_ps, annotated_ps / 1e12 AS annotated_s FROM annotated
+"""
+
+POSSESSION_VALIDATION_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION, _ANNOTATED, _SCORES) + """
+SELECT match_id, period, player, annotated_s, detected_s, error_s FROM scores
+"""
+
+POSSESSION_ERROR_TOTAL_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION, _ANNOTATED, _SCORES) + """
+SELECT match_id, period, count(*) AS n_players, sum(error_s) AS total_error_s, avg(error_s) AS mean_error_s
+FROM scores GROUP BY match_id, period
+"""
