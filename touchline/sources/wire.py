@@ -25,45 +25,51 @@ _SURROUNDING_SPACE = r"^[ \t\r]+|[ \t\r]+$"
 DECODE_STATUSES = ("ok", "extra_fields", "short", "bad_field")
 
 
-def _field_value(parts: Column, i: int) -> tuple[Column, Column]:
-    """(valid, value) of field ``i`` of a split record."""
-    raw = F.get(parts, i)
-    text = raw if i < 2 else F.regexp_replace(raw, _SURROUNDING_SPACE, "")
-    value = text.try_cast("bigint")
-    valid = text.rlike(_INTEGER) & value.isNotNull()
-    return F.coalesce(valid, F.lit(False)), value
-
-
-def decode_wire(value: Column) -> tuple[Column, list[Column]]:
-    """Status and the 13 typed fields (null unless decodable) of a wire record."""
-    parts = F.split(value, ",", -1)
-    n = F.size(parts)
-    checks = [_field_value(parts, i) for i in range(len(WIRE_FIELDS))]
-    all_valid = F.lit(True)
-    for valid, _ in checks:
-        all_valid = all_valid & valid
+def _cells(value: Column) -> Column:
+    """The first 13 fields as text, value fields without surrounding white space."""
+    first = F.slice(F.split(value, ",", -1), 1, len(WIRE_FIELDS))
+    return F.transform(
+        first, lambda x, i: F.when(i < 2, x).otherwise(F.regexp_replace(x, _SURROUNDING_SPACE, ""))
+    )
+
+
+def _field_count(value: Column) -> Column:
+    """Number of comma-separated fields, without splitting the line."""
+    return F.length(value) - F.length(F.regexp_replace(value, ",", "")) + 1
+
+
+def decode_frame(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``status`` and the 13 typed fields (null unless decodable).
+
+    The field checks are one array expression over the split line, so a filter on
+    ``status`` that the optimizer moves down to the scan still splits and checks each
+    line once.
+    """
+    n_fields = len(WIRE_FIELDS)
+    cells = _cells(F.col("value"))
+    n = _field_count(F.col("value"))
+    valid = F.forall(cells, lambda t: F.coalesce(t.rlike(_INTEGER) & t.try_cast("bigint").isNotNull(), F.lit(False)))
     status = (
-        F.when(n < 13, F.lit("short"))
-        .when(~all_valid, F.lit("bad_field"))
-        .when(n > 13, F.lit("extra_fields"))
+        F.when(n < n_fields, F.lit("short"))
+        .when(~valid, F.lit("bad_field"))
+        .when(n > n_fields, F.lit("extra_fields"))
         .otherwise(F.lit("ok"))
     )
-    usable = status.isin("ok", "extra_fields")
-    fields = [F.when(usable, v).alias(name) for (_, v), name in zip(checks, WIRE_FIELDS)]
-    return status, fields
+    staged = messages.select(*keep, status.alias("status"), cells.alias("_cells"))
+    usable = F.col("status").isin("ok", "extra_fields")
+    return staged.select(
+        *keep, "status",
+        *[
+            F.when(usable, F.get(F.col("_cells"), i).try_cast("bigint")).alias(name)
+            for i, name in enumerate(WIRE_FIELDS)
+        ],
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One decoded row per message: offset, topic, match_id, period, status, 13 fields."""
-    status, fields = decode_wire(F.col("value"))
-    return messages.select(
-        "offset", "topic", "match_id", F.col("period").cast("int").alias("period"), status.alias("status"), *fields
-    )
-
-
-def rejected(decoded_with_value: DataFrame) -> DataFrame:
-    """Messages that cannot be decoded, for a rejects table."""
-    return decoded_with_value.where(F.col("status").isin("short", "bad_field"))
+    m = messages.withColumn("period", F.col("period").cast("int"))
+    return decode_frame(m, ["offset", "topic", "match_id", "period"])
 
 
 def split_decoded(messages: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -71,11 +77,8 @@ def split_decoded(messages: DataFrame, strict: bool = False) -> tuple[DataFrame,
 
     With ``strict`` the first rejected line raises instead.
     """
-    status, fields = decode_wire(F.col("value"))
-    d = messages.select(
-        "offset", "topic", "match_id", F.col("period").cast("int").alias("period"), "value",
-        status.alias("status"), *fields,
-    )
+    m = messages.withColumn("period", F.col("period").cast("int"))
+    d = decode_frame(m, ["offset", "topic", "match_id", "period", "value"])
     rejects = d.where(F.col("status").isin("short", "bad_field")).select("offset", "topic", "status", "value")
     if strict:
         bad = rejects.orderBy("offset").limit(1).collect()

@@ -300,25 +300,24 @@ def analysis_rows(out: DataFrame) -> DataFrame:
 
 
 def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
-                   watermark_delay: str | None = None, name: str = "analysis"):
-    """The live match analysis: one stateful query whose batches go to four sinks.
+                   watermark_delay: str | None = None, name: str = "analysis", keep_totals: bool = False):
+    """The live match analysis: one stateful query whose batches go to their sinks.
 
-    Per micro-batch: pairs (when asked), the possession log, the shot log and the pair
-    meters are appended as the batch's own folders, and the always-current possession
-    totals table gets a new snapshot built from the previous one and the batch's updates.
-    The batch is persisted once so the stateful step runs once per batch.
+    Per micro-batch the detector's rows are written once, split by kind into the pairs
+    (when asked), the possession log, the shot log and the pair meters.  With
+    ``keep_totals`` the always-current possession totals table also gets a new snapshot,
+    built from the previous one and this batch's possession rows as written.
     """
     spark = run.spark
     out = detector_stream(run, emit_pairs, max_waiting, watermark_delay)
     sinks = run.path("sinks")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").partitionBy("kind").parquet(
-            os.path.join(sinks, "detector", f"batch={batch_id:012d}")
-        )
-        _write_totals(spark, batch.where(F.col("kind") == "possession"), sinks, batch_id)
-        batch.unpersist()
+        folder = os.path.join(sinks, "detector", f"batch={batch_id:012d}")
+        batch.write.mode("overwrite").partitionBy("kind").parquet(folder)
+        if keep_totals:
+            written = spark.read.schema(OUTPUT_SCHEMA).parquet(folder)
+            _write_totals(spark, written.where(F.col("kind") == "possession"), sinks, batch_id)
 
     return run.run(out.writeStream.foreachBatch(write).outputMode("append"), name)
 
@@ -399,7 +398,7 @@ def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_possession_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The always-current possession totals table after the whole feed."""
     run = _fresh(spark, data_dir)
-    start_analysis(run)
+    start_analysis(run, keep_totals=True)
     t = _latest_version(run, "totals")
     return t.select(*K, "player", "time_ps", seconds(F.col("time_ps")).alias("time_s"), "hits", "last_seq")
 

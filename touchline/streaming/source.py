@@ -18,7 +18,7 @@ from touchline.functions.constants import BALL_SIDS, CONTROL_SIDS, DROPPED_SIDS,
 from touchline.functions.geometry import in_field, load_goal_boxes
 from touchline.operators.shots import attack_direction, ball_on_target
 from touchline.sources.tables import Tables, cut_lineage, sized_broadcast
-from touchline.sources.wire import decode_wire
+from touchline.sources.wire import decode_frame
 
 K = list(PERIOD_KEY)
 
@@ -84,11 +84,8 @@ def only_new(spark: SparkSession, stream: DataFrame, landing_dir: str, work_dir:
 
 def decoded(stream: DataFrame) -> DataFrame:
     """Decode each message; keeps ``value`` and adds ``status`` and the 13 typed fields."""
-    status, fields = decode_wire(F.col("value"))
-    return stream.select(
-        "offset", "topic", "match_id", F.col("period").cast("int").alias("period"), "value",
-        status.alias("status"), *fields,
-    )
+    m = stream.withColumn("period", F.col("period").cast("int"))
+    return decode_frame(m, ["offset", "topic", "match_id", "period", "value"])
 
 
 def usable(dec: DataFrame) -> DataFrame:

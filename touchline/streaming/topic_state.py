@@ -45,7 +45,8 @@ OUTPUT_COLUMNS = [part.strip().split(" ")[0] for part in OUTPUT_SCHEMA.split(","
 
 STATE_SCHEMA = (
     "paused boolean, waiting string, last_who string, last_hit_ts bigint, totals string, "
-    "shot_active boolean, shooter string, shot_goal int, shot_last bigint, watermark_ts bigint"
+    "shot_active boolean, shooter string, shot_goal int, shot_last bigint, watermark_ts bigint, "
+    "last_offset bigint"
 )
 
 _WAIT_FIELDS = ("offset", "ts_ps", "x_mm", "y_mm", "z_mm", "player", "leg", "goal")
@@ -56,9 +57,9 @@ class TopicState:
 
     def __init__(self, saved: tuple | None):
         if saved is None:
-            saved = (False, "[]", None, None, "{}", False, None, None, None, None)
+            saved = (False, "[]", None, None, "{}", False, None, None, None, None, None)
         (self.paused, waiting, self.last_who, self.last_hit_ts, totals, self.shot_active,
-         self.shooter, self.shot_goal, self.shot_last, self.watermark_ts) = saved
+         self.shooter, self.shot_goal, self.shot_last, self.watermark_ts, self.last_offset) = saved
         self.paused = bool(self.paused)
         self.shot_active = bool(self.shot_active)
         self.waiting = pd.DataFrame(json.loads(waiting), columns=list(_WAIT_FIELDS))
@@ -77,6 +78,7 @@ class TopicState:
             None if self.shot_goal is None else int(self.shot_goal),
             None if self.shot_last is None else int(self.shot_last),
             None if self.watermark_ts is None else int(self.watermark_ts),
+            None if self.last_offset is None else int(self.last_offset),
         )
 
 
@@ -197,6 +199,13 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark
         st = TopicState(state.get if state.exists else None)
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values("offset", kind="stable").reset_index(drop=True)
+        if len(rows) and st.last_offset is not None and int(rows["offset"].iloc[0]) <= st.last_offset:
+            # Rows of a topic must arrive in offset order across micro-batches.
+            raise ValueError(
+                f"topic {key}: offset {int(rows['offset'].iloc[0])} arrived after {st.last_offset}"
+            )
+        if len(rows):
+            st.last_offset = int(rows["offset"].iloc[-1])
 
         pairs = _align(rows, st)
         out = []
