@@ -42,8 +42,11 @@ class MatchPipeline:
 
     @cached_property
     def markers(self) -> DataFrame:
-        """Interruption markers of every match period on the sensor clock."""
-        return prepare_ops.interruption_events(self.tables.annotation_lines, self.tables.periods)
+        """Interruption markers of every match period on the sensor clock.
+
+        Stored once: the feed preparation reads them in several places.
+        """
+        return self._keep(prepare_ops.interruption_events(self.tables.annotation_lines, self.tables.periods))
 
     @cached_property
     def prepared(self) -> prepare_ops.PreparedFeed:

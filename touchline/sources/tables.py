@@ -81,23 +81,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable.
-
-    The folder comes from the session's ``spark.checkpoint.dir`` (a shared file system on
-    a cluster).  Only a local session without that setting gets a fresh temporary folder.
-    """
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        base = tempfile.mkdtemp(prefix="touchline-ckpt-")
-    sc.setCheckpointDir(base)
-
-
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Store ``df`` as a Parquet table in the session's work folder and continue from it.
 
@@ -138,11 +121,13 @@ _SHIPPED_CONF = "spark.touchline.pyfiles.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers that run pandas functions.
 
-    The package is zipped once per session and added with ``addPyFile``, the in-session
-    equivalent of ``spark-submit --py-files``.
+    On a cluster the package is shipped at submission (``spark-submit --py-files``).  A
+    local session gets it zipped once and added with ``addPyFile``.
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
+    if not spark.sparkContext.master.startswith("local"):
+        return
     import zipfile
 
     import touchline
