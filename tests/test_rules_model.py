@@ -198,3 +198,70 @@ def test_operators_follow_the_rules(spark):
     # The random periods do reach every rule.
     assert len(want_updates) > 20 and len(want_shots) > 3
     assert any(u[5] > 0 for u in want_updates)
+
+
+class _State:
+    """Stand-in for the group state of one topic, kept across calls."""
+
+    def __init__(self):
+        self.value = None
+        self.hasTimedOut = False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, v):
+        self.value = v
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+
+def detector_rows(rows, goal_of):
+    """The live detector's input for one period, with flags from the model's geometry."""
+    import pandas as pd
+
+    out = []
+    for r in rows:
+        player, leg = LEGS.get(r["sid"], (None, None))
+        ball = r["role"] == "ball"
+        field = ball and in_field(r)
+        out.append(dict(
+            match_id=1, period=1, offset=r["seq"], sid=r["sid"], ts_ps=r["ts_ps"],
+            **{c: r[c] for c in VALUE_FIELDS}, role=r["role"], in_field=field, player=player, leg=leg,
+            goal=goal_of.get(player), on1=field and on_target(r, BOXES[0]), on2=field and on_target(r, BOXES[1]),
+        ))
+    return pd.DataFrame(out)
+
+
+def test_live_detector_follows_the_rules_for_any_batch_split():
+    from touchline.streaming.topic_state import detector
+
+    rng = random.Random(77)
+    run = detector(emit_pairs=True)
+    n_shots = 0
+    for _ in range(60):
+        rows = make_period(rng, rng.randint(5, 90))
+        goal_of = {pl: (1 if t == 1 else 2) for pl, t in PLAYERS.items()}
+        pk, updates, shots = model(rows, goal_of)
+        pdf = detector_rows(rows, goal_of)
+        cuts = sorted(rng.sample(range(1, len(pdf)), min(3, len(pdf) - 1))) if len(pdf) > 1 else []
+        state, got = _State(), []
+        for part in (pdf.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, len(pdf)])):
+            got += [o for o in run((1, 1), iter([part]), state) if len(o)]
+        import pandas as pd
+
+        out = pd.concat(got) if got else pd.DataFrame(columns=["kind"])
+        poss = out[out["kind"] == "possession"]
+        assert sorted(zip(poss["seq"], poss["ts_ps"], poss["player"], poss["time_ps"], poss["hits"])) == sorted(updates)
+        sh = out[out["kind"] == "shot"]
+        assert sorted(zip(sh["seq"], sh["player"])) == sorted(shots)
+        pairs = out[out["kind"] == "pair"]
+        assert sorted(zip(pairs["seq"], pairs["ball_seq"], pairs["interrupted"])) == sorted(pk)
+        n_shots += len(shots)
+    assert n_shots > 3

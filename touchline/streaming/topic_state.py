@@ -103,10 +103,10 @@ def _align(rows: pd.DataFrame, st: TopicState):
     ``rows``) and ``interrupted``, and updates the waiting legs and pause flag.
     """
     legs_now = rows[rows["role"] == "leg"]
-    legs = pd.concat(
-        [st.waiting.assign(_pos=-1), legs_now[list(_WAIT_FIELDS)].assign(_pos=legs_now.index.to_numpy())],
-        ignore_index=True,
-    )
+    parts = [legs_now[list(_WAIT_FIELDS)].assign(_pos=legs_now.index.to_numpy())]
+    if len(st.waiting):
+        parts.insert(0, st.waiting.assign(_pos=-1))
+    legs = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0].reset_index(drop=True)
     ball_pos = np.flatnonzero(((rows["role"] == "ball") & rows["in_field"]).to_numpy())
     marker_pos = np.flatnonzero((rows["role"] == "marker").to_numpy())
     marker_pause = (rows["sid"].to_numpy()[marker_pos] == PAUSE_SID) if len(marker_pos) else np.array([], bool)
