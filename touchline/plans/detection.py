@@ -123,7 +123,11 @@ def _shot_runs(p: MatchPipeline) -> DataFrame:
 
 def shot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shot: shooter, team, goal, duration and start and end positions."""
-    p = MatchPipeline(spark, data_dir)
+    return shots_of(MatchPipeline(spark, data_dir))
+
+
+def shots_of(p: MatchPipeline) -> DataFrame:
+    """The shot summary of a pipeline's shot rows."""
     runs = _shot_runs(p)
     first = F.min_by(F.col("ball"), F.col("ball_seq"))
     last = F.max_by(F.col("ball"), F.col("ball_seq"))

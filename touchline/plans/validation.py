@@ -284,7 +284,7 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("team") == 1, F.col("time_s"))).alias("team1_s"),
         F.sum(F.when(F.col("team") == 2, F.col("time_s"))).alias("team2_s"),
     )
-    shots = detection.shot_summary(spark, data_dir).groupBy(*K).agg(
+    shots = detection.shots_of(p).groupBy(*K).agg(
         F.count_if(F.col("team") == 1).alias("team1_shots"),
         F.count_if(F.col("team") == 2).alias("team2_shots"),
     )
