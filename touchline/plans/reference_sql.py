@@ -415,3 +415,92 @@ POSSESSION_ERROR_TOTAL_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION, _AN
 SELECT match_id, period, count(*) AS n_players, sum(error_s) AS total_error_s, avg(error_s) AS mean_error_s
 FROM scores GROUP BY match_id, period
 """
+
+
+# Reports on the prepared feed and on the possession updates.
+
+FEED_ORDER_AUDIT_SQL = _with(_DIMS, _SCAN, _FEED) + """
+SELECT match_id, period, pos, kind, sid, ts_ps, prev_ts_ps, prev_ts_ps - ts_ps AS back_ps
+FROM (
+    SELECT *, coalesce(lag(ts_ps) OVER (PARTITION BY match_id, period ORDER BY pos), 0) AS prev_ts_ps
+    FROM feed
+)
+WHERE ts_ps <= prev_ts_ps
+"""
+
+FEED_RATE_PROFILE_SQL = _with(_DIMS, _SCAN, _FEED) + """
+SELECT match_id, period, CAST(floor((ts_ps - first_ts) / 1e12) AS BIGINT) + 1 AS bucket, count(*) AS n
+FROM (SELECT *, first_value(ts_ps) OVER (PARTITION BY match_id, period ORDER BY pos) AS first_ts FROM feed)
+GROUP BY ALL
+"""
+
+INTERRUPTION_TIMELINE_SQL = _with(_DIMS, _SCAN, _FEED) + """
+SELECT f.match_id, f.period, f.pos, CASE f.sid WHEN 1 THEN 'pause' ELSE 'resume' END AS kind,
+       (f.ts_ps - p.start_ps) / 1e12 AS elapsed_s
+FROM feed f JOIN periods_ p USING (match_id, period)
+WHERE f.kind = 'marker'
+"""
+
+SPLIT_COUNTS_SQL = _with(_DIMS, _SCAN, _FEED) + """,
+per AS (
+    SELECT p.match_id, p.period,
+           (SELECT count(*) FROM readings r
+            WHERE r.match_id = p.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps) AS n_readings,
+           (SELECT count(*) FROM feed f
+            WHERE f.match_id = p.match_id AND f.period = p.period AND f.kind = 'marker') AS n_markers,
+           (SELECT count(*) FROM ie WHERE ie.match_id = p.match_id AND ie.period = p.period) AS n_events
+    FROM periods_ p WHERE p.match_id IN (SELECT match_id FROM readings)
+)
+SELECT match_id, period, n_readings, n_markers, n_events - n_markers AS n_markers_dropped FROM per
+UNION ALL
+SELECT r.match_id, 0,
+       count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM periods_ p WHERE p.match_id = r.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps)),
+       0, 0
+FROM readings r GROUP BY r.match_id
+"""
+
+POSSESSION_TURNOVERS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+starts AS (
+    SELECT u.match_id, u.period, u.seq, pl.team
+    FROM (SELECT *, lag(hits) OVER (PARTITION BY match_id, period, player ORDER BY seq) AS prev_hits
+          FROM updates) u
+    JOIN players_ pl ON pl.match_id = u.match_id AND pl.player = u.player
+    WHERE u.prev_hits IS NULL OR u.hits > u.prev_hits
+),
+turns AS (SELECT *, lag(team) OVER (PARTITION BY match_id, period ORDER BY seq) AS prev_team FROM starts)
+SELECT match_id, period,
+       count(*) FILTER (WHERE prev_team IS NOT NULL AND team <> prev_team) AS turnovers,
+       count(*) FILTER (WHERE team = 1) AS team1_spells,
+       count(*) FILTER (WHERE team = 2) AS team2_spells
+FROM turns GROUP BY match_id, period
+"""
+
+POSSESSION_BY_MINUTE_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+steps AS (
+    SELECT *, coalesce(lag(time_ps) OVER w, 0) AS prev_t, lag(hits) OVER w AS prev_h
+    FROM updates
+    WINDOW w AS (PARTITION BY match_id, period, player ORDER BY seq)
+)
+SELECT s.match_id, s.period, s.player, (s.ts_ps - p.start_ps + p.delay_ps) // 60000000000000 AS minute,
+       sum(s.time_ps - s.prev_t) / 1e12 AS gain_s,
+       count(*) FILTER (WHERE s.prev_h IS NULL OR s.hits > s.prev_h) AS spells
+FROM steps s JOIN periods_ p USING (match_id, period)
+GROUP BY ALL
+"""
+
+TEAM_POSSESSION_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+last_rows AS (
+    SELECT match_id, period, player, arg_max(time_ps, seq) AS time_ps, arg_max(hits, seq) AS hits
+    FROM updates GROUP BY ALL
+),
+teams AS (
+    SELECT l.match_id, l.period, pl.team, sum(l.time_ps / 1e12) AS time_s, sum(l.hits) AS hits
+    FROM last_rows l JOIN players_ pl ON pl.match_id = l.match_id AND pl.player = l.player
+    GROUP BY ALL
+)
+SELECT match_id, period, team, time_s, hits,
+       CASE WHEN sum(time_s) OVER (PARTITION BY match_id, period) = 0 THEN NULL
+            ELSE time_s / sum(time_s) OVER (PARTITION BY match_id, period) END AS share
+FROM teams
+"""
