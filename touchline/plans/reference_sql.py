@@ -504,3 +504,60 @@ SELECT match_id, period, team, time_s, hits,
             ELSE time_s / sum(time_s) OVER (PARTITION BY match_id, period) END AS share
 FROM teams
 """
+
+
+# Pair-level reports, attacking directions, goal areas and the annotation catalogue.
+
+BALL_HITS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS) + """
+SELECT match_id, period, seq, player, leg, ball_seq, ball_ts_ps, sqrt(dsq) / 1000 AS dist_m, interrupted
+FROM pairs WHERE ball_acc_um > 55000000 AND dsq < 1000000
+"""
+
+PLAYER_BALL_DISTANCE_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS) + """
+SELECT match_id, period, seq, ball_seq, sqrt(dsq) / 1000 AS dist_m, dsq < 1000000 AS within_1m FROM pairs
+"""
+
+POSSESSION_TOTALS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """
+SELECT match_id, period, player, arg_max(time_ps, seq) AS time_ps, arg_max(time_ps, seq) / 1e12 AS time_s,
+       arg_max(hits, seq) AS hits
+FROM updates GROUP BY ALL
+"""
+
+TOUCHES_PER_PLAYER_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+hits_ AS (SELECT * FROM pairs WHERE ball_acc_um > 55000000 AND dsq < 1000000),
+finals AS (SELECT match_id, period, player, arg_max(hits, seq) AS spells FROM updates GROUP BY ALL)
+SELECT h.match_id, h.period, h.player,
+       count(*) FILTER (WHERE NOT h.interrupted) AS touches,
+       count(*) FILTER (WHERE h.interrupted) AS interrupted_touches,
+       coalesce(any_value(f.spells), 0) AS spells,
+       count(DISTINCT h.ball_seq) FILTER (WHERE NOT h.interrupted) AS distinct_balls
+FROM hits_ h LEFT JOIN finals f USING (match_id, period, player)
+GROUP BY h.match_id, h.period, h.player
+"""
+
+ATTACK_DIRECTION_SQL = _with(_DIMS) + """
+SELECT pl.match_id, CAST(p.period AS INTEGER) AS period, pl.player, CAST(pl.team AS INTEGER) AS team,
+       CASE WHEN pl.team = p.goal1_attacker THEN 1 ELSE 2 END AS goal
+FROM players_ pl JOIN periods_ p ON p.match_id = pl.match_id
+"""
+
+GOAL_AREA_MEMBERSHIP_SQL = _with(_DIMS) + """
+SELECT r.seq, g.goal, r.match_id, p.period, r.sid, r.ts_ps
+FROM readings r
+JOIN periods_ p ON p.match_id = r.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+JOIN (SELECT DISTINCT * FROM goals) g
+  ON r.x_mm >= g.x_min AND r.x_mm <= g.x_max AND r.y_mm >= g.y_min AND r.y_mm <= g.y_max
+ AND greatest(r.z_mm, 0) < g.z_max
+WHERE r.sid IN (4, 8, 10, 12) AND r.x_mm IS NOT NULL AND r.y_mm IS NOT NULL AND r.z_mm IS NOT NULL
+"""
+
+ANNOTATION_CATALOG_SQL = _with(_SCAN) + """
+SELECT d.path,
+       CAST(regexp_extract(d.path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+       CASE regexp_extract(d.path, '/(1st|2nd) Half', 1) WHEN '1st' THEN 1 WHEN '2nd' THEN 2 END AS period,
+       CASE WHEN d.path LIKE '%/Game Interruption/%' THEN 'interruption'
+            WHEN d.path LIKE '%/Ball Possession/%' THEN 'possession' END AS kind,
+       CASE WHEN d.path LIKE '%/Ball Possession/%' THEN regexp_extract(d.path, '([^/]*)\\.csv$', 1) END AS player,
+       (SELECT count(*) FROM scan s WHERE s.path = d.path) AS n_markers
+FROM (SELECT DISTINCT path FROM annotation_lines) d
+"""
