@@ -561,3 +561,60 @@ SELECT d.path,
        (SELECT count(*) FROM scan s WHERE s.path = d.path) AS n_markers
 FROM (SELECT DISTINCT path FROM annotation_lines) d
 """
+
+
+# Frames, shot projection, leaders and the annotation scan.
+
+FRAMES_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS) + """
+SELECT match_id, period, ball_seq, any_value(ball_ts_ps) AS ball_ts_ps, count(*) AS n_pairs,
+       count(*) FILTER (WHERE ball_acc_um > 55000000 AND dsq < 1000000) AS n_hits,
+       bool_or(interrupted) AS interrupted, min(seq) AS first_seq
+FROM pairs GROUP BY match_id, period, ball_seq
+"""
+
+ON_TARGET_PROJECTION_SQL = _with(_DIMS) + """,
+balls AS (
+    SELECT r.seq, r.match_id, p.period, r.x_mm, r.y_mm, greatest(r.z_mm, 0) AS z0, r.vel_um, r.vx, r.vy, r.vz
+    FROM readings r
+    JOIN periods_ p ON p.match_id = r.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+    WHERE r.sid IN (4, 8, 10, 12)
+      AND r.x_mm IS NOT NULL AND r.y_mm IS NOT NULL AND r.z_mm IS NOT NULL AND r.vel_um IS NOT NULL
+      AND r.acc_um IS NOT NULL AND r.vx IS NOT NULL AND r.vy IS NOT NULL AND r.vz IS NOT NULL
+      AND r.ax IS NOT NULL AND r.ay IS NOT NULL AND r.az IS NOT NULL
+      AND r.x_mm > 0 AND r.x_mm < 52483 AND r.y_mm > -33960 AND r.y_mm < 33965
+),
+samples AS (
+    SELECT b.seq, k,
+           CAST(b.x_mm AS HUGEINT) * 1000000000 + CAST(b.vel_um AS HUGEINT) * b.vx * k AS sx,
+           CAST(b.y_mm AS HUGEINT) * 1000000000 + CAST(b.vel_um AS HUGEINT) * b.vy * k AS sy,
+           CAST(b.z0 AS HUGEINT) * 1000000000 + CAST(b.vel_um AS HUGEINT) * b.vz * k AS sz
+    FROM balls b, range(0, 161) t(k)
+),
+hits AS (
+    SELECT s.seq, g.goal FROM samples s JOIN goals g
+      ON CAST(s.sx AS DOUBLE) >= g.x_min * 1e9 AND CAST(s.sx AS DOUBLE) <= g.x_max * 1e9
+     AND CAST(s.sy AS DOUBLE) >= g.y_min * 1e9 AND CAST(s.sy AS DOUBLE) <= g.y_max * 1e9
+     AND CAST(s.sz AS DOUBLE) < g.z_max * 1e9
+    GROUP BY s.seq, g.goal
+)
+SELECT b.seq, b.match_id, b.period,
+       EXISTS (SELECT 1 FROM hits h WHERE h.seq = b.seq AND h.goal = 1) AS on_goal1,
+       EXISTS (SELECT 1 FROM hits h WHERE h.seq = b.seq AND h.goal = 2) AS on_goal2
+FROM balls b
+"""
+
+POSSESSION_LEADERS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+totals AS (
+    SELECT match_id, period, player, arg_max(time_ps, seq) / 1e12 AS time_s, arg_max(hits, seq) AS hits
+    FROM updates GROUP BY ALL
+),
+per AS (SELECT match_id, player, sum(time_s) AS total_s, sum(hits) AS spells FROM totals GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY total_s DESC, match_id, player) AS INTEGER) AS place,
+       match_id, player, total_s, spells
+FROM per
+QUALIFY place <= 10
+"""
+
+ANNOTATION_SCAN_SQL = _with(_SCAN) + """
+SELECT path, line_no, event_id, event_name, event_time_real, event_counter, comment FROM scan
+"""
