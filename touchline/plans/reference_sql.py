@@ -618,3 +618,67 @@ QUALIFY place <= 10
 ANNOTATION_SCAN_SQL = _with(_SCAN) + """
 SELECT path, line_no, event_id, event_name, event_time_real, event_counter, comment FROM scan
 """
+
+
+# Curated readings, annotation clocks and the interruption reports.
+
+CLEAN_READINGS_SQL = _with(_DIMS) + """
+SELECT r.seq, r.match_id, p.period, r.sid, r.ts_ps,
+       CASE WHEN r.sid IN (4, 8, 10, 12) THEN 'ball' ELSE 'player' END AS role, s.player, s.leg,
+       r.x_mm / 1e3 AS x, r.y_mm / 1e3 AS y, greatest(r.z_mm, 0) / 1e3 AS z,
+       r.vel_um / 1e6 AS vel, r.acc_um / 1e6 AS acc,
+       r.vx / 1e4 AS vx, r.vy / 1e4 AS vy, r.vz / 1e4 AS vz, r.ax / 1e4 AS ax, r.ay / 1e4 AS ay, r.az / 1e4 AS az
+FROM readings r
+JOIN periods_ p ON p.match_id = r.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+LEFT JOIN sensors_ s ON s.match_id = r.match_id AND s.sid = r.sid
+WHERE r.x_mm IS NOT NULL AND r.y_mm IS NOT NULL AND r.z_mm IS NOT NULL AND r.vel_um IS NOT NULL
+  AND r.acc_um IS NOT NULL AND r.vx IS NOT NULL AND r.vy IS NOT NULL AND r.vz IS NOT NULL
+  AND r.ax IS NOT NULL AND r.ay IS NOT NULL AND r.az IS NOT NULL
+  AND r.sid NOT IN (97, 98, 99, 100, 105, 106)
+  AND (r.sid IN (4, 8, 10, 12) OR s.player IS NOT NULL)
+"""
+
+ANNOTATION_CLOCK_SQL = _with(_DIMS, _SCAN) + """
+SELECT c.path, c.line_no, c.clock_ps, c.clock_ps - p.delay_ps + p.start_ps AS ts_ps
+FROM clocked c LEFT JOIN periods_ p ON p.match_id = c.match_id AND p.period = c.period
+"""
+
+INTERRUPTION_BOUNDS_AUDIT_SQL = _with(_DIMS, _SCAN) + """
+SELECT * FROM (
+    SELECT ie.match_id, ie.period, ie.n, ie.sid, ie.ts_ps,
+           CASE WHEN ie.ts_ps < p.start_ps THEN 'before_start'
+                WHEN ie.ts_ps > p.end_ps THEN 'after_end'
+                WHEN NOT EXISTS (SELECT 1 FROM readings r
+                                 WHERE r.match_id = ie.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+                                   AND r.ts_ps > ie.ts_ps) THEN 'no_later_reading' END AS problem
+    FROM ie JOIN periods_ p USING (match_id, period)
+)
+WHERE problem IS NOT NULL
+"""
+
+INTERRUPTION_DURATIONS_SQL = _with(_DIMS, _SCAN) + """,
+files AS (
+    SELECT DISTINCT CAST(regexp_extract(path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+           CASE regexp_extract(path, '/(1st|2nd) Half', 1) WHEN '1st' THEN 1 WHEN '2nd' THEN 2 END AS period
+    FROM annotation_lines WHERE path LIKE '%/Game Interruption/%'
+),
+spans AS (
+    SELECT a.match_id, a.period, a.n, a.ts_ps AS begin_ps,
+           (SELECT b.ts_ps FROM ie b WHERE b.match_id = a.match_id AND b.period = a.period AND b.sid = 0
+              AND b.n > a.n ORDER BY b.n LIMIT 1) AS resume_ps,
+           EXISTS (SELECT 1 FROM ie b WHERE b.match_id = a.match_id AND b.period = a.period AND b.sid = 0
+                     AND b.n > a.n) AS resumed
+    FROM ie a WHERE a.sid = 1
+),
+clipped AS (
+    SELECT s.*, greatest(0, least(CASE WHEN s.resumed THEN s.resume_ps ELSE p.end_ps END, p.end_ps)
+                            - greatest(s.begin_ps, p.start_ps)) AS len_ps
+    FROM spans s JOIN periods_ p USING (match_id, period)
+)
+SELECT f.match_id, f.period, count(c.n) AS n_pauses, coalesce(sum(c.len_ps), 0) / 1e12 AS paused_s,
+       coalesce(bool_or(NOT c.resumed AND c.n = (SELECT max(n) FROM spans x
+                                                   WHERE x.match_id = f.match_id AND x.period = f.period)), false)
+           AS open_at_end
+FROM files f LEFT JOIN clipped c ON c.match_id = f.match_id AND c.period = f.period
+GROUP BY f.match_id, f.period
+"""
