@@ -682,3 +682,68 @@ SELECT f.match_id, f.period, count(c.n) AS n_pauses, coalesce(sum(c.len_ps), 0)
 FROM files f LEFT JOIN clipped c ON c.match_id = f.match_id AND c.period = f.period
 GROUP BY f.match_id, f.period
 """
+
+
+# Wire decoding, publishing and the possession text log.
+
+_WIRE_NAMES = ["sid", "ts_ps", "x_mm", "y_mm", "z_mm", "vel_um", "acc_um", "vx", "vy", "vz", "ax", "ay", "az"]
+
+_DECODE = """
+msgs AS (
+    SELECT "offset", topic, match_id, CAST(period AS INTEGER) AS period, string_split(value, ',') AS f
+    FROM feed_messages
+),
+cells AS (
+    SELECT *, len(f) AS n, f[1:2] || [trim(x, ' ' || chr(9) || chr(13)) FOR x IN f[3:13]] AS c FROM msgs
+),
+decoded AS (
+    SELECT *,
+           CASE WHEN n < 13 THEN 'short'
+                WHEN NOT list_bool_and([regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL
+                                        FOR x IN c]) THEN 'bad_field'
+                WHEN n > 13 THEN 'extra_fields'
+                ELSE 'ok' END AS status
+    FROM cells
+)
+"""
+
+FEED_DECODE_SQL = "WITH " + _DECODE.strip() + """
+SELECT "offset", topic, match_id, period, status,
+""" + ",\n".join(
+    f"       CASE WHEN status IN ('ok', 'extra_fields') THEN CAST(c[{i + 1}] AS BIGINT) END AS {name}"
+    for i, name in enumerate(_WIRE_NAMES)
+) + """
+FROM decoded
+"""
+
+DECODE_REJECTS_REPORT_SQL = "WITH " + _DECODE.strip() + """
+SELECT topic, status, count(*) AS n, min("offset") AS first_offset
+FROM decoded WHERE status <> 'ok' GROUP BY topic, status
+"""
+
+FEED_PUBLISH_SQL = _with(_DIMS, _SCAN, _FEED) + """
+SELECT 'match-' || match_id || '-period-' || period AS topic, pos,
+       concat_ws(',', sid, ts_ps, x_mm, y_mm, z_mm, vel_um, acc_um, vx, vy, vz, ax, ay, az) AS value
+FROM feed
+WHERE x_mm IS NOT NULL AND y_mm IS NOT NULL AND z_mm IS NOT NULL AND vel_um IS NOT NULL
+  AND acc_um IS NOT NULL AND vx IS NOT NULL AND vy IS NOT NULL AND vz IS NOT NULL
+  AND ax IS NOT NULL AND ay IS NOT NULL AND az IS NOT NULL
+"""
+
+POSSESSION_LOG_SINK_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION) + """,
+clock AS (
+    SELECT u.*, u.ts_ps - p.start_ps + p.delay_ps AS clock_ps
+    FROM updates u JOIN periods_ p USING (match_id, period)
+),
+parts AS (
+    SELECT *, clock_ps // 1000000000000 AS s,
+           (clock_ps % 1000000000000 + 500000000) // 1000000000 AS ms
+    FROM clock
+)
+SELECT match_id, period, seq,
+       concat_ws(',', ts_ps, player, time_ps, hits) AS line_standard,
+       concat_ws(',', lpad(CAST(s // 3600 AS VARCHAR), 2, '0') || ':' || lpad(CAST((s % 3600) // 60 AS VARCHAR), 2, '0')
+                      || ':' || lpad(CAST(s % 60 AS VARCHAR), 2, '0') || ':' || CAST(ms AS VARCHAR),
+                 player, time_ps, hits) AS line_label
+FROM parts
+"""
