@@ -690,7 +690,7 @@ _WIRE_NAMES = ["sid", "ts_ps", "x_mm", "y_mm", "z_mm", "vel_um", "acc_um", "vx",
 
 _DECODE = """
 msgs AS (
-    SELECT "offset", topic, match_id, CAST(period AS INTEGER) AS period, string_split(value, ',') AS f
+    SELECT "offset", topic, match_id, CAST(period AS INTEGER) AS period, value, string_split(value, ',') AS f
     FROM feed_messages
 ),
 cells AS (
