@@ -22,3 +22,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_against_reference_sql(spark, odd_dir, job, sql):
     assert assert_same_rows(job(spark, odd_dir), odd_dir, sql) > 0
+
+
+DETECTOR_CASES = [
+    (J.stream_align, R.LIVE_PAIRS_SQL),
+    (J.stream_possession, R.LIVE_POSSESSION_SQL),
+    (J.stream_shots, R.LIVE_SHOTS_SQL),
+    (J.live_match_analysis, R.LIVE_ANALYSIS_SQL),
+    (J.stream_possession_totals, R.LIVE_POSSESSION_TOTALS_SQL),
+    (J.stream_throughput, R.LIVE_THROUGHPUT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DETECTOR_CASES, ids=[c[0].__name__ for c in DETECTOR_CASES])
+def test_live_detector_against_reference_sql(spark, mid_dir, job, sql):
+    n = assert_same_rows(job(spark, mid_dir), mid_dir, sql)
+    assert n > 0 or job is J.stream_shots
