@@ -747,3 +747,56 @@ SELECT match_id, period, seq,
                  player, time_ps, hits) AS line_label
 FROM parts
 """
+
+
+# Scoring a detector run's possession logs, and the players that cannot be scored.
+
+_LOG_TOTALS = """
+log_lines AS (
+    SELECT path, CAST(regexp_extract(path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+           CAST(regexp_extract(path, 'possession_period_([0-9]+)', 1) AS INTEGER) AS period,
+           line_no, f[2] AS player, CAST(f[3] AS BIGINT) AS time_ps, CAST(f[4] AS BIGINT) AS hits
+    FROM (SELECT path, line_no, string_split(line, ',') AS f FROM detector_logs)
+    WHERE len(f) = 4 AND f[2] <> '' AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+')
+      AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+),
+log_totals AS (
+    SELECT match_id, period, player,
+           arg_max(time_ps, {'p': path, 'l': line_no}) / 1e12 AS detected_s,
+           arg_max(hits, {'p': path, 'l': line_no}) AS hits
+    FROM log_lines GROUP BY match_id, period, player
+)
+"""
+
+POSSESSION_TOTALS_FROM_LOGS_SQL = _with(_LOG_TOTALS) + """
+SELECT match_id, period, player, detected_s, hits FROM log_totals
+"""
+
+POSSESSION_LOG_VALIDATION_SQL = _with(_DIMS, _SCAN, _ANNOTATED, _LOG_TOTALS) + """
+SELECT a.match_id, a.period, a.player, a.annotated_ps / 1e12 AS annotated_s, t.detected_s,
+       abs(a.annotated_ps / 1e12 - t.detected_s) AS error_s
+FROM annotated a JOIN log_totals t USING (match_id, period, player)
+"""
+
+UNMATCHED_ANNOTATION_PLAYERS_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS, _POSSESSION, _ANNOTATED) + """,
+annotated_periods AS (
+    SELECT DISTINCT CAST(regexp_extract(path, 'match_([0-9]+)', 1) AS BIGINT) AS match_id,
+           CASE regexp_extract(path, '/(1st|2nd) Half', 1) WHEN '1st' THEN 1 WHEN '2nd' THEN 2 END AS period
+    FROM annotation_lines
+    WHERE path LIKE '%/Game Interruption/%' OR path LIKE '%/Ball Possession/%'
+),
+detected AS (SELECT DISTINCT match_id, period, player FROM updates)
+SELECT ap.match_id, ap.period, pl.player, 'not_annotated' AS reason
+FROM annotated_periods ap JOIN players_ pl ON pl.match_id = ap.match_id
+WHERE NOT EXISTS (SELECT 1 FROM resolved r
+                  WHERE r.match_id = ap.match_id AND r.period = ap.period AND r.player = pl.player)
+UNION
+SELECT r.match_id, r.period, r.player, 'not_in_roster'
+FROM resolved r JOIN annotated_periods ap ON ap.match_id = r.match_id AND ap.period = r.period
+WHERE NOT EXISTS (SELECT 1 FROM players_ pl WHERE pl.match_id = r.match_id AND pl.player = r.player)
+UNION
+SELECT r.match_id, r.period, r.player, 'not_detected'
+FROM resolved r JOIN annotated_periods ap ON ap.match_id = r.match_id AND ap.period = r.period
+WHERE NOT EXISTS (SELECT 1 FROM detected d
+                  WHERE d.match_id = r.match_id AND d.period = r.period AND d.player = r.player)
+"""
