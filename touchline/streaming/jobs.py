@@ -1,9 +1,10 @@
 """Live jobs: Structured Streaming queries over the published feed.
 
 Each job replays the stored ``feed_messages`` table into a fresh landing folder (see
-``source.replay_feed``), runs its streaming query until every landed file is processed
-(``availableNow``; a deployment uses a processing-time trigger instead), and returns the
-sink's contents, which is the job's final result over the whole table.
+``source.stage_feed`` and ``source.land_slices``), runs its streaming query until every
+landed file is processed (``availableNow``; a deployment uses a processing-time trigger
+instead), and returns the sink's contents, which is the job's final result over the whole
+table.
 
 All folders lie under the session's ``spark.checkpoint.dir`` (``tables.work_dir``).
 Sinks are exactly-once: Parquet file sinks commit through their own log, and
@@ -51,6 +52,7 @@ class LiveRun:
     files_per_batch: int = 1
     live: bool = False
     progress: list = field(default_factory=list)
+    _slices: int | None = field(default=None, repr=False)
 
     def __post_init__(self):
         ship_package(self.spark)
@@ -65,14 +67,19 @@ class LiveRun:
         return self.path("landing")
 
     def land(self, first_slice: int = 0, last_slice: int | None = None, messages: DataFrame | None = None) -> int:
-        """Replay the stored feed, or other messages, or some of their slices, into the landing."""
-        msgs = Tables(self.spark, self.data_dir).feed_messages if messages is None else messages
-        return S.replay_feed(msgs, self.landing, self.slice_rows(msgs), first_slice, last_slice)
+        """Replay the stored feed, or other messages, or some of their slices, into the landing.
+
+        The messages are staged once per run; returns the number of the last slice landed.
+        """
+        if self._slices is None:
+            msgs = Tables(self.spark, self.data_dir).feed_messages if messages is None else messages
+            self._slices = S.stage_feed(msgs, self.path("staged"), self.slice_rows(msgs))
+        last = self._slices - 1 if last_slice is None else min(last_slice, self._slices - 1)
+        S.land_slices(self.spark, self.path("staged"), self.landing, first_slice, last)
+        return last
 
     def slice_rows(self, msgs: DataFrame) -> int:
-        b = msgs.agg(
-            F.min("offset").alias("lo"), F.max("offset").alias("hi")
-        ).first()
+        b = msgs.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
         span = 1 if b["lo"] is None else b["hi"] - b["lo"] + 1
         return min(S.DEFAULT_SLICE_ROWS, max(1, math.ceil(span / self.slices)))
 

@@ -2,22 +2,25 @@
 
 The live jobs read wire messages ``(offset, topic, match_id, period, value,
 published_at)`` from a folder of Parquet files with Spark's file stream source; in a
-deployment the same columns come from a message-queue source.  ``replay_feed`` lands a
+deployment the same columns come from a message-queue source.  The replay lands a
 recorded ``feed_messages`` table in such a folder in publish order, one slice of
 offsets per file, so that a replay behaves like the live feed: files become visible in
-offset order and each micro-batch takes the next files.
+offset order and each micro-batch takes the next files.  The table is read once
+(``stage_feed``); landing a slice then reads only that slice (``land_slices``).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.arith import trunc_div
+from touchline.functions.arith import floor_div, trunc_div
 from touchline.functions.constants import BALL_SIDS, CONTROL_SIDS, DROPPED_SIDS, PERIOD_KEY
 from touchline.functions.geometry import in_field, load_goal_boxes
 from touchline.operators.shots import attack_direction, ball_on_target
-from touchline.sources.tables import Tables, cut_lineage, sized_broadcast
+from touchline.sources.tables import Tables, cut_lineage, path_exists, sized_broadcast
 from touchline.sources.wire import decode_frame
 
 K = list(PERIOD_KEY)
@@ -29,32 +32,42 @@ MESSAGE_SCHEMA = (
 DEFAULT_SLICE_ROWS = 1 << 20
 
 
-def replay_feed(messages: DataFrame, landing_dir: str, slice_rows: int = DEFAULT_SLICE_ROWS,
-                first_slice: int = 0, last_slice: int | None = None) -> int:
-    """Append the messages to ``landing_dir`` in publish order, ``slice_rows`` offsets a file.
+def stage_feed(messages: DataFrame, stage_dir: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> int:
+    """Write the messages once into ``stage_dir/slice=N``, one sorted file per slice.
 
-    Slices are numbered by ``offset div slice_rows`` from the smallest offset; only slices
-    ``first_slice..last_slice`` are written, so a feed can be landed in several steps.
-    Each slice is written as one sorted file by its own job, after the slices before it,
-    and the number of the last slice is returned.
+    Slice ``N`` holds offsets ``lo + N*slice_rows`` up to the next slice, ``lo`` being the
+    smallest offset.  Returns the number of slices (0 for no messages).
     """
-    spark = messages.sparkSession
     bounds = messages.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
     if bounds["lo"] is None:
-        return -1
+        return 0
     lo = bounds["lo"]
-    n_slices = (bounds["hi"] - lo) // slice_rows + 1
-    last = n_slices - 1 if last_slice is None else min(last_slice, n_slices - 1)
     m = messages.select(
         "offset", "topic", "match_id", F.col("period").cast("int").alias("period"), "value",
         F.col("published_at").cast("timestamp_ntz").alias("published_at"),
+        floor_div(F.col("offset") - F.lit(lo), slice_rows).alias("slice"),
     )
-    for s in range(first_slice, last + 1):
-        start, stop = lo + s * slice_rows, lo + (s + 1) * slice_rows
-        part = m.where((F.col("offset") >= start) & (F.col("offset") < stop))
-        part.repartition(1).sortWithinPartitions("offset").write.mode("append").parquet(landing_dir)
-    spark.catalog.clearCache()
-    return last
+    m.repartition("slice").sortWithinPartitions("slice", "offset").write.mode("overwrite").partitionBy(
+        "slice"
+    ).parquet(stage_dir)
+    return (bounds["hi"] - lo) // slice_rows + 1
+
+
+def land_slices(spark: SparkSession, stage_dir: str, landing_dir: str, first: int, last: int) -> None:
+    """Append staged slices ``first..last`` to the landing folder, one file each, in order.
+
+    Each slice is its own small job that reads only its staged folder, so files appear in
+    the landing folder in offset order and a file stream source takes them in that order.
+    """
+    for s in range(first, last + 1):
+        part = os.path.join(stage_dir, f"slice={s}")
+        if not path_exists(spark, part):
+            continue
+        (
+            spark.read.schema(MESSAGE_SCHEMA).parquet(part)
+            .coalesce(1).sortWithinPartitions("offset")
+            .write.mode("append").parquet(landing_dir)
+        )
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
