@@ -20,7 +20,7 @@ from touchline.operators.prepare import marker_targets
 from touchline.plans import detection, wire
 from touchline.plans.pipeline import MatchPipeline
 from touchline.sources.annotations import annotation_catalog, annotation_scan
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Tables, cut_lineage
 
 K = list(PERIOD_KEY)
 
@@ -170,7 +170,8 @@ def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     m = base.select(*K, "n", "sid", "clock_ps").withColumn("cand", cands).join(per, K, "inner")
     delay = F.when(F.col("cand") == GIVEN_DELAY, F.col("delay_ps")).otherwise(F.col("cand") * F.lit(DELAY_STEP_PS))
     m = m.select(*K, "cand", "n", "sid", (F.col("clock_ps") - delay + F.col("start_ps")).alias("ts_ps"))
-    placed = marker_targets(t.readings, t.periods, m, "cand", p.chunk_rows)
+    # Stages read more than once are stored, so the wide per-candidate plan runs once.
+    placed = cut_lineage(marker_targets(t.readings, t.periods, m, "cand", p.chunk_rows))
 
     fr = _frame_events(p).withColumn("cand", cands)
     # As-of join per (match period, candidate): the last marker merged at or before the ball.
@@ -185,7 +186,9 @@ def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("sid") == PAUSE_SID).alias("_flag"), F.lit(None).cast("bigint").alias("ball_seq"),
         )
     ).withColumn(CHUNK, chunk_of(F.col("_key"), chunk_rows))
-    u = u.withColumn("_local", F.last("_flag", ignorenulls=True).over(running(keys, ["_key", "_typ", "n"])))
+    u = cut_lineage(
+        u.withColumn("_local", F.last("_flag", ignorenulls=True).over(running(keys, ["_key", "_typ", "n"])))
+    )
     last_flag = u.groupBy(*keys, CHUNK).agg(
         F.max_by("_flag", F.when(F.col("_typ") == 0, F.struct("_key", "n"))).alias("_c_flag")
     )
@@ -195,7 +198,7 @@ def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(last_flag, [*keys, CHUNK], "inner")
         .select(*keys, "ball_seq", F.coalesce("_local", "_before", F.lit(False)).alias("interrupted_c"))
     )
-    fr = fr.join(flags, [*keys, "ball_seq"], "inner")
+    fr = cut_lineage(fr.join(flags, [*keys, "ball_seq"], "inner"))
 
     stopped = fr.where("interrupted_c").select(
         *keys, CHUNK, "pos", "seq", F.lit(None).cast("string").alias("who"), "ball_ts"
@@ -206,7 +209,7 @@ def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ball.ts_ps").alias("ball_ts"), F.col("ball.seq").alias("ball_seq"),
     ).withColumn("cand", cands)
     hits = hits.join(live_frames, [*keys, "ball_seq"], "left_semi").drop("ball_seq")
-    scores = _sweep_scores(p, stopped.unionByName(hits), "cand")
+    scores = cut_lineage(_sweep_scores(p, cut_lineage(stopped.unionByName(hits)), "cand"))
 
     given = scores.where(F.col("cand") == GIVEN_DELAY).select(*K, F.col("total_error_s").alias("error_at_given_s"))
     cand_scores = scores.where(F.col("cand") != GIVEN_DELAY).withColumn(
