@@ -22,3 +22,8 @@ CASES = [
 def test_against_reference_sql(spark, small_dir, odd_dir, job, sql):
     total = sum(assert_same_rows(job(spark, d), d, sql) for d in (small_dir, odd_dir))
     assert total > 0
+
+
+def test_marker_audit_against_reference_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert assert_same_rows(V.annotation_marker_audit(spark, d), d, R.ANNOTATION_MARKER_AUDIT_SQL) > 0

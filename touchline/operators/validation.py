@@ -144,7 +144,7 @@ def marker_audit(lines: DataFrame, periods: DataFrame) -> DataFrame:
     mismatch = checked & F.when(odd_pos, ~name.endswith(" Begin")).otherwise(~name.endswith(" End"))
     after = F.col("clock_ps") > F.col("cutoff_ps")
     at_or_before = F.col("clock_ps") <= F.col("cutoff_ps")
-    return d.groupBy("path").agg(
+    per_file = d.groupBy("path").agg(
         F.count("*").alias("n_markers"),
         F.count_if(after).alias("after_cutoff"),
         (F.count_if(at_or_before) % 2 == 1).alias("odd"),
@@ -152,3 +152,15 @@ def marker_audit(lines: DataFrame, periods: DataFrame) -> DataFrame:
         F.count_if(F.col("clock_ps") < F.col("_prev_clock")).alias("decreasing"),
         F.count_if(F.col("clock_ps").isNull()).alias("unparsable"),
     )
+    # Files without data lines still get their row, with zero counts.
+    files = lines.select("path").distinct()
+    zero = F.lit(0).cast("bigint")
+    return files.join(per_file, "path", "left").select(
+        "path",
+        F.coalesce("n_markers", zero).alias("n_markers"),
+        F.coalesce("after_cutoff", zero).alias("after_cutoff"),
+        F.coalesce("odd", F.lit(False)).alias("odd"),
+        F.coalesce("label_mismatch", zero).alias("label_mismatch"),
+        F.coalesce("decreasing", zero).alias("decreasing"),
+        F.coalesce("unparsable", zero).alias("unparsable"),
+    )

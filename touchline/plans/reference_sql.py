@@ -800,3 +800,27 @@ FROM resolved r JOIN annotated_periods ap ON ap.match_id = r.match_id AND ap.per
 WHERE NOT EXISTS (SELECT 1 FROM detected d
                   WHERE d.match_id = r.match_id AND d.period = r.period AND d.player = r.player)
 """
+
+ANNOTATION_MARKER_AUDIT_SQL = _with(_DIMS, _SCAN) + """,
+marks AS (
+    SELECT c.*, p.cutoff_ps,
+           row_number() OVER (PARTITION BY c.path ORDER BY c.line_no)
+             - CASE WHEN c.path LIKE '%/Game Interruption/%' THEN 2 ELSE 0 END AS k,
+           lag(c.clock_ps) OVER (PARTITION BY c.path ORDER BY c.line_no) AS prev_clock
+    FROM clocked c LEFT JOIN periods_ p ON p.match_id = c.match_id AND p.period = c.period
+),
+per_file AS (
+    SELECT path, count(*) AS n_markers,
+           count(*) FILTER (WHERE clock_ps > cutoff_ps) AS after_cutoff,
+           count(*) FILTER (WHERE clock_ps <= cutoff_ps) % 2 = 1 AS odd,
+           count(*) FILTER (WHERE k >= 1 AND CASE WHEN k % 2 = 1 THEN NOT coalesce(event_name, '') LIKE '% Begin'
+                                                  ELSE NOT coalesce(event_name, '') LIKE '% End' END) AS label_mismatch,
+           count(*) FILTER (WHERE clock_ps < prev_clock) AS decreasing,
+           count(*) FILTER (WHERE clock_ps IS NULL) AS unparsable
+    FROM marks GROUP BY path
+)
+SELECT d.path, coalesce(f.n_markers, 0) AS n_markers, coalesce(f.after_cutoff, 0) AS after_cutoff,
+       coalesce(f.odd, false) AS odd, coalesce(f.label_mismatch, 0) AS label_mismatch,
+       coalesce(f.decreasing, 0) AS decreasing, coalesce(f.unparsable, 0) AS unparsable
+FROM (SELECT DISTINCT path FROM annotation_lines) d LEFT JOIN per_file f USING (path)
+"""
