@@ -42,8 +42,8 @@ WIRE_FIELDS = ("sid", "ts_ps") + VALUE_FIELDS
 PERIOD_KEY = ("match_id", "period")
 
 # Rows of one ordered scan chunk.  A match period is split into chunks of this many
-# arrival positions so that no single task has to hold a whole period; about a million
-# rows of a few hundred bytes keep a window task near the size of a shuffle block batch.
+# arrival positions so that no single task has to hold a whole period; a million rows of
+# a few hundred bytes keep each window task to a few hundred megabytes.
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 # Largest dimension table that is broadcast to every task.
