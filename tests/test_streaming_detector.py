@@ -89,3 +89,17 @@ def test_live_detector_on_recorded_feed_with_restart(spark, mid_dir):
     assert back(got_poss, 2) == sorted(want_poss)
     assert back(got_shots, 2) == sorted(want_shots)
     msgs.unpersist()
+
+
+def test_live_text_logs_equal_batch_log_lines(spark, small_dir):
+    from touchline.sources.logs import possession_lines
+
+    run = J.LiveRun(spark, small_dir, slices=3)
+    run.land()
+    J.start_analysis(run, text_logs=True)
+    batch = PublishedFeedPipeline(spark, small_dir)
+    want = possession_lines(batch.updates.select(*UPDATE_COLUMNS), batch.tables.periods)
+    for fmt in ("standard", "label"):
+        got = spark.read.text(run.path("sinks", "text", f"possession_{fmt}")).collect()
+        assert sorted(r.value for r in got) == sorted(r[f"line_{fmt}"] for r in want.collect())
+        assert len(got) > 0

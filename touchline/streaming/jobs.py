@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from touchline.functions.clock import seconds
 from touchline.functions.constants import CONTROL_SIDS, PAUSE_SID, PERIOD_KEY, PS_PER_SECOND, WIRE_FIELDS
 from touchline.functions.arith import floor_div
+from touchline.sources.logs import possession_lines, shot_lines
 from touchline.sources.tables import Tables, list_dir, path_exists, ship_package, work_dir
 from touchline.streaming import source as S
 from touchline.streaming import topic_scan
@@ -307,28 +308,59 @@ def analysis_rows(out: DataFrame) -> DataFrame:
 
 
 def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
-                   watermark_delay: str | None = None, name: str = "analysis", keep_totals: bool = False):
+                   watermark_delay: str | None = None, name: str = "analysis", keep_totals: bool = False,
+                   text_logs: bool = False):
     """The live match analysis: one stateful query whose batches go to their sinks.
 
     Per micro-batch the detector's rows are written once, split by kind into the pairs
     (when asked), the possession log, the shot log and the pair meters.  With
     ``keep_totals`` the always-current possession totals table also gets a new snapshot,
-    built from the previous one and this batch's possession rows as written.
+    built from the previous one and this batch's possession rows as written.  With
+    ``text_logs`` the batch's possession and shot rows are also appended as text log lines,
+    with raw sensor timestamps and with match-clock labels (``sinks/text``).
     """
     spark = run.spark
     out = detector_stream(run, emit_pairs, max_waiting, watermark_delay)
     sinks = run.path("sinks")
+    periods = Tables(spark, run.data_dir).periods
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(sinks, "detector", f"batch={batch_id:012d}")
         batch.write.mode("overwrite").partitionBy("kind").parquet(folder)
-        if keep_totals:
+        if keep_totals or text_logs:
             written = spark.read.schema(OUTPUT_SCHEMA).parquet(folder)
+        if keep_totals:
             _write_totals(spark, written.where(F.col("kind") == "possession"), sinks, batch_id)
+        if text_logs:
+            _write_text_logs(written, periods, os.path.join(sinks, "text"), batch_id)
 
     return run.run(out.writeStream.foreachBatch(write).outputMode("append"), name)
 
 
+def _write_text_logs(written: DataFrame, periods: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Append one micro-batch's possession and shot rows as text lines, both time formats."""
+    poss = possession_lines(
+        written.where(F.col("kind") == "possession").select(*K, "seq", "ts_ps", "player", "time_ps", "hits"),
+        periods,
+    )
+    shots = shot_lines(
+        analysis_rows(written.where(F.col("kind") == "shot")).select(
+            *K, F.col("seq").alias("ball_seq"), "ts_ps", F.col("player").alias("shooter"),
+            *ANALYSIS_COLUMNS[8:],
+        ),
+        periods,
+    )
+    tag = f"batch={batch_id:012d}"
+    for kind, lines, order in (("possession", poss, "seq"), ("shots", shots, "ball_seq")):
+        for fmt in ("standard", "label"):
+            (
+                lines.select(*K, order, F.col(f"line_{fmt}").alias("value"))
+                .repartition(*K).sortWithinPartitions(*K, order).drop(order)
+                .write.mode("overwrite").partitionBy(*K)
+                .text(os.path.join(out_dir, f"{kind}_{fmt}", tag))
+            )
+
+
 def _write_totals(spark: SparkSession, updates: DataFrame, sinks: str, batch_id: int) -> None:
     latest = updates.groupBy(*K, "player").agg(
         F.max_by(F.struct("time_ps", "hits", F.col("seq").alias("last_seq")), F.col("seq")).alias("t")
