@@ -265,3 +265,28 @@ def test_live_detector_follows_the_rules_for_any_batch_split():
         assert sorted(zip(pairs["seq"], pairs["ball_seq"], pairs["interrupted"])) == sorted(pk)
         n_shots += len(shots)
     assert n_shots > 3
+
+
+def test_bounded_wait_evicts_and_counts():
+    from touchline.streaming.topic_state import detector
+
+    rng = random.Random(5)
+    rows = [r for r in make_period(rng, 60)]
+    # Made-up stretch without any ball: legs keep arriving for 30 s of sensor time.
+    last = rows[-1]
+    for i in range(1, 31):
+        rows.append(dict(last, pos=last["pos"] + i, seq=last["seq"] + 10 * i, sid=11, role="leg",
+                         ts_ps=last["ts_ps"] + i * 10**12))
+    goal_of = {pl: 1 for pl in PLAYERS}
+    pdf = detector_rows(rows, goal_of)
+    state = _State()
+    out = [o for o in detector(emit_pairs=True, max_wait_ps=5 * 10**12, max_waiting=8)((1, 1), iter([pdf]), state)]
+    evicted = sum(int(o.loc[o["kind"] == "evicted", "n"].sum()) for o in out)
+    waiting_after = len(__import__("json").loads(state.value[1]))
+    assert waiting_after <= 8
+    assert evicted > 0
+    # Without limits nothing is evicted and the same pairs are formed.
+    plain = [o for o in detector(emit_pairs=True)((1, 1), iter([pdf]), _State())]
+    pairs_plain = sum(int((o["kind"] == "pair").sum()) for o in plain)
+    pairs_bounded = sum(int((o["kind"] == "pair").sum()) for o in out)
+    assert pairs_plain == pairs_bounded

@@ -266,7 +266,7 @@ def _latest_version(run: LiveRun, name: str) -> DataFrame:
 
 
 def detector_stream(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
-                    watermark_delay: str | None = None) -> DataFrame:
+                    watermark_delay: str | None = None, max_wait_ps: int | None = None) -> DataFrame:
     """The live detector's output rows (pairs, possession, shots, meters) as a stream."""
     rows = S.detector_input(run.spark, run.data_dir, S.decoded(run.stream()))
     timeout = GroupStateTimeout.NoTimeout
@@ -276,7 +276,8 @@ def detector_stream(run: LiveRun, emit_pairs: bool = False, max_waiting: int | N
         )
         timeout = GroupStateTimeout.EventTimeTimeout
     out = rows.groupBy(*K).applyInPandasWithState(
-        detector(emit_pairs=emit_pairs, max_waiting=max_waiting, watermark=bool(watermark_delay)),
+        detector(emit_pairs=emit_pairs, max_waiting=max_waiting, watermark=bool(watermark_delay),
+                 max_wait_ps=max_wait_ps),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout,
     )
     # Pairs consumed per batch, visible as observed metrics in every query progress.
@@ -309,7 +310,7 @@ def analysis_rows(out: DataFrame) -> DataFrame:
 
 def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
                    watermark_delay: str | None = None, name: str = "analysis", keep_totals: bool = False,
-                   text_logs: bool = False):
+                   text_logs: bool = False, max_wait_ps: int | None = None):
     """The live match analysis: one stateful query whose batches go to their sinks.
 
     Per micro-batch the detector's rows are written once, split by kind into the pairs
@@ -320,7 +321,7 @@ def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | No
     with raw sensor timestamps and with match-clock labels (``sinks/text``).
     """
     spark = run.spark
-    out = detector_stream(run, emit_pairs, max_waiting, watermark_delay)
+    out = detector_stream(run, emit_pairs, max_waiting, watermark_delay, max_wait_ps)
     sinks = run.path("sinks")
     periods = Tables(spark, run.data_dir).periods
 
@@ -453,14 +454,16 @@ def stream_watermarked_analysis(spark: SparkSession, data_dir: str, delay: str =
     return analysis_result(run)
 
 
-def stream_bounded_wait_alignment(spark: SparkSession, data_dir: str, max_waiting: int = 4096) -> DataFrame:
-    """Live alignment where at most ``max_waiting`` leg readings wait for a ball.
+def stream_bounded_wait_alignment(spark: SparkSession, data_dir: str, max_waiting: int = 4096,
+                                  max_wait_ps: int = 10 * PS_PER_SECOND) -> DataFrame:
+    """Live alignment where at most ``max_waiting`` leg readings wait for a ball, none longer
+    than ``max_wait_ps`` of sensor time.
 
     Rows: the pairs (kind ``pair``) and, per topic, the readings evicted because no ball
     came (kind ``evicted``, count in ``n``).
     """
     run = _fresh(spark, data_dir)
-    start_analysis(run, emit_pairs=True, max_waiting=max_waiting)
+    start_analysis(run, emit_pairs=True, max_waiting=max_waiting, max_wait_ps=max_wait_ps)
     pairs = _kind(run, "pair").select(
         "kind", *K, "seq", "player", "leg", "ts_ps", "ball_seq", "ball_ts_ps", "ball_acc_um", "interrupted",
         F.lit(None).cast("bigint").alias("n"),

@@ -182,11 +182,14 @@ def _walk(pairs: pd.DataFrame, rows: pd.DataFrame, hit: np.ndarray, st: TopicSta
     return poss, shots
 
 
-def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark: bool = False):
+def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark: bool = False,
+             max_wait_ps: int | None = None):
     """The per-topic function for ``applyInPandasWithState``.
 
     ``max_waiting`` caps the leg readings that wait for a ball: the oldest beyond the cap
-    are evicted and counted in an ``evicted`` row.  With ``watermark`` the state of a
+    are evicted and counted in an ``evicted`` row.  ``max_wait_ps`` also evicts waiting
+    readings older than that much sensor time before the topic's newest reading, when no
+    ball has come for that long.  With ``watermark`` the state of a
     topic is dropped once the event-time watermark passes its last reading by the
     timeout set on the group state.
     """
@@ -210,9 +213,14 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark
         pairs = _align(rows, st)
         out = []
         evicted = 0
+        if max_wait_ps is not None and len(st.waiting) and len(rows):
+            stale = st.waiting["ts_ps"].to_numpy(dtype=np.int64) < int(rows["ts_ps"].max()) - max_wait_ps
+            evicted += int(stale.sum())
+            st.waiting = st.waiting[~stale].reset_index(drop=True)
         if max_waiting is not None and len(st.waiting) > max_waiting:
-            evicted = len(st.waiting) - max_waiting
-            st.waiting = st.waiting.iloc[evicted:].reset_index(drop=True)
+            over = len(st.waiting) - max_waiting
+            evicted += over
+            st.waiting = st.waiting.iloc[over:].reset_index(drop=True)
         pairs = pairs.sort_values("offset", kind="stable").reset_index(drop=True)
         hit = _hits(pairs, rows) if len(pairs) else np.array([], bool)
         poss, shots = _walk(pairs, rows, hit, st)
