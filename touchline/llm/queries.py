@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, quality, sharding, simhash
+from touchline.llm import bpe, decontamination, langid, linedup, lm, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,39 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = langid.learn_languages(docs.where(~_held_out(5, 0)))
+    found = docs.select("doc_id", _held_out(5, 0).alias("held_out"), langid.predict_language(model, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = docs.where(~_held_out(5, 0)).join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = toxicity.learn_toxicity(learned)
+    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_score(model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier document has."""
+    cleaned = linedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = lm.score_texts(docs, docs.where(~_held_out(7, 2)))
+    return scored.withColumn("held_out", _held_out(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
