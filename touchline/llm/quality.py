@@ -131,10 +131,11 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     """``docs`` with the structs ``counts`` and ``verdict (base_failed, kept)``.
 
     ``kept`` is false for documents that fail the base rules and for outliers of their
-    language and source.  Every row is returned once, repeated rows too.  With
+    language and source.  Every row is returned once, repeated rows too; columns of ``docs``
+    with the names ``counts`` or ``verdict`` are replaced.  With
     ``keep_text=False`` the text is left out, which makes the stored stage small.
     """
-    kept_columns = [c for c in docs.columns if keep_text or c != text]
+    kept_columns = [c for c in docs.columns if (keep_text or c != text) and c not in ("counts", "verdict")]
     counted = cut_lineage(with_text_counts(docs, text).select(*kept_columns, "counts"), "quality-counts")
     limits = adaptive_limits(counted, lang, source, min_group, fence)
     limits = limits.select(*[F.col(c).alias(f"_limit_{c}") for c in limits.columns])
@@ -149,6 +150,9 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     return joined.select(*kept_columns, "counts", verdict.alias("verdict"))
 
 
-def filter_quality(docs: DataFrame, **options) -> DataFrame:
+def filter_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", **options) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with the same columns."""
-    return judge_quality(docs, **options).where("verdict.kept").select(*docs.columns)
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # names that nothing here uses
+    needed = [f"c{docs.columns.index(c)}" for c in (text, lang, source)]
+    kept = judge_quality(numbered, *needed, **options).where("verdict.kept")
+    return kept.select(*numbered.columns).toDF(*docs.columns)

@@ -106,7 +106,7 @@ class ToxicityModel:
     def __init__(self, grammar: ClauseGrammar, counts: dict[int, tuple[int, int]]):
         self.grammar = grammar
         clean, toxic = (sum(c[i] for c in counts.values()) for i in (0, 1))
-        usual = (toxic + 0.5) / (clean + toxic + 1)
+        usual = (toxic + 0.1) / (clean + toxic + 1)
         by_number = {}
         for n in range(MAX_CLAUSES + 1):
             of_n = [c for e, c in counts.items() if e // 32 == n]
