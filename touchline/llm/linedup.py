@@ -91,7 +91,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     same_row = lambda a: a["doc_id"].eqNullSafe(F.col("_id")) & (a["key"] == F.col("_key"))
     lines = plain.join(wanted, same_row(plain)).select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
     originals = lines.select(F.col("w.hash").alias("hash"), F.array_join(F.slice("lines", F.col("w.at") + 1, F.col("w.n")), "\n").alias("original")).dropDuplicates(["hash"])
-    repeats = pieces.join(first, "hash").where(place != F.col("first")).join(originals, "hash")
+    # Stored by piece, so that the join with its copies is a single one and a very common piece can be split.
+    first = cut_lineage(first.join(originals, "hash"), "original-pieces")
+    repeats = pieces.join(first, "hash").where(place != F.col("first"))
     per_doc = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
         F.collect_set(F.struct("at", "n", "original")).alias("_repeats"))
 
