@@ -12,7 +12,7 @@ from touchline.functions.arith import floor_div, floor_mod
 from touchline.functions.constants import PS_PER_MS, PS_PER_SECOND
 
 # H:M:S with an optional fraction of any length, or a bare 0.
-_CLOCK_PATTERN = r"^([0-9]+):([0-9]+):([0-9]+)(\.([0-9]+))?$"
+_CLOCK_PATTERN = r"\A([0-9]+):([0-9]+):([0-9]+)(\.([0-9]+))?\z"
 
 
 def parse_annotation_clock(text: Column) -> Column:

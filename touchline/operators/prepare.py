@@ -107,13 +107,13 @@ def prepare_feed(
     periods: DataFrame,
     markers: DataFrame,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    strict: bool = False,
+    strict: bool = True,
 ) -> PreparedFeed:
     """Build the prepared feed of every match period.
 
     ``markers`` is the output of :func:`interruption_events`.  A marker due for merging
-    that lies before its period start is an error for that match period: with ``strict``
-    the job raises, otherwise the period is left out of the feed and listed in ``failed``.
+    that lies before its period start is an error for that match period: the job raises
+    and names it.  With ``strict=False`` the period is left out of the feed and listed in ``failed``.
     """
     r = assign_periods(readings, periods).withColumn(CHUNK, chunk_of(F.col("seq"), chunk_rows))
     # Running maximum of reading timestamps in arrival order, within the chunk.

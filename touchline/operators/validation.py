@@ -99,10 +99,12 @@ def score(annotated: DataFrame, detected: DataFrame, keys: Sequence[str] = K) ->
 
 
 def error_totals(errors: DataFrame, keys: Sequence[str] = K) -> DataFrame:
+    """Players compared and their summed error; whole picoseconds add up alike in any order."""
     keys = list(keys)
+    error_ps = F.round(F.col("error_s") * 1e12).cast("bigint")
     return errors.groupBy(*keys).agg(
         F.count("*").alias("n_players"),
-        F.sum("error_s").alias("total_error_s"),
+        (F.sum(error_ps) / 1e12).alias("total_error_s"),
     ).withColumn("mean_error_s", F.col("total_error_s") / F.col("n_players"))
 
 

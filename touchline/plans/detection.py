@@ -232,15 +232,18 @@ def possession_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     )
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated readings: in-period, known sensors, no null fields, role and SI units."""
-    p = MatchPipeline(spark, data_dir)
+def known_readings(p: MatchPipeline) -> DataFrame:
+    """In-period readings of balls and rostered players without null fields, in wire units."""
     r = assign_periods(p.tables.readings.where(~F.col("sid").isin(*DROPPED_SIDS)), p.tables.periods)
     roster = sized_broadcast(p.tables.sensors.select("match_id", "sid", "player", "leg"))
     r = r.where(~any_null_value()).join(roster, ["match_id", "sid"], "left")
+    return r.where(F.col("sid").isin(*BALL_SIDS) | F.col("player").isNotNull())
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated readings: in-period, known sensors, no null fields, role and SI units."""
     is_ball = F.col("sid").isin(*BALL_SIDS)
-    r = r.where(is_ball | F.col("player").isNotNull())
-    return r.select(
+    return known_readings(MatchPipeline(spark, data_dir)).select(
         "seq", *K, "sid", "ts_ps",
         F.when(is_ball, F.lit("ball")).otherwise(F.lit("player")).alias("role"),
         F.when(~is_ball, F.col("player")).alias("player"),

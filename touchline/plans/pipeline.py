@@ -29,7 +29,11 @@ class MatchPipeline:
         data_dir: str,
         chunk_rows: int = DEFAULT_CHUNK_ROWS,
         materialize: bool = True,
+        skip_misplaced: bool = False,
     ):
+        """``skip_misplaced`` leaves periods with a marker before their start out of the feed
+        (they are listed in ``prepared.failed``) instead of failing the job."""
+        self.skip_misplaced = skip_misplaced
         self.spark = spark
         self.data_dir = data_dir
         self.chunk_rows = chunk_rows
@@ -51,7 +55,8 @@ class MatchPipeline:
     @cached_property
     def prepared(self) -> prepare_ops.PreparedFeed:
         feed = prepare_ops.prepare_feed(
-            self.tables.readings, self.tables.periods, self.markers, chunk_rows=self.chunk_rows
+            self.tables.readings, self.tables.periods, self.markers, chunk_rows=self.chunk_rows,
+            strict=not self.skip_misplaced,
         )
         feed.rows = self._keep(feed.rows)
         return feed

@@ -824,3 +824,47 @@ SELECT d.path, coalesce(f.n_markers, 0) AS n_markers, coalesce(f.after_cutoff, 0
        coalesce(f.decreasing, 0) AS decreasing, coalesce(f.unparsable, 0) AS unparsable
 FROM (SELECT DISTINCT path FROM annotation_lines) d LEFT JOIN per_file f USING (path)
 """
+
+_PLAYER_READINGS = """
+player_readings AS (
+    SELECT r.*, p.period, s.player
+    FROM readings r
+    JOIN periods_ p ON p.match_id = r.match_id AND r.ts_ps BETWEEN p.start_ps AND p.end_ps
+    JOIN sensors_ s ON s.match_id = r.match_id AND s.sid = r.sid
+    WHERE r.x_mm + r.y_mm + r.z_mm + r.vel_um + r.acc_um + r.vx + r.vy + r.vz + r.ax + r.ay + r.az IS NOT NULL
+      AND r.sid NOT IN (4, 8, 10, 12, 97, 98, 99, 100, 105, 106)
+)
+"""
+
+PLAYER_HEAT_MAP_SQL = _with(_DIMS, _PLAYER_READINGS) + """,
+once AS (
+    SELECT DISTINCT * EXCLUDE (seq) FROM player_readings
+    WHERE x_mm > 0 AND x_mm < 52483 AND y_mm > -33960 AND y_mm < 33965
+),
+cells AS (
+    SELECT match_id, period, player, CAST(floor(x_mm / 1000.0) AS BIGINT) AS cell_x,
+           CAST(floor(y_mm / 1000.0) AS BIGINT) AS cell_y, count(*) AS n
+    FROM once GROUP BY ALL
+)
+SELECT *, n / sum(n) OVER (PARTITION BY match_id, period, player) AS share FROM cells
+"""
+
+RUNNING_INTENSITY_SQL = _with(_DIMS, _PLAYER_READINGS) + """,
+newest AS (
+    SELECT match_id, period, player, sid, ts_ps, arg_max(vel_um, seq) AS vel_um
+    FROM player_readings GROUP BY ALL
+),
+steps AS (
+    SELECT *, coalesce(lead(ts_ps) OVER (PARTITION BY match_id, period, player, sid ORDER BY ts_ps) - ts_ps, 0) / 1e12 AS held,
+           vel_um / 1e6 AS speed
+    FROM newest
+),
+sensor_numbers AS (SELECT match_id, period, player, count(DISTINCT sid) AS n FROM newest GROUP BY ALL)
+SELECT match_id, period, player,
+       CASE WHEN vel_um * 36 <= 10000000 THEN 'standing' WHEN vel_um * 36 <= 110000000 THEN 'trot'
+            WHEN vel_um * 36 <= 140000000 THEN 'low' WHEN vel_um * 36 <= 170000000 THEN 'medium'
+            WHEN vel_um * 36 <= 240000000 THEN 'high' ELSE 'sprint' END AS intensity,
+       sum(held) / any_value(n) AS time_s, sum(speed * held) / any_value(n) AS distance_m
+FROM steps JOIN sensor_numbers USING (match_id, period, player)
+GROUP BY ALL HAVING sum(held) > 0
+"""

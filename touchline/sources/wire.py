@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.constants import WIRE_FIELDS
 
-_INTEGER = r"^-?[0-9]+$"
-_SURROUNDING_SPACE = r"^[ \t\r]+|[ \t\r]+$"
+#: In Java patterns, \z is the very end; $ would also match before a last line break.
+_INTEGER = r"\A-?[0-9]+\z"
+_SURROUNDING_SPACE = r"\A[ \t\r]+|[ \t\r]+\z"
 
 DECODE_STATUSES = ("ok", "extra_fields", "short", "bad_field")
 

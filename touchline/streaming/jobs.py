@@ -266,18 +266,19 @@ def _latest_version(run: LiveRun, name: str) -> DataFrame:
 
 
 def detector_stream(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
-                    watermark_delay: str | None = None, max_wait_ps: int | None = None) -> DataFrame:
-    """The live detector's output rows (pairs, possession, shots, meters) as a stream."""
+                    max_late_ps: int | None = None, max_wait_ps: int | None = None,
+                    idle_ms: int | None = None) -> DataFrame:
+    """The live detector's output rows (pairs, possession, shots, meters) as a stream.
+
+    ``idle_ms`` drops the state of silent topics.  Such a query looks for them without end, so
+    it is for runs that are stopped by hand, not for working off what is there.
+    """
     rows = S.detector_input(run.spark, run.data_dir, S.decoded(run.stream()))
-    timeout = GroupStateTimeout.NoTimeout
-    if watermark_delay:
-        rows = rows.withColumn("event_time", S.event_time(F.col("ts_ps"))).withWatermark(
-            "event_time", watermark_delay
-        )
-        timeout = GroupStateTimeout.EventTimeTimeout
+    # A watermark would be shared by all topics, whose sensor clocks are unrelated.
+    timeout = GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.ProcessingTimeTimeout
     out = rows.groupBy(*K).applyInPandasWithState(
-        detector(emit_pairs=emit_pairs, max_waiting=max_waiting, watermark=bool(watermark_delay),
-                 max_wait_ps=max_wait_ps),
+        detector(emit_pairs=emit_pairs, max_waiting=max_waiting, max_late_ps=max_late_ps,
+                 max_wait_ps=max_wait_ps, idle_ms=idle_ms),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout,
     )
     # Pairs consumed per batch, visible as observed metrics in every query progress.
@@ -309,8 +310,8 @@ def analysis_rows(out: DataFrame) -> DataFrame:
 
 
 def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | None = None,
-                   watermark_delay: str | None = None, name: str = "analysis", keep_totals: bool = False,
-                   text_logs: bool = False, max_wait_ps: int | None = None):
+                   max_late_ps: int | None = None, name: str = "analysis", keep_totals: bool = False,
+                   text_logs: bool = False, max_wait_ps: int | None = None, idle_ms: int | None = None):
     """The live match analysis: one stateful query whose batches go to their sinks.
 
     Per micro-batch the detector's rows are written once, split by kind into the pairs
@@ -321,7 +322,7 @@ def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | No
     with raw sensor timestamps and with match-clock labels (``sinks/text``).
     """
     spark = run.spark
-    out = detector_stream(run, emit_pairs, max_waiting, watermark_delay, max_wait_ps)
+    out = detector_stream(run, emit_pairs, max_waiting, max_late_ps, max_wait_ps, idle_ms)
     sinks = run.path("sinks")
     periods = Tables(spark, run.data_dir).periods
 
@@ -443,14 +444,15 @@ def stream_possession_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select(*K, "player", "time_ps", seconds(F.col("time_ps")).alias("time_s"), "hits", "last_seq")
 
 
-def stream_watermarked_analysis(spark: SparkSession, data_dir: str, delay: str = "10 seconds") -> DataFrame:
-    """Live possession and shots with an event-time watermark on the sensor clock.
+def stream_watermarked_analysis(spark: SparkSession, data_dir: str,
+                                max_late_ps: int = 10 * PS_PER_SECOND) -> DataFrame:
+    """Live possession and shots without very late readings.
 
-    Readings older than the watermark are discarded before the detector, and a topic's
-    state is dropped a minute of event time after its last reading.
+    Readings more than ``max_late_ps`` behind the newest of their own topic are discarded.
+    ``start_analysis`` can also drop the state of topics that have fallen silent (``idle_ms``).
     """
     run = _fresh(spark, data_dir)
-    start_analysis(run, watermark_delay=delay)
+    start_analysis(run, max_late_ps=max_late_ps)
     return analysis_result(run)
 
 

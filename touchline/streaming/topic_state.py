@@ -182,16 +182,16 @@ def _walk(pairs: pd.DataFrame, rows: pd.DataFrame, hit: np.ndarray, st: TopicSta
     return poss, shots
 
 
-def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark: bool = False,
-             max_wait_ps: int | None = None):
+def detector(emit_pairs: bool = False, max_waiting: int | None = None, max_wait_ps: int | None = None,
+             max_late_ps: int | None = None, idle_ms: int | None = None):
     """The per-topic function for ``applyInPandasWithState``.
 
     ``max_waiting`` caps the leg readings that wait for a ball: the oldest beyond the cap
     are evicted and counted in an ``evicted`` row.  ``max_wait_ps`` also evicts waiting
     readings older than that much sensor time before the topic's newest reading, when no
-    ball has come for that long.  With ``watermark`` the state of a
-    topic is dropped once the event-time watermark passes its last reading by the
-    timeout set on the group state.
+    ball has come for that long.  With ``max_late_ps`` readings that lie further back than that
+    behind their own topic's newest are discarded, markers never.  With ``idle_ms`` the state of a topic is
+    dropped when nothing has arrived for so many milliseconds.
     """
 
     def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -210,6 +210,15 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark
         if len(rows):
             st.last_offset = int(rows["offset"].iloc[-1])
 
+        if max_late_ps is not None and len(rows):
+            # Each match has its own sensor clock, so lateness is judged within the topic.
+            ts = rows["ts_ps"].to_numpy(dtype=np.int64)
+            before = ts[0] if st.watermark_ts is None else st.watermark_ts
+            newest = np.maximum.accumulate(np.maximum(ts, before))
+            st.watermark_ts = int(newest[-1])
+            marker = (rows["role"] == "marker").to_numpy()
+            rows = rows[marker | (ts >= newest - max_late_ps)].reset_index(drop=True)
+
         pairs = _align(rows, st)
         out = []
         evicted = 0
@@ -248,12 +257,9 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, watermark
         if evicted:
             out.append(_rows("evicted", key, 1, n=[evicted]))
 
-        if watermark and len(rows):
-            st.watermark_ts = int(rows["ts_ps"].max())
         state.update(st.saved())
-        if watermark and st.watermark_ts is not None:
-            # Sensor picoseconds to event-time milliseconds; keep the state for a minute more.
-            state.setTimeoutTimestamp(int(st.watermark_ts // 10**9) + 60_000)
+        if idle_ms is not None:
+            state.setTimeoutDuration(idle_ms)
         yield pd.concat(out, ignore_index=True) if out else _empty_output()
 
     return run
