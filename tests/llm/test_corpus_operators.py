@@ -235,3 +235,11 @@ def test_replies_are_put_in_order(spark):
     assert got == {1: (None, 1, 0, "Hello"), 2: (1, 1, 1, "Shall we meet?"), 3: (2, 1, 2, "Fine."), 4: (None, 4, 0, "Bye"),
                    5: (None, 5, 0, ""), 6: (1, 1, 1, "Other")}
     assert quotes.link_replies(spark.createDataFrame([], "message_id bigint, text string")).count() == 0
+
+
+def test_long_and_short_conversations_are_followed_to_their_start(spark):
+    # Mails made up for the test: each repeats the words of the one before it.
+    mails = [(100 * c + i, f"mail {c} {i}" + (f"\n> mail {c} {i - 1}" if i else "")) for c, n in ((1, 21), (2, 1), (3, 2), (4, 6)) for i in range(n)]
+    got = quotes.link_replies(spark.createDataFrame(mails, "message_id bigint, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.position) for r in got} == {(m, m // 100 * 100, m % 100) for m, _ in mails}
+    assert len(got) == len(mails)

@@ -68,13 +68,16 @@ def link_replies(messages: DataFrame, message_id: str = "message_id", text: str
         found = pairs if found is None else found.unionAll(pairs)
     parents = found.groupBy("message_id").agg(F.min("link")["parent_id"].alias("parent_id"))
     linked = cut_lineage(parsed.join(parents, "message_id", "left").select("message_id", "parent_id", "body"), "replies")
-    # Each step doubles the distance that a message looks back.
-    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("steps"))
-    while True:
-        further = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"))
-        above = cut_lineage(above.join(further, "top").select("message_id", F.col("next").alias("top"), (F.col("steps") + F.col("more")).alias("steps"), "more"), "ancestors")
-        if above.where("more > 0").isEmpty():
-            break
-        above = above.drop("more")
-    return linked.join(above, "message_id").select(
+    # Each step doubles the distance that a message looks back.  One that has found the start of
+    # its conversation is settled and takes no further steps, so a few long ones cost little.
+    above = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
+                          F.col("parent_id").isNotNull().cast("int").alias("steps"), F.col("parent_id").isNull().alias("settled"))
+    settled, looking = above.where("settled"), above.where("NOT settled")
+    while not looking.isEmpty():
+        further = settled.unionAll(looking).select(
+            F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"), F.col("settled").alias("found"))
+        moved = cut_lineage(looking.join(further, "top").select(
+            "message_id", F.col("next").alias("top"), (F.col("steps") + F.col("more")).alias("steps"), F.col("found").alias("settled")), "ancestors")
+        settled, looking = settled.unionAll(moved.where("settled")), moved.where("NOT settled")
+    return linked.join(settled, "message_id").select(
         "message_id", "parent_id", F.col("top").alias("conversation_id"), F.col("steps").alias("position"), F.col("body").alias("text"))
