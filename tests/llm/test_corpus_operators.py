@@ -182,6 +182,14 @@ def test_repeated_passages_stay_once(docs, empty):
     assert linedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_marks_keep_every_wanted_row(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS doc_id", "id * 31 AS key", "'t' AS text")
+    wanted = rows.where("key % 310 = 217 OR key % 93 = 0").selectExpr("doc_id AS a", "key AS b")
+    kept = linedup.marked_rows(rows, wanted, [rows.doc_id, rows.key], [wanted.a, wanted.b])
+    assert {r.b for r in wanted.collect()} <= {r.key for r in kept.collect()} and kept.count() < 2500
+    assert kept.columns == rows.columns and linedup.marked_rows(rows, wanted.limit(0), [rows.doc_id, rows.key], [wanted.a, wanted.b]).count() == 0
+
+
 def test_scores_count_all_words_and_beat_counts(spark, empty):
     """Words here follow each other in a fixed order, which counts alone cannot know."""
     texts = [" ".join(WORDS[(i + k) % len(WORDS)] for k in range(40)) + f" rare{i}" for i in range(400)]

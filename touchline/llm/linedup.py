@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.sources.tables import cut_lineage
@@ -23,6 +23,8 @@ LONG_LINE = 20
 LEAST_PIECE, LEAST_PASSAGE = 8, 30
 #: A chunk ends where the rolling hash is divisible by this, or after so many lines.
 DIVISOR, MOST_LINES = 2, 16
+#: Words of 64 bits that mark which documents hold an original; so many rows are broadcast at most.
+MARK_WORDS = 1 << 20
 
 
 def line_pieces(text: str | None) -> list[tuple[int, int, int]]:
@@ -44,6 +46,19 @@ def line_pieces(text: str | None) -> list[tuple[int, int, int]]:
     return pieces
 
 
+def marked_rows(rows: DataFrame, marking: DataFrame, row_key: list[Column], mark_key: list[Column]) -> DataFrame:
+    """The rows whose key ``marking`` may hold, found without a shuffle of ``rows``.
+
+    Every row with a key in ``marking`` is kept.  Others pass by chance, and more of them as
+    ``marking`` grows beyond tens of millions of keys, so a join must follow.
+    """
+    place = lambda key: F.pmod(F.xxhash64(*key), F.lit(64 * MARK_WORDS))
+    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    word = F.floor(F.col("_place") / 64)
+    marks = marking.select(place(mark_key).alias("_place")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    placed = rows.withColumn("_place", place(row_key)).withColumn("_word", word)
+    return placed.join(F.broadcast(marks), "_word").where(F.col("_marks").bitwiseAND(bit) != 0).select(*rows.columns)
+
 
 def drop_repeats(text: str | None, repeats: list[dict] | None) -> tuple[str | None, int]:
     """``text`` without the lines that ``repeats`` confirm, and their number."""
@@ -88,8 +103,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     # The bytes of each original, cut from its document.
     wanted = first.groupBy(F.col("first.doc_id").alias("_id"), F.col("first.key").alias("_key")).agg(
         F.collect_list(F.struct("hash", F.col("first.at").alias("at"), F.col("first.n").alias("n"))).alias("wanted"))
-    same_row = lambda a: a["doc_id"].eqNullSafe(F.col("_id")) & (a["key"] == F.col("_key"))
-    lines = plain.join(wanted, same_row(plain)).select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
+    holders = marked_rows(plain, first, [F.col("doc_id"), F.col("key")], [F.col("first.doc_id"), F.col("first.key")])
+    lines = holders.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))).select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
     originals = lines.select(F.col("w.hash").alias("hash"), F.array_join(F.slice("lines", F.col("w.at") + 1, F.col("w.n")), "\n").alias("original")).dropDuplicates(["hash"])
     # Stored by piece, so that the join with its copies is a single one and a very common piece can be split.
     first = cut_lineage(first.join(originals, "hash"), "original-pieces")
