@@ -19,6 +19,7 @@ from touchline.plans.pipeline import MatchPipeline
 from touchline.plans.published import PublishedFeedPipeline
 from touchline.sources.wire import encode_wire
 from touchline.streaming import jobs as J
+from touchline.streaming import source as S
 
 PAIR_COLS = ["match_id", "period", "seq", "player", "leg", "ts_ps", "ball_seq", "ball_ts_ps", "ball_acc_um", "interrupted"]
 SHOT_COLS = ["match_id", "period", "ball_seq", "ts_ps", "shooter", "x", "y", "z", "vel", "vx", "vy", "vz", "acc", "ax", "ay", "az"]
@@ -37,7 +38,7 @@ def streamed(run):
 def test_live_detector_equals_batch_on_published_feed(spark, small_dir, odd_dir, slices):
     for data_dir in (small_dir, odd_dir):
         batch = PublishedFeedPipeline(spark, data_dir)
-        run = J.LiveRun(spark, data_dir, slices=slices)
+        run = J.LiveRun(spark, data_dir, slices=slices, files_per_batch=1)
         run.land()
         J.start_analysis(run, emit_pairs=True)
         pairs, poss, shots = streamed(run)
@@ -74,7 +75,7 @@ def test_live_detector_on_recorded_feed_with_restart(spark, mid_dir):
     want_shots = rows_of(shot_log(batch.shots), SHOT_COLS)
     assert len(want_shots) > 0 and len(want_poss) > 0
 
-    run = J.LiveRun(spark, mid_dir, slices=5)
+    run = J.LiveRun(spark, mid_dir, slices=5, files_per_batch=1)
     m = msgs.drop("seq")
     run.land(0, 1, messages=m)
     J.start_analysis(run)
@@ -94,7 +95,7 @@ def test_live_detector_on_recorded_feed_with_restart(spark, mid_dir):
 def test_live_text_logs_equal_batch_log_lines(spark, small_dir):
     from touchline.sources.logs import possession_lines
 
-    run = J.LiveRun(spark, small_dir, slices=3)
+    run = J.LiveRun(spark, small_dir, slices=3, files_per_batch=1)
     run.land()
     J.start_analysis(run, text_logs=True)
     batch = PublishedFeedPipeline(spark, small_dir)
@@ -103,3 +104,13 @@ def test_live_text_logs_equal_batch_log_lines(spark, small_dir):
         got = spark.read.text(run.path("sinks", "text", f"possession_{fmt}")).collect()
         assert sorted(r.value for r in got) == sorted(r[f"line_{fmt}"] for r in want.collect())
         assert len(got) > 0
+
+
+def test_slices_hold_the_next_messages_of_every_topic(spark, tmp_path):
+    # Made-up messages of five topics that follow each other in the feed.
+    feed = spark.range(1000).selectExpr(
+        "id AS offset", "concat('topic-', id div 200) AS topic", "id div 200 AS match_id", "1 AS period",
+        "'' AS value", "current_timestamp() AS published_at")
+    assert S.stage_feed(feed, str(tmp_path), slices=2, slice_rows=50) == 4
+    got = spark.read.parquet(str(tmp_path)).groupBy("slice", "topic").agg(F.count("*").alias("n"), F.min("offset").alias("lo"))
+    assert {tuple(r) for r in got.collect()} == {(s, f"topic-{t}", 50, 200 * t + 50 * s) for s in range(4) for t in range(5)}

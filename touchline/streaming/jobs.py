@@ -1,10 +1,10 @@
 """Live jobs: Structured Streaming queries over the published feed.
 
-Each job replays the stored ``feed_messages`` table into a fresh landing folder (see
-``source.stage_feed`` and ``source.land_slices``), runs its streaming query until every
-landed file is processed (``availableNow``; a deployment uses a processing-time trigger
-instead), and returns the sink's contents, which is the job's final result over the whole
-table.
+Each job streams the stored ``feed_messages`` table until all of it is processed
+(``availableNow``) and returns the sink's contents.  Jobs with state per topic first replay the
+table into a landing folder, so that each topic arrives in order (see ``source``).  A deployment
+gives ``LiveRun`` its own stream of messages as ``source``, and sets ``live`` for a query that
+goes on with a processing-time trigger.
 
 All folders lie under the session's ``spark.checkpoint.dir`` (``tables.work_dir``).
 Sinks are exactly-once: Parquet file sinks commit through their own log, and
@@ -14,7 +14,6 @@ batch replayed after a failure replaces its own output.
 
 from __future__ import annotations
 
-import math
 import os
 from dataclasses import dataclass, field
 
@@ -44,14 +43,18 @@ ANALYSIS_COLUMNS = [
 
 @dataclass
 class LiveRun:
-    """The folders of one live run: landing, checkpoints and sinks."""
+    """The source and the folders (landing, checkpoints and sinks) of one live run.
+
+    ``source`` is any streaming DataFrame of wire messages; without one the landing is read.
+    """
 
     spark: SparkSession
     data_dir: str
     root: str = ""
     slices: int = 4
-    files_per_batch: int = 1
+    files_per_batch: int = S.FILES_PER_BATCH
     live: bool = False
+    source: DataFrame | None = None
     progress: list = field(default_factory=list)
     _slices: int | None = field(default=None, repr=False)
 
@@ -74,17 +77,14 @@ class LiveRun:
         """
         if self._slices is None:
             msgs = Tables(self.spark, self.data_dir).feed_messages if messages is None else messages
-            self._slices = S.stage_feed(msgs, self.path("staged"), self.slice_rows(msgs))
+            self._slices = S.stage_feed(msgs, self.path("staged"), self.slices)
         last = self._slices - 1 if last_slice is None else min(last_slice, self._slices - 1)
         S.land_slices(self.spark, self.path("staged"), self.landing, first_slice, last)
         return last
 
-    def slice_rows(self, msgs: DataFrame) -> int:
-        b = msgs.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        span = 1 if b["lo"] is None else b["hi"] - b["lo"] + 1
-        return min(S.DEFAULT_SLICE_ROWS, max(1, math.ceil(span / self.slices)))
-
     def stream(self) -> DataFrame:
+        if self.source is not None:
+            return self.source
         return S.feed_stream(self.spark, self.landing, self.files_per_batch)
 
     def run(self, writer, name: str):
@@ -114,6 +114,12 @@ def _fresh(spark: SparkSession, data_dir: str, **kw) -> LiveRun:
     return run
 
 
+def _direct(spark: SparkSession, data_dir: str) -> LiveRun:
+    """A run on the stored messages themselves, for jobs that need no order."""
+    path = Tables(spark, data_dir).path("feed_messages")
+    return LiveRun(spark, data_dir, source=S.recorded_stream(spark, path))
+
+
 def _file_sink(df: DataFrame, run: LiveRun, name: str, partition_by: list[str] | None = None):
     w = df.writeStream.format("parquet").option("path", run.path("sinks", name)).outputMode("append")
     if partition_by:
@@ -130,10 +136,10 @@ def stream_feed_source(spark: SparkSession, data_dir: str, period: int = 1, from
     ``from_earliest`` reads everything already published; otherwise only messages
     published after the query starts.
     """
-    run = _fresh(spark, data_dir)
+    run = _direct(spark, data_dir)
     s = run.stream()
     if not from_earliest:
-        s = S.only_new(spark, s, run.landing, run.path("start_offsets"))
+        s = S.only_new(s, Tables(spark, data_dir).feed_messages, run.path("start_offsets"))
     out = s.where(F.col("period") == period).select("offset", "topic", "value")
     _file_sink(out, run, "feed_source")
     return run.read("sinks", "feed_source", schema="offset bigint, topic string, value string")
@@ -141,7 +147,7 @@ def stream_feed_source(spark: SparkSession, data_dir: str, period: int = 1, from
 
 def stream_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable wire lines diverted to their own sink."""
-    run = _fresh(spark, data_dir)
+    run = _direct(spark, data_dir)
     _file_sink(S.rejects(S.decoded(run.stream())), run, "rejects")
     return run.read("sinks", "rejects", schema="offset bigint, topic string, status string, value string")
 
@@ -166,7 +172,7 @@ def start_ingest(run: LiveRun):
 
 def live_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings table of the whole published feed, each offset exactly once."""
-    run = _fresh(spark, data_dir)
+    run = _direct(spark, data_dir)
     start_ingest(run)
     return run.read("sinks", "readings").select(*[c.split(" ")[0] for c in INGEST_SCHEMA.split(", ")])
 
@@ -232,7 +238,7 @@ def stream_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_interruption_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current paused or live state of every topic, kept as markers stream in."""
-    run = _fresh(spark, data_dir)
+    run = _direct(spark, data_dir)
     markers = S.usable(S.decoded(run.stream())).where(F.col("sid").isin(*CONTROL_SIDS))
     last = F.struct(F.col("offset").alias("offset"), F.col("sid").alias("sid"), F.col("ts_ps").alias("ts_ps"))
     state = markers.groupBy(*K).agg(
@@ -368,7 +374,7 @@ def _write_totals(spark: SparkSession, updates: DataFrame, sinks: str, batch_id:
         F.max_by(F.struct("time_ps", "hits", F.col("seq").alias("last_seq")), F.col("seq")).alias("t")
     ).select(*K, "player", "t.time_ps", "t.hits", "t.last_seq")
     prev_path = os.path.join(sinks, "totals", f"v={batch_id - 1:012d}")
-    if batch_id > 0 and path_exists(spark, prev_path):
+    if batch_id > 0:  # a lost snapshot fails here instead of starting the totals anew
         prev = spark.read.parquet(prev_path).select(*K, "player", "time_ps", "hits", "last_seq")
         latest = prev.unionByName(latest).groupBy(*K, "player").agg(
             F.max_by(F.struct("time_ps", "hits", "last_seq"), F.col("last_seq")).alias("t")

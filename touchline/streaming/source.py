@@ -1,12 +1,12 @@
 """The published feed as a stream, and the replay of a recorded feed into a landing folder.
 
-The live jobs read wire messages ``(offset, topic, match_id, period, value,
-published_at)`` from a folder of Parquet files with Spark's file stream source; in a
-deployment the same columns come from a message-queue source.  The replay lands a
-recorded ``feed_messages`` table in such a folder in publish order, one slice of
-offsets per file, so that a replay behaves like the live feed: files become visible in
-offset order and each micro-batch takes the next files.  The table is read once
-(``stage_feed``); landing a slice then reads only that slice (``land_slices``).
+The live jobs take any stream of wire messages ``(offset, topic, match_id, period, value,
+published_at)``, such as a message queue or a folder of Parquet files.  Jobs that judge each
+message by itself read the files of a recorded feed directly (``recorded_stream``).  Jobs with
+state need each topic's messages in offset order.  For them a recorded feed is cut into slices,
+each holding the next messages of every topic (``stage_feed``), and the slices are landed one
+after the other (``land_slices``).  A micro-batch thus has work for as many tasks as there are
+topics.
 """
 
 from __future__ import annotations
@@ -29,49 +29,49 @@ MESSAGE_SCHEMA = (
     "offset bigint, topic string, match_id bigint, period int, value string, published_at timestamp_ntz"
 )
 
-DEFAULT_SLICE_ROWS = 1 << 20
+#: Offsets of one topic in a slice, and files in a micro-batch.  Their product bounds the rows
+#: that one topic can have in a micro-batch, even when no other topic has any left.
+SLICE_ROWS = 1 << 17
+FILES_PER_BATCH = 32
 
 
-def stage_feed(messages: DataFrame, stage_dir: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> int:
-    """Write the messages once into ``stage_dir/slice=N``, one sorted file per slice.
+def stage_feed(messages: DataFrame, stage_dir: str, slices: int = 1, slice_rows: int = SLICE_ROWS) -> int:
+    """Write the messages once into ``stage_dir/slice=N``; returns the number of slices.
 
-    Slice ``N`` holds offsets ``lo + N*slice_rows`` up to the next slice, ``lo`` being the
-    smallest offset.  Returns the number of slices (0 for no messages).
+    Slice ``N`` holds the ``N``-th range of offsets of every topic.  There are ``slices`` of
+    them, or more where a range would otherwise exceed ``slice_rows`` offsets.
     """
-    bounds = messages.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds["lo"] is None:
+    bounds = messages.groupBy("topic").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    span = bounds.agg(F.max(F.col("_hi") - F.col("_lo") + 1)).first()[0]
+    if span is None:
         return 0
-    lo = bounds["lo"]
-    m = messages.select(
+    rows = min(slice_rows, -(-span // slices))
+    m = messages.join(sized_broadcast(bounds), "topic", "left").select(
         "offset", "topic", "match_id", F.col("period").cast("int").alias("period"), "value",
         F.col("published_at").cast("timestamp_ntz").alias("published_at"),
-        floor_div(F.col("offset") - F.lit(lo), slice_rows).alias("slice"),
+        F.coalesce(floor_div(F.col("offset") - F.col("_lo"), rows), F.lit(0)).alias("slice"),
     )
-    m.repartition("slice").sortWithinPartitions("slice", "offset").write.mode("overwrite").partitionBy(
+    m.repartition("slice", "topic").sortWithinPartitions("slice").write.mode("overwrite").partitionBy(
         "slice"
     ).parquet(stage_dir)
-    return (bounds["hi"] - lo) // slice_rows + 1
+    return -(-span // rows)
 
 
 def land_slices(spark: SparkSession, stage_dir: str, landing_dir: str, first: int, last: int) -> None:
-    """Append staged slices ``first..last`` to the landing folder, one file each, in order.
+    """Append staged slices ``first..last`` to the landing folder, in order.
 
-    Each slice is its own small job that reads only its staged folder, so files appear in
-    the landing folder in offset order and a file stream source takes them in that order.
+    Each slice is one parallel job, in which all messages of a topic go to one file.  A file
+    stream takes older files first, so it meets every topic in offset order.
     """
     for s in range(first, last + 1):
         part = os.path.join(stage_dir, f"slice={s}")
-        if not path_exists(spark, part):
-            continue
-        (
-            spark.read.schema(MESSAGE_SCHEMA).parquet(part)
-            .coalesce(1).sortWithinPartitions("offset")
-            .write.mode("append").parquet(landing_dir)
-        )
+        if path_exists(spark, part):
+            staged = spark.read.schema(MESSAGE_SCHEMA).parquet(part)
+            staged.repartition("topic").write.mode("append").parquet(landing_dir)
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Wire messages as a stream, oldest files first, ``files_per_batch`` per micro-batch."""
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Landed messages as a stream, oldest files first, ``files_per_batch`` per micro-batch."""
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -79,16 +79,23 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     )
 
 
-def only_new(spark: SparkSession, stream: DataFrame, landing_dir: str, work_dir: str) -> DataFrame:
+def recorded_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stored message table as a stream, for jobs that need no order.
+
+    ``path`` is a Parquet file or a folder of them; large files are read by several tasks.
+    """
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path}*")
+
+
+def only_new(stream: DataFrame, published: DataFrame, work_dir: str) -> DataFrame:
     """Keep only messages published after now: offsets above each topic's current end.
 
-    The end offsets are taken once, stored, and joined to the stream, so later batches
-    compare with the same snapshot.
+    ``published`` holds what is there already.  The end offsets are taken at the first start
+    and stored in ``work_dir``, so that a restart misses nothing that arrived in between.
     """
-    ends = spark.read.schema(MESSAGE_SCHEMA).parquet(landing_dir).groupBy("topic").agg(
-        F.max("offset").alias("_end")
-    )
-    ends.write.mode("overwrite").parquet(work_dir)
+    spark = stream.sparkSession
+    if not path_exists(spark, os.path.join(work_dir, "_SUCCESS")):
+        published.groupBy("topic").agg(F.max("offset").alias("_end")).write.mode("overwrite").parquet(work_dir)
     snap = sized_broadcast(spark.read.parquet(work_dir))
     return stream.join(snap, "topic", "left").where(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))

@@ -2,8 +2,8 @@
 
 For every decoded row, in offset order within its topic, the scan adds the timestamp
 of the previous row (``prev_ts``), the largest timestamp of all earlier rows
-(``max_before``) and the timestamp of the topic's first row (``first_ts``).  The three
-values are the whole state of a topic, so lateness, ordering and rate buckets can be
+(``max_before``) and the timestamp of the topic's first row (``first_ts``).  These values
+and the last offset are the whole state of a topic, so lateness, ordering and rate buckets can be
 computed by column expressions after it.
 """
 
@@ -19,16 +19,18 @@ OUTPUT_SCHEMA = (
     "prev_ts bigint, max_before bigint, first_ts bigint"
 )
 
-STATE_SCHEMA = "last_ts bigint, max_ts bigint, first_ts bigint"
+STATE_SCHEMA = "last_ts bigint, max_ts bigint, first_ts bigint, last_offset bigint"
 
 
 def scan(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-    last, high, first = state.get if state.exists else (None, None, None)
+    last, high, first, last_offset = state.get if state.exists else (None, None, None, None)
     ts = rows["ts_ps"].to_numpy(dtype=np.int64)
     n = len(ts)
     if n == 0:
         return
+    if last_offset is not None and rows["offset"].iloc[0] <= last_offset:
+        raise ValueError(f"topic {key}: offset {rows['offset'].iloc[0]} arrived after {last_offset}")
     prev = np.empty(n, dtype=object)
     prev[0] = last
     prev[1:] = ts[:-1]
@@ -40,7 +42,7 @@ def scan(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if first is None:
         first = int(ts[0])
     new_high = int(running[-1]) if high is None else max(int(running[-1]), int(high))
-    state.update((int(ts[-1]), new_high, int(first)))
+    state.update((int(ts[-1]), new_high, int(first), int(rows["offset"].iloc[-1])))
     yield pd.DataFrame({
         "match_id": rows["match_id"].to_numpy(),
         "period": rows["period"].to_numpy(),
