@@ -161,6 +161,8 @@ def test_operators_follow_the_rules(spark):
     periods = []
     for match in range(1, 121):
         periods.append((match, 1 + match % 2, make_period(rng, rng.randint(5, 90))))
+        if match % 4 == 0:  # a made-up early ball with a timestamp beyond all others
+            next((r for r in periods[-1][2] if r["role"] == "ball"), {"ts_ps": 0})["ts_ps"] += 10**14
     flat = []
     for m, p, rows in periods:
         for r in rows:

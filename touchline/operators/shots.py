@@ -10,10 +10,11 @@ Per match period, pairs are walked in order, idle at the start:
   off target ends the shot, and that pair cannot start another.
 
 All pairs of a frame share one ball, so the walk is done per frame.  A frame is *dead*
-when it is interrupted, or off target for both goals with a timestamp above every
-earlier frame: the detector is idle after a dead frame whatever came before.  Dead frames
-cut each period into short independent islands, numbered by a chunked running count and
-folded one island at a time with ``aggregate`` over the island's frames.
+when it is interrupted, or off target for both goals with a timestamp above every earlier
+frame that could have been emitted: the detector is idle after a dead frame whatever came
+before.  Dead frames cut each period into short independent islands, numbered by a chunked
+running count.  An island matters from its first hit that can start a shot; from there on its
+frames are folded with ``aggregate``, without the ball's values, which are joined back later.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from touchline.functions.constants import PERIOD_KEY
 from touchline.functions.geometry import GoalBox, ground, on_target
 from touchline.operators.chunks import CHUNK, before_current, carry, chunk_of, running
-from touchline.sources.tables import sized_broadcast
+from touchline.sources.tables import cut_lineage, sized_broadcast
 
 K = list(PERIOD_KEY)
 
@@ -91,13 +92,15 @@ def frames(hit_pairs: DataFrame, directions: DataFrame, boxes: list[GoalBox]) ->
 def _island_numbers(fr: DataFrame, chunk_rows: int) -> DataFrame:
     """Mark dead frames and number the islands between them (chunked scans)."""
     fr = fr.withColumn(CHUNK, chunk_of(F.col("ball_seq"), chunk_rows)).withColumn("_ts", F.col("ball.ts_ps"))
-    fr = fr.withColumn("_prior_local", F.max("_ts").over(before_current(K, ["ball_seq"])))
-    summ = fr.groupBy(*K, CHUNK).agg(F.max("_ts").alias("_c_max"))
+    off = ~F.col("on1") & ~F.col("on2")
+    emittable = F.when(~off & ~F.col("interrupted"), F.col("_ts"))
+    fr = fr.withColumn("_prior_local", F.max(emittable).over(before_current(K, ["ball_seq"])))
+    summ = fr.groupBy(*K, CHUNK).agg(F.max(emittable).alias("_c_max"))
     summ = carry(summ, K, [("_prior_chunk", "_c_max", "max")]).select(*K, CHUNK, "_prior_chunk")
     fr = fr.join(summ, [*K, CHUNK], "inner")
     prior = F.greatest("_prior_local", "_prior_chunk")
     new_high = prior.isNull() | (F.col("_ts") > prior)
-    dead = F.col("interrupted") | (~F.col("on1") & ~F.col("on2") & new_high)
+    dead = F.col("interrupted") | (off & new_high)
     fr = fr.withColumn("_dead", dead.cast("bigint"))
     fr = fr.withColumn("_dead_local", F.sum("_dead").over(running(K, ["ball_seq"])))
     cnt = fr.groupBy(*K, CHUNK).agg(F.sum("_dead").alias("_c_dead"))
@@ -107,16 +110,16 @@ def _island_numbers(fr: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-_OUT_TYPE = "array<struct<ball_seq:bigint,shooter:string,start:boolean,ball:{ball}>>"
+_OUT_TYPE = "array<struct<ball_seq:bigint,shooter:string,start:boolean>>"
 
 
-def _fold_island(items: Column, ball_type: str) -> Column:
+def _fold_island(items: Column) -> Column:
     zero = F.struct(
         F.lit(False).alias("active"),
         F.lit(None).cast("string").alias("shooter"),
         F.lit(None).cast("int").alias("goal"),
         F.lit(None).cast("bigint").alias("last"),
-        F.array().cast(_OUT_TYPE.format(ball=ball_type)).alias("out"),
+        F.array().cast(_OUT_TYPE).alias("out"),
     )
 
     def step(acc, f):
@@ -134,7 +137,7 @@ def _fold_island(items: Column, ball_type: str) -> Column:
         goal = F.when(keep | skip, acc["goal"]).when(start, cand["goal"])
         last = F.when(keep | start, f["ts"]).otherwise(acc["last"])
         emitted = F.struct(
-            f["ball_seq"].alias("ball_seq"), shooter.alias("shooter"), start.alias("start"), f["ball"].alias("ball")
+            f["ball_seq"].alias("ball_seq"), shooter.alias("shooter"), start.alias("start")
         )
         out = F.when(keep | start, F.concat(acc["out"], F.array(emitted))).otherwise(acc["out"])
         return F.struct(
@@ -150,25 +153,15 @@ def _fold_island(items: Column, ball_type: str) -> Column:
 
 def shot_rows(fr: DataFrame, chunk_rows: int) -> DataFrame:
     """Emitted shot rows: ``match_id, period, ball_seq, shooter, start, ball``."""
-    fr = _island_numbers(fr, chunk_rows).where(F.col("_dead") == 0)
-    ball_type = fr.schema["ball"].dataType.simpleString()
-    item = F.struct(
-        F.col("ball_seq").alias("ball_seq"),
-        F.col("_ts").alias("ts"),
-        F.col("on1").alias("on1"),
-        F.col("on2").alias("on2"),
-        F.col("q1").alias("q1"),
-        F.col("q2").alias("q2"),
-        F.col("ball").alias("ball"),
-    )
-    islands = fr.groupBy(*K, "island").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    emitted = islands.select(*K, F.explode(_fold_island(F.col("_items"), ball_type)).alias("e"))
-    return emitted.select(
-        *K,
-        F.col("e.ball_seq").alias("ball_seq"),
-        F.col("e.shooter").alias("shooter"),
-        F.col("e.start").alias("start"),
-        F.col("e.ball").alias("ball"),
+    flags = ["ball_seq", "ts", "on1", "on2", "q1", "q2"]
+    alive = _island_numbers(fr, chunk_rows).where(F.col("_dead") == 0).withColumnRenamed("_ts", "ts")
+    alive = cut_lineage(alive.select(*K, "island", *flags), "shot-islands")
+    starts = alive.where(F.col("q1").isNotNull()).groupBy(*K, "island").agg(F.min("ball_seq").alias("_start"))
+    tracks = alive.join(starts, [*K, "island"]).where(F.col("ball_seq") >= F.col("_start"))
+    islands = tracks.groupBy(*K, "island").agg(F.sort_array(F.collect_list(F.struct(*flags))).alias("_items"))
+    emitted = islands.select(*K, F.inline(_fold_island(F.col("_items"))))
+    return emitted.join(fr.select(*K, "ball_seq", "ball"), [*K, "ball_seq"]).select(
+        *K, "ball_seq", "shooter", "start", "ball"
     )
 
 
