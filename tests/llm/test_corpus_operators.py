@@ -182,6 +182,17 @@ def test_repeated_passages_stay_once(docs, empty):
     assert linedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_of_short_lines_are_found(spark):
+    """Lists and verse, made up here, between lines that only one document has."""
+    shapes = [[5] * 12, [2, 18, 18, 18, 3], [1, 0, 1, 2] * 15, [29, 1]]
+    passages = ["\n".join(made_up_text(1000 * k + i, n) for i, n in enumerate(shapes[k % 4])) for k in range(40)]
+    around = lambda k, of: (f"start {of} {k}", f"end {of} {k}")
+    rows = [(100 * of + k, f"\n{p}\n".join(around(k, of))) for k, p in enumerate(passages) for of in (0, 1)]
+    got = by_id(linedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [got[k].text for k in range(40)] == [t for i, t in rows if i < 100]
+    assert [got[100 + k].text for k in range(40)] == ["\n".join(around(k, 1)) for k in range(40)]
+
+
 def test_marks_keep_every_wanted_row(spark):
     rows = spark.range(5000).selectExpr("nullif(id, 7) AS doc_id", "id * 31 AS key", "'t' AS text")
     wanted = rows.where("key % 310 = 217 OR key % 93 = 0").selectExpr("doc_id AS a", "key AS b")

@@ -1,9 +1,10 @@
 """Removal of passages of lines that occur in several documents, or twice in one.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of neighbouring lines
-says so, so the same passage is cut alike wherever it stands.  A long line is a chunk of its
-own.  As a passage may start or end inside of a chunk, the beginnings and endings of chunks
-are compared too.  Of equal pieces the first stays; the others go after a comparison of bytes.
+A passage is a run of lines with a least number of words.  For every line the shortest passage
+that starts there and the shortest that ends there are compared.  Together these cover any
+repeated passage, however long it is, whatever its lines look like and whatever stands around
+it.  Longer lines are compared alone too, as a passage may be put together from several
+documents.  Of equal pieces the first stays; the others go after a comparison of bytes.
 """
 
 from __future__ import annotations
@@ -17,33 +18,32 @@ from pyspark.sql import functions as F
 
 from touchline.sources.tables import cut_lineage
 
-#: A line with this many words stands alone.
-LONG_LINE = 20
-#: Pieces with fewer words are not compared; repeated lines in a row with fewer are not removed.
-LEAST_PIECE, LEAST_PASSAGE = 8, 30
-#: A chunk ends where the rolling hash is divisible by this, or after so many lines.
-DIVISOR, MOST_LINES = 2, 16
+#: Lines with fewer words are not compared alone; repeated lines in a row with fewer are not removed.
+LEAST_LINE, LEAST_PASSAGE = 8, 30
 #: Words of 64 bits that mark which documents hold an original; so many rows are broadcast at most.
 MARK_WORDS = 1 << 20
 
 
 def line_pieces(text: str | None) -> list[tuple[int, int, int]]:
-    """Pieces to compare: first line, number of lines, and hash of their bytes."""
+    """Pieces to compare: first line, number of lines, and hash of their bytes.
+
+    No piece starts or ends with a line without words.
+    """
     lines = (text or "").encode().split(b"\n")
-    words = [len(line.split()) for line in lines]
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    pieces, start = [], 0
-    for i in range(len(lines)):
-        rolling = (hashes[i] + 31 * hashes[i - 1] * (i > start)) >> 7
-        alone = words[i] >= LONG_LINE or (i + 1 < len(lines) and words[i + 1] >= LONG_LINE)
-        if not (alone or rolling % DIVISOR == 0 or i + 1 - start == MOST_LINES or i + 1 == len(lines)):
-            continue
-        end = i + 1
-        runs = {(start, k) for k in range(start + 1, end + 1)} | {(k, end) for k in range(start, end)}
-        pieces += [(a, b - a, xxhash.xxh64_intdigest(b"\n".join(lines[a:b])) - (1 << 63))
-                   for a, b in sorted(runs) if sum(words[a:b]) >= LEAST_PIECE]
-        start = end
-    return pieces
+    words = [(i, n) for i, line in enumerate(lines) if (n := len(line.split()))]
+    hashes = b"".join(map(xxhash.xxh64_digest, lines))
+    runs = {(i, i + 1) for i, n in words if n >= LEAST_LINE}
+    first = started = total = 0
+    for last, n in words:
+        total += n
+        while total - words[first][1] >= LEAST_PASSAGE:
+            total -= words[first][1]
+            first += 1
+        if total >= LEAST_PASSAGE:
+            # The shortest passage that ends here, and those from earlier lines that had too few words until now.
+            runs.update((words[k][0], last + 1) for k in range(min(started, first), first + 1))
+            started = first + 1
+    return [(a, b - a, xxhash.xxh64_intdigest(hashes[8 * a : 8 * b]) - (1 << 63)) for a, b in sorted(runs)]
 
 
 def marked_rows(rows: DataFrame, marking: DataFrame, row_key: list[Column], mark_key: list[Column]) -> DataFrame:
