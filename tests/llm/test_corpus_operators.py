@@ -262,3 +262,26 @@ def test_long_and_short_conversations_are_followed_to_their_start(spark):
     got = quotes.link_replies(spark.createDataFrame(mails, "message_id bigint, text string")).collect()
     assert {(r.message_id, r.conversation_id, r.position) for r in got} == {(m, m // 100 * 100, m % 100) for m, _ in mails}
     assert len(got) == len(mails)
+
+
+def test_parts_of_messages_are_traced_to_who_said_them(spark):
+    """Mails made up for the test, whose replies quote a paragraph, two places, two mails, or a frequent answer."""
+    mails = [
+        (1, "Hi all,\n\nthe pump in hall two is leaking again.\n\nWho can look at it on Monday?"),
+        (2, "I can, after lunch.\n> Who can look at it on Monday?"),
+        (3, "Since when?\n> the pump in hall two\n> is leaking again.\n\nNot me.\n> Who can look at it on Monday?"),
+        (4, "Both fine.\n> the pump in hall two is leaking again.\nand\n> I can, after lunch."),
+        (10, "Lunch at noon?"), (11, "Thanks.\n> Lunch at noon?"), (12, "Sure.\n> Thanks.\n> > Lunch at noon?"),
+        (20, "The report is done."), (21, "Thanks.\n> The report is done."), (22, "Sure.\n> Thanks.\n> > The report is done."),
+        (23, "Bye.\n> Sure.\n> > Thanks.\n> > > The report is done."), (24, "See you.\n> Bye.\n> > Sure.\n> > > Thanks."),
+        (25, "And the annex?\n> See you."), (30, "Who?\n> Hi all,\n> something nobody here wrote"),
+    ]
+    got = {r.message_id: r.parent_id for r in quotes.link_replies(spark.createDataFrame(mails, "message_id bigint, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: 2, 10: None, 11: 10, 12: 11, 20: None, 21: 20, 22: 21, 23: 22, 24: 23, 25: 24, 30: None}
+
+
+def test_messages_that_quote_each_other_still_have_a_start(spark):
+    # Made up for the test: 1 and 2 each say what the other quotes.
+    mails = [(1, "Ping\n> Pong\n> > earlier"), (2, "Pong\n> Ping"), (3, "Well\n> Pong\n> > Ping")]
+    got = quotes.link_replies(spark.createDataFrame(mails, "message_id bigint, text string")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id, r.position) for r in got} == {1: (2, 2, 1), 2: (None, 2, 0), 3: (2, 2, 1)}
