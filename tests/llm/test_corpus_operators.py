@@ -228,6 +228,16 @@ def test_language_of_unseen_texts(spark, docs, empty):
     assert {r[0].lang for r in docs.select(langid.predict_language(nothing, docs)).collect()} == {"und"}
 
 
+def test_language_with_very_many_trigrams_takes_no_other_texts(spark):
+    # Texts made up for the test: one language with 600,000 trigrams, and one of which half is known.
+    draw = np.random.default_rng(2)
+    signs = "".join(map(chr, draw.integers(0x4E00, 0x9E00, 600_000)))
+    known, new = " ".join(WORDS), " ".join(w[::-1] for w in WORDS)
+    model = langid.learn_languages(spark.createDataFrame([*[("many", signs), ("few", known)] * 3], "lang string, text string"))
+    assert max(model.by_chance) <= langid.CHANCE
+    assert model.predict([f"{known} {new}", signs[:500]])[0] == ["few", "many"]
+
+
 def test_clause_grammar_tells_who_is_meant():
     grammar = toxicity.ClauseGrammar(["grobn"])  # a made-up insult
     I, T, N, R = toxicity.INSULT, toxicity.TARGET, toxicity.NEGATED, toxicity.REPORTED

@@ -7,6 +7,7 @@ after taking off the hits that the filter's fill would give by chance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SLOT_BITS = 18
 HASHES = 3
+#: The filter has 2**LEAST_BITS slots or more, so that it takes at most this share of foreign trigrams for a language's own.
+LEAST_BITS, CHANCE = 18, 0.01
 #: A language uses a trigram if its rate there is this share of the highest rate anywhere.
 OWN_SHARE = 0.3
 #: Trigrams seen less often in a language don't count for it.
@@ -47,10 +49,16 @@ def letter_trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.bincount(of_text[middle] - 1, minlength=len(texts))[: len(texts)]
 
 
-def _slots(grams: np.ndarray, seed: int) -> np.ndarray:
+def slot_bits(trigrams: int) -> int:
+    """Binary logarithm of the slots needed by a language with so many distinct trigrams."""
+    fill = CHANCE ** (1 / HASHES)
+    return max(LEAST_BITS, math.ceil(math.log2(HASHES * max(trigrams, 1) / -math.log1p(-fill))))
+
+
+def _slots(grams: np.ndarray, seed: int, bits: int) -> np.ndarray:
     x = grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * seed)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return (x >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def trigram_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -72,7 +80,7 @@ class LanguageFilter:
     """Bit-sliced Bloom filters: ``bits[word][slot]`` holds the bits of 63 languages."""
 
     def __init__(self, languages: list[str], bits: np.ndarray):
-        self.languages, self.bits = languages, bits
+        self.languages, self.bits, self.slot_bits = languages, bits, bits.shape[1].bit_length() - 1
         fill = [((bits[i // 63] >> (i % 63)) & 1).mean() for i in range(len(languages))]
         self.by_chance = np.minimum(np.array(fill) ** HASHES, 0.99)
 
@@ -81,9 +89,9 @@ class LanguageFilter:
         grams, counts = letter_trigrams(texts)
         if not self.languages or not len(grams):
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        found = self.bits[:, _slots(grams, 0)]
+        found = self.bits[:, _slots(grams, 0, self.slot_bits)]
         for seed in range(1, HASHES):
-            found &= self.bits[:, _slots(grams, seed)]
+            found &= self.bits[:, _slots(grams, seed, self.slot_bits)]
         some = np.flatnonzero(counts)
         starts = (np.cumsum(counts) - counts)[some]
         shares = np.zeros((len(self.languages), len(texts)))
@@ -95,12 +103,13 @@ class LanguageFilter:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageFilter:
-    """Build the filter from all labelled rows of ``docs``; its size does not depend on them."""
+    """Build the filter from all labelled rows of ``docs``, sized for the language with the most trigrams."""
     counts = trigram_counts(docs, text, lang).where(F.col("n") >= LEAST_SEEN)
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    sums = counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
+    totals, size = {r.lang: r.n for r in sums}, slot_bits(max((r.distinct for r in sums), default=0))
     languages = sorted(totals)
     if not languages:
-        return LanguageFilter([], np.zeros((1, 1 << SLOT_BITS), np.int64))
+        return LanguageFilter([], np.zeros((1, 1 << size), np.int64))
     about = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, F.struct(F.lit(i).alias("i"), F.lit(float(totals[k])).alias("total")))])
     rated = counts.select("gram", about[F.col("lang")]["i"].alias("i"), (F.col("n") / about[F.col("lang")]["total"]).alias("rate"))
     highest = rated.groupBy("gram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("i", "rate")).alias("rates"))
@@ -110,11 +119,11 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         for batch in batches:
             grams, i = np.asarray(batch["gram"]), np.asarray(batch["i"])
             for seed in range(HASHES):
-                yield pa.RecordBatch.from_pydict({"word": i // 63, "slot": _slots(grams, seed), "bits": np.int64(1) << (i % 63).astype(np.int64)})
+                yield pa.RecordBatch.from_pydict({"word": i // 63, "slot": _slots(grams, seed, size), "bits": np.int64(1) << (i % 63).astype(np.int64)})
 
     filled = own.select("gram", F.col("r.i").cast("bigint").alias("i")).mapInArrow(slots, "word bigint, slot bigint, bits bigint")
     table = filled.groupBy("word", "slot").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most one row a slot
-    bits = np.zeros((-(-len(languages) // 63), 1 << SLOT_BITS), np.int64)
+    bits = np.zeros((-(-len(languages) // 63), 1 << size), np.int64)
     bits[np.asarray(table["word"]), np.asarray(table["slot"])] = np.asarray(table["bits"])
     return LanguageFilter(languages, bits)
 
