@@ -1,4 +1,4 @@
-"""Corpus jobs of the form ``job(spark, data_dir) -> DataFrame`` over the table ``documents``."""
+"""Corpus jobs of the form ``job(spark, data_dir) -> DataFrame`` over ``documents`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, langid, linedup, lm, quality, sharding, simhash, toxicity
+from touchline.llm import balltree, bpe, decontamination, langid, linedup, lm, negatives, quality, sharding, simhash, toxicity, whitening
 from touchline.sources.tables import ship_package
 
 
@@ -94,3 +94,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = lm.score_texts(docs, docs.where(~_held_out(7, 2)))
     return scored.withColumn("held_out", _held_out(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which they vary most, each with variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def hard_negative_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, rows of other labels that score nearly as high as its own label's best.
+
+    Every seventh row counts under the next label, so that some anchors have wrongly labelled rows near them.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def most_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings most similar to every hundredth one."""
+    return balltree.most_similar(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
