@@ -138,6 +138,13 @@ def test_rank_one_changes_give_the_spectrum(dim):
     assert np.allclose(whole_.vectors @ np.diag(whole_.values) @ whole_.vectors.T, off.T @ off, atol=1e-8)
 
 
+def test_a_change_leaves_its_input_alone():
+    values, vectors_ = np.array([1.0, 1.0, 3.0]), np.eye(3)
+    values.flags.writeable = vectors_.flags.writeable = False
+    found, turned = whitening.rank_one_change(values, vectors_, np.array([1.0, 2.0, 0.0]))
+    assert np.allclose(turned @ np.diag(found) @ turned.T, np.diag([1.0, 1.0, 3.0]) + np.outer([1, 2, 0], [1, 2, 0]))
+
+
 def test_whitening_equals_direct_decomposition(table):
     rows = [(i, tuple(int(np.floor(c * 64)) + 1_000_000 for c in v)) for i, v, *_ in made_up_rows()
             if v and None not in v and np.isfinite(v).all()]

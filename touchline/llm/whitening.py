@@ -74,7 +74,7 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
 
 def rank_one_change(values: np.ndarray, vectors: np.ndarray, added: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rising eigenvalues and eigenvectors of ``vectors diag(values) vectors' + added added'``."""
-    z = added @ vectors
+    z, values, vectors = added @ vectors, values.copy(), vectors.copy()
     small = 8 * EPS * max(np.abs(values).max(), z @ z, 1e-300)
     # Deflation: of equal eigenvalues one takes the whole change, and what is not changed stays.
     for i in np.flatnonzero(np.diff(values) <= small):
@@ -96,7 +96,6 @@ def rank_one_change(values: np.ndarray, vectors: np.ndarray, added: np.ndarray)
     exact = np.sqrt(np.abs(np.prod(apart / others, axis=1)))
     turned = np.copysign(exact, z[on])[:, None] / apart
     turned /= np.sqrt((turned**2).sum(axis=0))
-    values, vectors = values.copy(), vectors.copy()
     values[on], vectors[:, on] = poles[near] + offset, vectors[:, on] @ turned
     order = np.argsort(values, kind="stable")
     return values[order], vectors[:, order]
