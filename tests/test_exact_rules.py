@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.functions import geometry
 from touchline.plans import preparation
 from touchline.sources.wire import decode_frame
-from touchline.streaming import jobs
+from touchline.streaming import jobs, topic_state
 
 
 def test_line_breaks_are_no_part_of_integers(spark):
@@ -30,8 +32,11 @@ def test_marker_before_its_period_fails_the_job(spark, small_dir, tmp_path):
     periods.withColumn("delay_ps", F.col("delay_ps") + 7200 * 10**12).write.parquet(str(tmp_path / "periods.parquet"))
     with pytest.raises(ValueError, match="before the start of match"):
         preparation.match_feed_preparation(spark, str(tmp_path)).count()
-    skipped = preparation.split_counts(spark, str(tmp_path), skip_misplaced=True)
-    assert skipped.agg(F.sum("n_markers")).first()[0] == 0
+    counts = preparation.split_counts(spark, str(tmp_path))
+    assert counts.agg(F.sum("n_markers")).first()[0] == 0
+    listed = preparation.interruption_bounds_audit(spark, str(tmp_path))
+    assert listed.select("problem").distinct().collect() == [("before_start",)]
+    assert listed.count() == preparation.interruption_events(spark, str(tmp_path)).count() > 0
 
 
 def test_late_limit_loses_no_match(spark, mid_dir, tmp_path):
@@ -46,3 +51,24 @@ def test_late_limit_loses_no_match(spark, mid_dir, tmp_path):
     whole, limited = (f(spark, str(tmp_path)) for f in (jobs.live_match_analysis, jobs.stream_watermarked_analysis))
     rows = lambda df: sorted(map(tuple, df.select(*whole.columns).collect()), key=str)
     assert rows(limited) == rows(whole) and whole.where("match_id >= 1000").count() > 0
+
+
+@pytest.mark.parametrize("far", [4_000_000_000, -(2**62)])
+def test_a_reading_far_off_changes_only_its_own_pairs(spark, far):
+    ball = {"x_mm": 26000, "y_mm": 100, "z_mm": 0}
+    legs = spark.createDataFrame([(1, 26300, 500, -7), (2, far, 100, 0), (3, 26000 + 2**31, 100 + 2**31, far)],
+                                 "seq int, x_mm bigint, y_mm bigint, z_mm bigint")
+    d = geometry.distance_sq_mm(F.col("x_mm"), F.col("y_mm"), F.col("z_mm"), *[F.lit(v).cast("bigint") for v in ball.values()])
+    got = {r.seq: r.d for r in legs.select("seq", d.alias("d")).collect()}
+    assert got[1] == 300**2 + 400**2 and got[2] == pytest.approx((far - 26000.0) ** 2) and got[3] > 1e18
+    rows = pd.DataFrame([dict(ball, acc_um=90_000_000)])
+    pairs = legs.toPandas().assign(b=0)
+    assert list(topic_state._hits(pairs, rows)) == [True, False, False]
+
+
+def test_a_ball_of_impossible_speed_does_not_end_the_job(spark):
+    box = geometry.GoalBox(1, 20000.0, 32000.0, 33900.0, 35600.0, 2400.0)
+    balls = spark.createDataFrame([(1, 25_000_000, 10000), (2, 2**60, 10000), (3, 2**60, -10000)], "seq int, vel bigint, vy bigint")
+    zero = F.lit(0).cast("bigint")
+    on = geometry.on_target(box, F.lit(26000), F.lit(30000), zero, F.col("vel"), zero, F.col("vy"), zero)
+    assert dict(balls.select("seq", on).collect()) == {1: True, 2: False, 3: False}

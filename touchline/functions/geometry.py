@@ -1,8 +1,9 @@
 """Pitch and goal geometry as exact column predicates.
 
-Positions stay in integer millimetres.  A projected position ``p + vel_um * v * k / 1e9``
-is compared by scaling both sides by 1e9: the left side is an exact 64-bit integer far
-below 2^53, so comparing it with a scaled goal bound in double precision is exact.
+Positions are whole millimetres.  Products of them are taken in double precision, which is exact
+for whole numbers below 2^53: distances up to 95 km and any speed on a pitch.  A faulty reading
+far beyond that gets a rounded distance, and no overflow ends the job.  A projected position
+``p + vel_um * v * k / 1e9`` is compared by scaling both sides by 1e9, so that it stays whole.
 """
 
 from __future__ import annotations
@@ -41,9 +42,8 @@ def ground(z_mm: Column) -> Column:
 
 def distance_sq_mm(px, py, pz, bx, by, bz) -> Column:
     """Squared 3-D distance in mm^2 between a leg and the ball, heights raised to 0."""
-    dx = px - bx
-    dy = py - by
-    dz = ground(pz) - ground(bz)
+    px, py, pz, bx, by, bz = (c.cast("double") for c in (px, py, ground(pz), bx, by, ground(bz)))
+    dx, dy, dz = px - bx, py - by, pz - bz
     return dx * dx + dy * dy + dz * dz
 
 
@@ -95,19 +95,17 @@ def on_target(box: GoalBox, x, y, z, vel_um, vx, vy, vz) -> Column:
     axis, with the height starting from the ground-clamped value.  A cheap test that the
     path's y range meets the box runs first and skips the sampling for most balls.
     """
-    s = PROJECTION_DIVISOR
-    x0, y0, z0 = x * F.lit(s), y * F.lit(s), ground(z) * F.lit(s)
+    s = float(PROJECTION_DIVISOR)
+    x, y, z, vel_um, vx, vy, vz = (c.cast("double") for c in (x, y, ground(z), vel_um, vx, vy, vz))
+    x0, y0, z0 = x * F.lit(s), y * F.lit(s), z * F.lit(s)
     dx, dy, dz = vel_um * vx, vel_um * vy, vel_um * vz
     y_end = y0 + dy * F.lit(PROJECTION_STEPS)
-    reaches_y = (F.greatest(y0, y_end).cast("double") >= _scaled(box.y_min)) & (
-        F.least(y0, y_end).cast("double") <= _scaled(box.y_max)
+    reaches_y = (F.greatest(y0, y_end) >= _scaled(box.y_min)) & (
+        F.least(y0, y_end) <= _scaled(box.y_max)
     )
 
     def sample_inside(k):
-        kk = k.cast("bigint")
-        px = (x0 + dx * kk).cast("double")
-        py = (y0 + dy * kk).cast("double")
-        pz = (z0 + dz * kk).cast("double")
+        px, py, pz = x0 + dx * k, y0 + dy * k, z0 + dz * k
         return (
             (px >= _scaled(box.x_min))
             & (px <= _scaled(box.x_max))

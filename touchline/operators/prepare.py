@@ -102,30 +102,21 @@ class PreparedFeed:
 FEED_COLUMNS = ["match_id", "period", "pos", "kind", "seq", "sid", "ts_ps", *VALUE_FIELDS]
 
 
-def prepare_feed(
-    readings: DataFrame,
-    periods: DataFrame,
-    markers: DataFrame,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    strict: bool = True,
-) -> PreparedFeed:
-    """Build the prepared feed of every match period.
+def _chunk_reach(r: DataFrame) -> DataFrame:
+    """Rows of every chunk, and the largest reading timestamp up to its end."""
+    summary = r.groupBy(*K, CHUNK).agg(F.max("ts_ps").alias("_c_max"), F.count("*").alias("_c_rows"))
+    summary = carry(summary, K, [("_carry_max", "_c_max", "max")])
+    return summary.withColumn("_reach", F.greatest("_c_max", "_carry_max"))
 
-    ``markers`` is the output of :func:`interruption_events`.  A marker due for merging
-    that lies before its period start is an error for that match period: the job raises
-    and names it.  With ``strict=False`` the period is left out of the feed and listed in ``failed``.
-    """
-    r = assign_periods(readings, periods).withColumn(CHUNK, chunk_of(F.col("seq"), chunk_rows))
-    # Running maximum of reading timestamps in arrival order, within the chunk.
-    r = r.withColumn("_run_max", F.max("ts_ps").over(running(K, ["seq"])))
 
-    summary = r.groupBy(*K, CHUNK).agg(
-        F.max("ts_ps").alias("_c_max"), F.count("*").alias("_c_rows")
-    )
-    summary = carry(summary, K, [("_carry_max", "_c_max", "max")])
-    # Largest reading timestamp up to the end of each chunk.
-    summary = summary.withColumn("_reach", F.greatest("_c_max", "_carry_max"))
+def place_markers(readings: DataFrame, periods: DataFrame, markers: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every timed interruption marker with the chunk it merges into.
 
+    ``chunk`` is null for a marker after the last reading that could follow it;
+    ``before_start`` flags one that lies before its period.
+    """
+    r = assign_periods(readings.select("match_id", "seq", "ts_ps"), periods).withColumn(CHUNK, chunk_of(F.col("seq"), chunk_rows))
+    summary = _chunk_reach(r)
     # Each marker goes to the first chunk whose reach exceeds its timestamp.
     m = markers.select(*K, "n", "sid", "ts_ps").where(F.col("ts_ps").isNotNull())
     probe = summary.select(
@@ -158,7 +149,7 @@ def prepare_feed(
     marker_info = m.join(placed, [*K, "n"], "left").join(
         sized_broadcast(periods.select(*K, "start_ps", "end_ps")), K, "left"
     )
-    marker_info = marker_info.select(
+    return marker_info.select(
         *K,
         "n",
         "sid",
@@ -166,11 +157,27 @@ def prepare_feed(
         CHUNK,
         (F.col("ts_ps") < F.col("start_ps")).alias("before_start"),
     )
-    failed = (
-        marker_info.where(F.col("before_start") & F.col(CHUNK).isNotNull())
-        .select(*K)
-        .distinct()
-    )
+
+
+def periods_not_prepared(places: DataFrame) -> DataFrame:
+    """Match periods with a marker that would merge although it lies before their start."""
+    return places.where(F.col("before_start") & F.col(CHUNK).isNotNull()).select(*K).distinct()
+
+
+def prepare_feed(
+    readings: DataFrame,
+    periods: DataFrame,
+    places: DataFrame,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    strict: bool = True,
+) -> PreparedFeed:
+    """Build the prepared feed of every match period.
+
+    ``places`` is the stored output of :func:`place_markers` for the same chunks.  A marker due for
+    merging that lies before its period start is an error for that match period: the job raises
+    and names it.  With ``strict=False`` the period is left out of the feed and listed in ``failed``.
+    """
+    failed = periods_not_prepared(places)
     if strict:
         bad = failed.limit(1).collect()
         if bad:
@@ -178,9 +185,12 @@ def prepare_feed(
                 f"interruption marker before the start of match {bad[0]['match_id']} "
                 f"period {bad[0]['period']}"
             )
-
-    merged_markers = marker_info.where(F.col(CHUNK).isNotNull())
+    r = assign_periods(readings, periods).withColumn(CHUNK, chunk_of(F.col("seq"), chunk_rows))
+    # Running maximum of reading timestamps in arrival order, within the chunk.
+    r = r.withColumn("_run_max", F.max("ts_ps").over(running(K, ["seq"])))
+    merged_markers = places.where(F.col(CHUNK).isNotNull())
     marker_counts = merged_markers.groupBy(*K, CHUNK).agg(F.count("*").alias("_m_rows"))
+    summary = r.groupBy(*K, CHUNK).agg(F.count("*").alias("_c_rows"))
     summary = summary.join(marker_counts, [*K, CHUNK], "left").withColumn(
         "_rows", F.col("_c_rows") + F.coalesce(F.col("_m_rows"), F.lit(0))
     )
@@ -235,7 +245,7 @@ def prepare_feed(
     )
     rows = rows.join(failed, K, "left_anti") if not strict else rows
     rows = rows.select(*FEED_COLUMNS, CHUNK)
-    return PreparedFeed(rows=rows, markers=marker_info, failed=failed, chunk_rows=chunk_rows)
+    return PreparedFeed(rows=rows, markers=places, failed=failed, chunk_rows=chunk_rows)
 
 
 def marker_targets(

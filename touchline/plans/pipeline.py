@@ -52,10 +52,16 @@ class MatchPipeline:
         """
         return self._keep(prepare_ops.interruption_events(self.tables.annotation_lines, self.tables.periods))
 
+    @cached_property
+    def marker_places(self) -> DataFrame:
+        """Where each marker merges into the feed; reads only the timestamps of the readings."""
+        return self._keep(prepare_ops.place_markers(
+            self.tables.readings, self.tables.periods, self.markers, chunk_rows=self.chunk_rows))
+
     @cached_property
     def prepared(self) -> prepare_ops.PreparedFeed:
         feed = prepare_ops.prepare_feed(
-            self.tables.readings, self.tables.periods, self.markers, chunk_rows=self.chunk_rows,
+            self.tables.readings, self.tables.periods, self.marker_places, chunk_rows=self.chunk_rows,
             strict=not self.skip_misplaced,
         )
         feed.rows = self._keep(feed.rows)

@@ -129,8 +129,8 @@ def _align(rows: pd.DataFrame, st: TopicState):
 
 def _hits(pairs: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     b = pairs["b"].to_numpy()
-    bx, by, bz = (rows[c].to_numpy()[b].astype(np.int64) for c in ("x_mm", "y_mm", "z_mm"))
-    px, py, pz = (pairs[c].to_numpy().astype(np.int64) for c in ("x_mm", "y_mm", "z_mm"))
+    bx, by, bz = (rows[c].to_numpy()[b].astype(float) for c in ("x_mm", "y_mm", "z_mm"))
+    px, py, pz = (pairs[c].to_numpy().astype(float) for c in ("x_mm", "y_mm", "z_mm"))
     dz = np.maximum(pz, 0) - np.maximum(bz, 0)
     dist_sq = (px - bx) ** 2 + (py - by) ** 2 + dz * dz
     acc = rows["acc_um"].to_numpy()[b].astype(np.int64)
