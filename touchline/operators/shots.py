@@ -9,22 +9,23 @@ Per match period, pairs are walked in order, idle at the start:
   target for the shooter's goal is emitted (a deflection keeps the shooter); a newer ball
   off target ends the shot, and that pair cannot start another.
 
-All pairs of a frame share one ball, so the walk is done per frame.  A frame is *dead*
-when it is interrupted, or off target for both goals with a timestamp above every earlier
-frame that could have been emitted: the detector is idle after a dead frame whatever came
-before.  Dead frames cut each period into short independent islands, numbered by a chunked
-running count.  An island matters from its first hit that can start a shot; from there on its
-frames are folded with ``aggregate``, without the ball's values, which are joined back later.
+All pairs of a frame share one ball, so the walk is done per frame, and per chunk of frames: see
+``operators.shot_states`` for how chunks are walked side by side.  The frames are walked without
+the ball's values, which are joined back later.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.constants import PERIOD_KEY
 from touchline.functions.geometry import GoalBox, ground, on_target
-from touchline.operators.chunks import CHUNK, before_current, carry, chunk_of, running
+from touchline.operators.chunks import CHUNK, carry, chunk_of
+from touchline.operators.shot_states import LEAST, ChunkMap, Frames, walk
 from touchline.sources.tables import cut_lineage, sized_broadcast
 
 K = list(PERIOD_KEY)
@@ -89,77 +90,55 @@ def frames(hit_pairs: DataFrame, directions: DataFrame, boxes: list[GoalBox]) ->
     return f.drop("_c1", "_c2", "_d1", "_d2")
 
 
-def _island_numbers(fr: DataFrame, chunk_rows: int) -> DataFrame:
-    """Mark dead frames and number the islands between them (chunked scans)."""
-    fr = fr.withColumn(CHUNK, chunk_of(F.col("ball_seq"), chunk_rows)).withColumn("_ts", F.col("ball.ts_ps"))
-    off = ~F.col("on1") & ~F.col("on2")
-    emittable = F.when(~off & ~F.col("interrupted"), F.col("_ts"))
-    fr = fr.withColumn("_prior_local", F.max(emittable).over(before_current(K, ["ball_seq"])))
-    summ = fr.groupBy(*K, CHUNK).agg(F.max(emittable).alias("_c_max"))
-    summ = carry(summ, K, [("_prior_chunk", "_c_max", "max")]).select(*K, CHUNK, "_prior_chunk")
-    fr = fr.join(summ, [*K, CHUNK], "inner")
-    prior = F.greatest("_prior_local", "_prior_chunk")
-    new_high = prior.isNull() | (F.col("_ts") > prior)
-    dead = F.col("interrupted") | (off & new_high)
-    fr = fr.withColumn("_dead", dead.cast("bigint"))
-    fr = fr.withColumn("_dead_local", F.sum("_dead").over(running(K, ["ball_seq"])))
-    cnt = fr.groupBy(*K, CHUNK).agg(F.sum("_dead").alias("_c_dead"))
-    cnt = carry(cnt, K, [("_dead_before", "_c_dead", "sum")]).select(*K, CHUNK, "_dead_before")
-    return fr.join(cnt, [*K, CHUNK], "inner").withColumn(
-        "island", F.col("_dead_local") + F.col("_dead_before")
-    )
-
-
-_OUT_TYPE = "array<struct<ball_seq:bigint,shooter:string,start:boolean>>"
-
-
-def _fold_island(items: Column) -> Column:
-    zero = F.struct(
-        F.lit(False).alias("active"),
-        F.lit(None).cast("string").alias("shooter"),
-        F.lit(None).cast("int").alias("goal"),
-        F.lit(None).cast("bigint").alias("last"),
-        F.array().cast(_OUT_TYPE).alias("out"),
+def _lean(fr: DataFrame, chunk_rows: int) -> DataFrame:
+    """What the walk needs of every frame, without the ball's other values."""
+    return fr.select(
+        *K, chunk_of(F.col("ball_seq"), chunk_rows).alias(CHUNK), "ball_seq", F.col("ball.ts_ps").alias("ts"),
+        "interrupted", "on1", "on2",
+        *[F.col(f"{q}.{c}").alias(f"{q}_{c}") for q in ("q1", "q2") for c in ("player", "goal")],
     )
 
-    def step(acc, f):
-        active = acc["active"]
-        on_goal = F.when(acc["goal"] == 1, f["on1"]).otherwise(f["on2"])
-        newer = f["ts"] > acc["last"]
-        keep = active & newer & on_goal
-        end = active & newer & ~on_goal
-        skip = active & ~newer
-        start_idle = ~active & f["q1"].isNotNull()
-        start_after_end = end & f["q2"].isNotNull()
-        start = start_idle | start_after_end
-        cand = F.when(start_idle, f["q1"]).otherwise(f["q2"])
-        shooter = F.when(keep | skip, acc["shooter"]).when(start, cand["player"])
-        goal = F.when(keep | skip, acc["goal"]).when(start, cand["goal"])
-        last = F.when(keep | start, f["ts"]).otherwise(acc["last"])
-        emitted = F.struct(
-            f["ball_seq"].alias("ball_seq"), shooter.alias("shooter"), start.alias("start")
-        )
-        out = F.when(keep | start, F.concat(acc["out"], F.array(emitted))).otherwise(acc["out"])
-        return F.struct(
-            (keep | skip | start).alias("active"),
-            shooter.alias("shooter"),
-            goal.alias("goal"),
-            last.alias("last"),
-            out.alias("out"),
-        )
-
-    return F.aggregate(items, zero, step, lambda acc: acc["out"])
-
 
 def shot_rows(fr: DataFrame, chunk_rows: int) -> DataFrame:
-    """Emitted shot rows: ``match_id, period, ball_seq, shooter, start, ball``."""
-    flags = ["ball_seq", "ts", "on1", "on2", "q1", "q2"]
-    alive = _island_numbers(fr, chunk_rows).where(F.col("_dead") == 0).withColumnRenamed("_ts", "ts")
-    alive = cut_lineage(alive.select(*K, "island", *flags), "shot-islands")
-    starts = alive.where(F.col("q1").isNotNull()).groupBy(*K, "island").agg(F.min("ball_seq").alias("_start"))
-    tracks = alive.join(starts, [*K, "island"]).where(F.col("ball_seq") >= F.col("_start"))
-    islands = tracks.groupBy(*K, "island").agg(F.sort_array(F.collect_list(F.struct(*flags))).alias("_items"))
-    emitted = islands.select(*K, F.inline(_fold_island(F.col("_items"))))
+    """Emitted shot rows: ``match_id, period, ball_seq, shooter, start, ball``.
+
+    Two passes over the chunks: one sums each chunk up as a map from the state before it to the
+    state after it, the other walks each chunk from the state that the maps before it lead to.
+    """
+    lean = cut_lineage(_lean(fr, chunk_rows), "shot-frames")
+    before = lean.groupBy(*K, CHUNK).agg(F.max("ts").alias("_newest"))
+    before = carry(before, K, [("newest_before", "_newest", "max")]).drop("_newest")
+
+    def summed_up(frames: pd.DataFrame, newest: pd.DataFrame) -> pd.DataFrame:
+        if not len(frames):
+            return pd.DataFrame(columns=[*K, CHUNK, "map"])
+        bound = newest["newest_before"].iloc[0]
+        chunk_map = ChunkMap.of(Frames(frames), LEAST if pd.isna(bound) else int(bound))
+        return frames[[*K, CHUNK]].head(1).assign(map=chunk_map.to_json())
+
+    def lead_in(maps: pd.DataFrame) -> pd.DataFrame:
+        maps, state, states = maps.sort_values(CHUNK), None, []
+        for text in maps["map"]:
+            states.append(json.dumps(state))
+            state = ChunkMap.from_json(text).after(state)
+        return maps[[*K, CHUNK]].assign(state=states)
+
+    def walked(frames: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        emitted = []
+        if len(frames):
+            known = json.loads(state["state"].iloc[0])
+            walk(Frames(frames), 0, None if known is None else tuple(known), emitted)
+        out = pd.DataFrame(emitted, columns=["ball_seq", "shooter", "start"])
+        for k in reversed(K):
+            out.insert(0, k, frames[k].iloc[0] if len(frames) else None)
+        return out
+
+    key = f"match_id bigint, period int, {CHUNK} bigint"
+    by_chunk = lean.groupBy(*K, CHUNK)
+    maps = by_chunk.cogroup(before.groupBy(*K, CHUNK)).applyInPandas(summed_up, f"{key}, map string")
+    states = cut_lineage(maps, "shot-maps").groupBy(*K).applyInPandas(lead_in, f"{key}, state string")
+    emitted = by_chunk.cogroup(states.groupBy(*K, CHUNK)).applyInPandas(
+        walked, "match_id bigint, period int, ball_seq bigint, shooter string, start boolean")
     return emitted.join(fr.select(*K, "ball_seq", "ball"), [*K, "ball_seq"]).select(
         *K, "ball_seq", "shooter", "start", "ball"
     )

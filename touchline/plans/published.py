@@ -1,6 +1,6 @@
 """Batch detection over the published feed.
 
-The live jobs read the wire messages of ``feed_messages``; this pipeline applies the same
+The live jobs read wire messages, as those of ``feed_messages`` or ``shot_messages``; this pipeline applies the same
 rules to the whole table at once with the chunked batch operators, the message offset
 taking the place of the arrival position.  It is the batch backfill of the live
 analysis: its pairs, possession updates and shots equal what the live jobs emit.
@@ -24,12 +24,13 @@ class PublishedFeedPipeline(MatchPipeline):
     """``MatchPipeline`` whose feed is the decoded wire messages, in offset order."""
 
     def __init__(self, spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                 materialize: bool = True):
+                 materialize: bool = True, table: str = "feed_messages"):
+        self.table = table
         super().__init__(spark, data_dir, chunk_rows=chunk_rows, materialize=materialize)
 
     @cached_property
     def prepared(self) -> PreparedFeed:
-        dec = decode_messages(self.tables.feed_messages).where(F.col("status").isin("ok", "extra_fields"))
+        dec = decode_messages(getattr(self.tables, self.table)).where(F.col("status").isin("ok", "extra_fields"))
         rows = dec.select(
             "match_id", "period",
             chunk_of(F.col("offset"), self.chunk_rows).alias(CHUNK),

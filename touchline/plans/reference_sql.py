@@ -868,3 +868,21 @@ SELECT match_id, period, player,
 FROM steps JOIN sensor_numbers USING (match_id, period, player)
 GROUP BY ALL HAVING sum(held) > 0
 """
+
+PASS_NETWORK_SQL = _with(_DIMS, _SCAN, _FEED, _PAIRS) + """,
+touches AS (
+    SELECT p.*, t.team, CASE WHEN NOT interrupted THEN p.player END AS who
+    FROM pairs p LEFT JOIN players_ t ON t.match_id = p.match_id AND t.player = p.player
+    WHERE (ball_acc_um > 55000000 AND dsq < 1000000) OR interrupted
+),
+passed AS (
+    SELECT *, lag(who) OVER w AS passer, lag(team) OVER w AS passer_team, lag(ball_seq) OVER w AS from_seq,
+           lag(ball_ts_ps) OVER w AS from_ts, lag(ball_x_mm) OVER w AS from_x, lag(ball_y_mm) OVER w AS from_y
+    FROM touches WINDOW w AS (PARTITION BY match_id, period ORDER BY pos)
+)
+SELECT match_id, period, CAST(team AS INTEGER) AS team, passer, who AS receiver, count(*) AS passes,
+       avg(sqrt((ball_x_mm - from_x) ** 2 + (ball_y_mm - from_y) ** 2) / 1000) AS mean_length_m,
+       avg((ball_ts_ps - from_ts) / 1e12) AS mean_time_s
+FROM passed WHERE who <> passer AND team = passer_team AND ball_seq <> from_seq
+GROUP BY ALL
+"""

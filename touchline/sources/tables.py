@@ -21,6 +21,8 @@ TABLE_NAMES = (
     "annotation_lines",
     "aliases",
     "detector_logs",
+    "shot_messages",
+    "shot_annotation_lines",
 )
 
 

@@ -23,6 +23,10 @@ from touchline.functions.constants import WIRE_FIELDS
 _INTEGER = r"\A-?[0-9]+\z"
 _SURROUNDING_SPACE = r"\A[ \t\r]+|[ \t\r]+\z"
 
+#: A marker that something follows without a line break: sid 0 or 1, a timestamp, ten zeros and the last 0.
+#: \\G continues where the marker before it ended.
+_FUSED_MARKER = r"\G(?:-?0+|0*1),-?[0-9]+(?:,[ \t\r]*-?0+[ \t\r]*){10},[ \t\r]*0(?=[0-9-])"
+
 DECODE_STATUSES = ("ok", "extra_fields", "short", "bad_field")
 
 
@@ -73,6 +77,35 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_frame(m, ["offset", "topic", "match_id", "period"])
 
 
+def split_fused(messages: DataFrame) -> DataFrame:
+    """One row per record of each line: ``part`` is its place in the line, ``value`` its text.
+
+    A control marker may share its line with the record after it, and that may again be such a
+    marker.  Each marker ends with its thirteenth field, a single 0; the rest of the line is the
+    next record.  Lines that are not fused keep their text and get part 1.
+    """
+    markers = F.regexp_extract_all("value", F.lit(_FUSED_MARKER), 0)
+    timed = F.transform(markers, lambda m: F.get(F.split(m, ",", 3), 1).try_cast("bigint").isNotNull())
+    # A timestamp beyond 64 bits makes no marker: from there on the line is one record.
+    bad = F.array_position(timed, False)
+    markers = F.when(bad > 0, F.slice(markers, 1, (bad - 1).cast("int"))).otherwise(markers)
+    staged = messages.select("*", markers.alias("_markers"))
+    taken = F.length(F.array_join("_markers", ""))
+    rest = F.substring("value", taken + 1, F.length("value"))
+    records = F.concat("_markers", F.array(rest))
+    kept = [c for c in messages.columns if c != "value"]
+    return staged.select(*kept, F.posexplode(records).alias("_at", "value")).select(
+        *kept, (F.col("_at") + 1).cast("int").alias("part"), "value")
+
+
+def repaired_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable records, rejected ones with status and text) of messages whose lines may be fused."""
+    m = split_fused(messages.withColumn("period", F.col("period").cast("int")))
+    d = decode_frame(m, ["offset", "part", "topic", "match_id", "period", "value"])
+    good = F.col("status").isin("ok", "extra_fields")
+    return d.where(good).drop("value", "status"), d.where(~good).select("offset", "part", "topic", "status", "value")
+
+
 def split_decoded(messages: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """(decoded rows, rejected lines with their status and text).
 
