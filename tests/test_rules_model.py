@@ -292,3 +292,37 @@ def test_bounded_wait_evicts_and_counts():
     pairs_plain = sum(int((o["kind"] == "pair").sum()) for o in plain)
     pairs_bounded = sum(int((o["kind"] == "pair").sum()) for o in out)
     assert pairs_plain == pairs_bounded
+
+
+def test_bounded_wait_does_not_depend_on_the_batches():
+    import pandas as pd
+
+    from touchline.streaming.topic_state import detector
+
+    rng, evicted = random.Random(9), 0
+    for limits in [dict(max_waiting=2), dict(max_wait_ps=3 * 10**10), dict(max_waiting=3, max_wait_ps=5 * 10**10)]:
+        run = detector(emit_pairs=True, **limits)
+        for _ in range(8):
+            rows = make_period(rng, rng.randint(5, 90))
+            pdf = detector_rows(rows, {pl: 1 for pl in PLAYERS})
+            # Plain rule: walk the rows, dropping what has waited too long after each one.
+            waiting, newest, want, dropped = [], -1, [], 0
+            for r in rows:
+                if r["role"] == "ball" and in_field(r):
+                    want += [(leg["seq"], r["seq"]) for leg in waiting]
+                    waiting = []
+                waiting += [r] if r["role"] == "leg" else []
+                newest = max(newest, r["ts_ps"])
+                kept = [leg for leg in waiting if newest - leg["ts_ps"] <= limits.get("max_wait_ps", 10**18)
+                        and sum(o["role"] == "leg" and o["seq"] > leg["seq"] for o in rows[: r["pos"]]) < limits.get("max_waiting", 10**9)]
+                dropped, waiting = dropped + len(waiting) - len(kept), kept
+            for size in (len(pdf), 7, 1):
+                state, out = _State(), []
+                for start in range(0, len(pdf), size):
+                    out += list(run((1, 1), iter([pdf.iloc[start : start + size]]), state))
+                out = pd.concat([o for o in out if len(o)] or [pd.DataFrame(columns=["kind", "seq", "ball_seq", "n"])])
+                pairs = out[out["kind"] == "pair"]
+                assert sorted(zip(pairs["seq"], pairs["ball_seq"])) == sorted(want)
+                assert out.loc[out["kind"] == "evicted", "n"].sum() == dropped
+            evicted += dropped
+    assert evicted > 20

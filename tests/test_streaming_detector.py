@@ -6,6 +6,9 @@ the same feed for any split into micro-batches, and across a stop and restart.
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -101,11 +104,46 @@ def test_live_text_logs_equal_batch_log_lines(spark, small_dir):
     batch = PublishedFeedPipeline(spark, small_dir)
     want = possession_lines(batch.updates.select(*UPDATE_COLUMNS), batch.tables.periods)
     for fmt in ("standard", "label"):
-        got = spark.read.text(run.path("sinks", "text", f"possession_{fmt}")).collect()
+        got = spark.read.text(run.path("sinks", "text", "kind=possession", f"time_format={fmt}")).collect()
         assert sorted(r.value for r in got) == sorted(r[f"line_{fmt}"] for r in want.collect())
         assert len(got) > 0
 
 
+def test_growing_text_logs_hold_each_line_once(spark, mid_dir):
+    """Stopped and restarted, with its last batch written a second time as after a failure."""
+    from touchline.sources.tables import Tables
+
+    t = Tables(spark, mid_dir)
+    run = J.LiveRun(spark, mid_dir, slices=4, files_per_batch=1)
+    run.land(0, 1, messages=t.shot_messages)
+    J.start_analysis(run, text_logs=True)
+    run.land(2, None, messages=t.shot_messages)
+    J.start_analysis(run, text_logs=True)
+    last = max(p["batchId"] for p in run.progress)
+    batch = spark.read.schema(J.OUTPUT_SCHEMA).parquet(run.path("sinks", "detector", f"batch={last:012d}"))
+    text = run.path("sinks", "text")
+    J.append_lines(J.log_lines(J.analysis_rows(batch), t.periods), text, last)
+
+    lines = J.log_lines(J.analysis_result(run), t.periods)
+    backfill = PublishedFeedPipeline(spark, mid_dir, table="shot_messages")
+    assert lines.where("kind = 'shot'").count() == 2 * backfill.shots.count() > 0
+    assert lines.where("kind = 'possession'").count() == 2 * backfill.updates.count() > 0
+    want = {}
+    for r in lines.orderBy("seq").collect():
+        assert r.line.startswith(r.ts_field + "," + r.player + ",")
+        want.setdefault((r.kind, r.time_format, r.match_id, r.period), []).append(r.line)
+    for (kind, time_format, match_id, period), log in want.items():
+        folder = os.path.join(text, f"kind={kind}", f"time_format={time_format}", f"match_id={match_id}", f"period={period}")
+        files = sorted(glob.glob(os.path.join(folder, "*", "*.txt")))
+        assert [line for f in files for line in open(f, encoding="utf-8").read().splitlines()] == log
+
+    rates = J.pair_rates(run).where("detector = 'shots'").collect()
+    assert {r.batch for r in rates} == {p["batchId"] for p in run.progress}
+    taken = {p["batchId"]: (p["observedMetrics"]["detector_meter"]["pairs"], p["durationMs"]["triggerExecution"]) for p in run.progress}
+    assert {r.batch: (r.pairs, round(r.seconds * 1000)) for r in rates} == taken
+    assert all(r.pairs_per_s == pytest.approx(r.pairs / r.seconds) for r in rates) and sum(r.pairs for r in rates) > 0
+
+
 def test_slices_hold_the_next_messages_of_every_topic(spark, tmp_path):
     # Made-up messages of five topics that follow each other in the feed.
     feed = spark.range(1000).selectExpr(

@@ -24,10 +24,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from touchline.functions.clock import seconds
 from touchline.functions.constants import CONTROL_SIDS, PAUSE_SID, PERIOD_KEY, PS_PER_SECOND, WIRE_FIELDS
 from touchline.functions.arith import floor_div
-from touchline.sources.logs import possession_lines, shot_lines
 from touchline.sources.tables import Tables, list_dir, path_exists, ship_package, work_dir
 from touchline.streaming import source as S
 from touchline.streaming import topic_scan
+from touchline.streaming.rates import METER, RATE_SCHEMA, RateLog
+from touchline.streaming.text_logs import append_lines, log_lines
 from touchline.streaming.topic_state import BALL_VALUES, OUTPUT_SCHEMA, STATE_SCHEMA, detector
 
 K = list(PERIOD_KEY)
@@ -35,6 +36,9 @@ K = list(PERIOD_KEY)
 # Live checkpoint cadence: one micro-batch, and so one state checkpoint, every 5 seconds.
 LIVE_TRIGGER = "5 seconds"
 
+# More leg readings than a topic brings in the ten seconds that they may wait for a ball.
+MAX_WAITING = 1 << 18
+
 ANALYSIS_COLUMNS = [
     "kind", "match_id", "period", "seq", "ts_ps", "player", "time_ps", "hits",
     "x", "y", "z", "vel", "vx", "vy", "vz", "acc", "ax", "ay", "az",
@@ -87,16 +91,27 @@ class LiveRun:
             return self.source
         return S.feed_stream(self.spark, self.landing, self.files_per_batch)
 
-    def run(self, writer, name: str):
-        """Start a query from its writer and, unless live, wait until the landing is drained."""
-        writer = writer.option("checkpointLocation", self.path("checkpoints", name)).queryName(
-            f"{name}_{os.path.basename(self.root)}"
-        )
+    def run(self, writer, name: str, metered: bool = False):
+        """Start a query from its writer and, unless live, wait until the landing is drained.
+
+        With ``metered`` the pairs a second of each micro-batch are stored (see ``pair_rates``).
+        """
+        full_name = f"{name}_{os.path.basename(self.root)}"
+        writer = writer.option("checkpointLocation", self.path("checkpoints", name)).queryName(full_name)
+        rates = RateLog(self.spark, self.path("sinks", "rates", name), full_name) if metered else None
+        if rates:
+            self.spark.streams.addListener(rates)
         if self.live:
             return writer.trigger(processingTime=LIVE_TRIGGER).start()
         q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        self.progress.extend(q.recentProgress)
+        try:
+            q.awaitTermination()
+            self.progress.extend(q.recentProgress)
+            if rates and q.lastProgress:
+                rates.wait_for(q.lastProgress.batchId)
+        finally:
+            if rates:
+                self.spark.streams.removeListener(rates)
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {name} failed: {q.exception()}")
         return q
@@ -289,7 +304,7 @@ def detector_stream(run: LiveRun, emit_pairs: bool = False, max_waiting: int | N
     )
     # Pairs consumed per batch, visible as observed metrics in every query progress.
     return out.observe(
-        "detector_meter",
+        METER,
         F.coalesce(F.sum(F.when(F.col("kind") == "meter", F.col("n"))), F.lit(0)).alias("pairs"),
     )
 
@@ -325,7 +340,7 @@ def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | No
     ``keep_totals`` the always-current possession totals table also gets a new snapshot,
     built from the previous one and this batch's possession rows as written.  With
     ``text_logs`` the batch's possession and shot rows are also appended as text log lines,
-    with raw sensor timestamps and with match-clock labels (``sinks/text``).
+    with raw sensor timestamps and with match-clock labels (``sinks/text``, see ``text_logs``).
     """
     spark = run.spark
     out = detector_stream(run, emit_pairs, max_waiting, max_late_ps, max_wait_ps, idle_ms)
@@ -340,33 +355,18 @@ def start_analysis(run: LiveRun, emit_pairs: bool = False, max_waiting: int | No
         if keep_totals:
             _write_totals(spark, written.where(F.col("kind") == "possession"), sinks, batch_id)
         if text_logs:
-            _write_text_logs(written, periods, os.path.join(sinks, "text"), batch_id)
+            append_lines(log_lines(analysis_rows(written), periods), os.path.join(sinks, "text"), batch_id)
 
-    return run.run(out.writeStream.foreachBatch(write).outputMode("append"), name)
+    return run.run(out.writeStream.foreachBatch(write).outputMode("append"), name, metered=True)
 
 
-def _write_text_logs(written: DataFrame, periods: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Append one micro-batch's possession and shot rows as text lines, both time formats."""
-    poss = possession_lines(
-        written.where(F.col("kind") == "possession").select(*K, "seq", "ts_ps", "player", "time_ps", "hits"),
-        periods,
-    )
-    shots = shot_lines(
-        analysis_rows(written.where(F.col("kind") == "shot")).select(
-            *K, F.col("seq").alias("ball_seq"), "ts_ps", F.col("player").alias("shooter"),
-            *ANALYSIS_COLUMNS[8:],
-        ),
-        periods,
-    )
-    tag = f"batch={batch_id:012d}"
-    for kind, lines, order in (("possession", poss, "seq"), ("shots", shots, "ball_seq")):
-        for fmt in ("standard", "label"):
-            (
-                lines.select(*K, order, F.col(f"line_{fmt}").alias("value"))
-                .repartition(*K).sortWithinPartitions(*K, order).drop(order)
-                .write.mode("overwrite").partitionBy(*K)
-                .text(os.path.join(out_dir, f"{kind}_{fmt}", tag))
-            )
+def pair_rates(run: LiveRun, name: str = "analysis") -> DataFrame:
+    """Pairs, seconds and pairs a second of each micro-batch, for both detectors."""
+    path = run.path("sinks", "rates", name)
+    if not path_exists(run.spark, path):
+        return run.spark.createDataFrame([], "detector string, " + RATE_SCHEMA).drop("query")
+    rates = run.spark.read.schema(RATE_SCHEMA).parquet(path)
+    return rates.select(F.explode(F.array(F.lit("possession"), F.lit("shots"))).alias("detector"), "batch", "pairs", "seconds", "pairs_per_s")
 
 
 def _write_totals(spark: SparkSession, updates: DataFrame, sinks: str, batch_id: int) -> None:
@@ -407,6 +407,19 @@ def live_match_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_result(run)
 
 
+def live_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possession and shot logs of a streamed feed as text lines, in both time formats.
+
+    The feed is ``shot_messages``.  The logs themselves grow with every micro-batch under the run's
+    ``sinks/text``; the result lists the same lines with what they were made from.
+    """
+    run = LiveRun(spark, data_dir)
+    t = Tables(spark, data_dir)
+    run.land(messages=t.shot_messages)
+    start_analysis(run, text_logs=True)
+    return log_lines(analysis_result(run), t.periods)
+
+
 def stream_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live pairs of leg readings with their next in-field ball."""
     run = _fresh(spark, data_dir)
@@ -435,7 +448,7 @@ def stream_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs consumed by each live detector per topic (rates are in the query progress)."""
+    """Pairs consumed by each live detector per topic; ``pair_rates`` has them by the second."""
     run = _fresh(spark, data_dir)
     start_analysis(run)
     m = _kind(run, "meter").groupBy(*K).agg(F.sum("n").cast("bigint").alias("pairs"))
@@ -462,7 +475,7 @@ def stream_watermarked_analysis(spark: SparkSession, data_dir: str,
     return analysis_result(run)
 
 
-def stream_bounded_wait_alignment(spark: SparkSession, data_dir: str, max_waiting: int = 4096,
+def stream_bounded_wait_alignment(spark: SparkSession, data_dir: str, max_waiting: int = MAX_WAITING,
                                   max_wait_ps: int = 10 * PS_PER_SECOND) -> DataFrame:
     """Live alignment where at most ``max_waiting`` leg readings wait for a ball, none longer
     than ``max_wait_ps`` of sensor time.

@@ -46,10 +46,11 @@ OUTPUT_COLUMNS = [part.strip().split(" ")[0] for part in OUTPUT_SCHEMA.split(","
 STATE_SCHEMA = (
     "paused boolean, waiting string, last_who string, last_hit_ts bigint, totals string, "
     "shot_active boolean, shooter string, shot_goal int, shot_last bigint, watermark_ts bigint, "
-    "last_offset bigint"
+    "last_offset bigint, n_legs bigint"
 )
 
-_WAIT_FIELDS = ("offset", "ts_ps", "x_mm", "y_mm", "z_mm", "player", "leg", "goal")
+#: ``nth`` numbers the leg readings of a topic.
+_WAIT_FIELDS = ("offset", "ts_ps", "x_mm", "y_mm", "z_mm", "player", "leg", "goal", "nth")
 
 
 class TopicState:
@@ -57,9 +58,9 @@ class TopicState:
 
     def __init__(self, saved: tuple | None):
         if saved is None:
-            saved = (False, "[]", None, None, "{}", False, None, None, None, None, None)
+            saved = (False, "[]", None, None, "{}", False, None, None, None, None, None, 0)
         (self.paused, waiting, self.last_who, self.last_hit_ts, totals, self.shot_active,
-         self.shooter, self.shot_goal, self.shot_last, self.watermark_ts, self.last_offset) = saved
+         self.shooter, self.shot_goal, self.shot_last, self.watermark_ts, self.last_offset, self.n_legs) = saved
         self.paused = bool(self.paused)
         self.shot_active = bool(self.shot_active)
         self.waiting = pd.DataFrame(json.loads(waiting), columns=list(_WAIT_FIELDS))
@@ -78,7 +79,7 @@ class TopicState:
             None if self.shot_goal is None else int(self.shot_goal),
             None if self.shot_last is None else int(self.shot_last),
             None if self.watermark_ts is None else int(self.watermark_ts),
-            None if self.last_offset is None else int(self.last_offset),
+            None if self.last_offset is None else int(self.last_offset), int(self.n_legs),
         )
 
 
@@ -103,6 +104,7 @@ def _align(rows: pd.DataFrame, st: TopicState):
     ``rows``) and ``interrupted``, and updates the waiting legs and pause flag.
     """
     legs_now = rows[rows["role"] == "leg"]
+    legs_now = legs_now.assign(nth=st.n_legs + np.arange(len(legs_now)))
     parts = [legs_now[list(_WAIT_FIELDS)].assign(_pos=legs_now.index.to_numpy())]
     if len(st.waiting):
         parts.insert(0, st.waiting.assign(_pos=-1))
@@ -127,6 +129,30 @@ def _align(rows: pd.DataFrame, st: TopicState):
     return pairs
 
 
+def _evict(pairs: pd.DataFrame, rows: pd.DataFrame, st: TopicState, newest_before: np.ndarray, max_waiting: int | None,
+           max_wait_ps: int | None) -> tuple[pd.DataFrame, int]:
+    """Pairs whose leg reading was still waiting when the ball came, and how many readings were not.
+
+    A reading stops waiting once ``max_waiting`` later ones have come, or one more than
+    ``max_wait_ps`` newer.  Both are judged at the row before the ball, or at the batch's last row
+    for readings that have no ball yet, so the split into batches does not matter.
+    """
+    legs_before = st.n_legs + np.append(0, np.cumsum((rows["role"] == "leg").to_numpy()))
+
+    def waits(legs: pd.DataFrame, at: np.ndarray) -> np.ndarray:
+        keep = np.ones(len(legs), bool)
+        if max_waiting is not None:
+            keep &= legs_before[at] - legs["nth"].to_numpy(np.int64) <= max_waiting
+        if max_wait_ps is not None:
+            keep &= newest_before[at] - legs["ts_ps"].to_numpy(np.int64) <= max_wait_ps
+        return keep
+
+    paired = waits(pairs, pairs["b"].to_numpy(np.int64))
+    waiting = waits(st.waiting, np.full(len(st.waiting), len(rows)))
+    st.waiting = st.waiting[waiting].reset_index(drop=True)
+    return pairs[paired], int((~paired).sum() + (~waiting).sum())
+
+
 def _hits(pairs: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     b = pairs["b"].to_numpy()
     bx, by, bz = (rows[c].to_numpy()[b].astype(float) for c in ("x_mm", "y_mm", "z_mm"))
@@ -189,7 +215,7 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, max_wait_
     ``max_waiting`` caps the leg readings that wait for a ball: the oldest beyond the cap
     are evicted and counted in an ``evicted`` row.  ``max_wait_ps`` also evicts waiting
     readings older than that much sensor time before the topic's newest reading, when no
-    ball has come for that long.  With ``max_late_ps`` readings that lie further back than that
+    ball has come for that long (see ``_evict``).  With ``max_late_ps`` readings that lie further back than that
     behind their own topic's newest are discarded, markers never.  With ``idle_ms`` the state of a topic is
     dropped when nothing has arrived for so many milliseconds.
     """
@@ -210,26 +236,24 @@ def detector(emit_pairs: bool = False, max_waiting: int | None = None, max_wait_
         if len(rows):
             st.last_offset = int(rows["offset"].iloc[-1])
 
-        if max_late_ps is not None and len(rows):
+        newest_before = None
+        if (max_late_ps is not None or max_wait_ps is not None) and len(rows):
             # Each match has its own sensor clock, so lateness is judged within the topic.
             ts = rows["ts_ps"].to_numpy(dtype=np.int64)
             before = ts[0] if st.watermark_ts is None else st.watermark_ts
             newest = np.maximum.accumulate(np.maximum(ts, before))
             st.watermark_ts = int(newest[-1])
-            marker = (rows["role"] == "marker").to_numpy()
-            rows = rows[marker | (ts >= newest - max_late_ps)].reset_index(drop=True)
+            if max_late_ps is not None:
+                on_time = (rows["role"] == "marker").to_numpy() | (ts >= newest - max_late_ps)
+                rows, newest = rows[on_time].reset_index(drop=True), newest[on_time]
+            newest_before = np.append(before, newest)
 
         pairs = _align(rows, st)
         out = []
         evicted = 0
-        if max_wait_ps is not None and len(st.waiting) and len(rows):
-            stale = st.waiting["ts_ps"].to_numpy(dtype=np.int64) < int(rows["ts_ps"].max()) - max_wait_ps
-            evicted += int(stale.sum())
-            st.waiting = st.waiting[~stale].reset_index(drop=True)
-        if max_waiting is not None and len(st.waiting) > max_waiting:
-            over = len(st.waiting) - max_waiting
-            evicted += over
-            st.waiting = st.waiting.iloc[over:].reset_index(drop=True)
+        if (max_waiting is not None or max_wait_ps is not None) and len(rows):
+            pairs, evicted = _evict(pairs, rows, st, newest_before, max_waiting, max_wait_ps)
+        st.n_legs += int((rows["role"] == "leg").sum())
         pairs = pairs.sort_values("offset", kind="stable").reset_index(drop=True)
         hit = _hits(pairs, rows) if len(pairs) else np.array([], bool)
         poss, shots = _walk(pairs, rows, hit, st)
