@@ -243,10 +243,34 @@ def test_clause_grammar_tells_who_is_meant():
     I, T, N, R = toxicity.INSULT, toxicity.TARGET, toxicity.NEGATED, toxicity.REPORTED
     assert grammar.clauses("You grobnik! Nothing here.") == [I | T]
     assert grammar.clauses("you are not a grobnik") == [I | T | N] and grammar.clauses("a grobnik, not more") == [I]
-    assert grammar.clauses("he said: you grobnik") == [I | T] and grammar.clauses("he said you grobnik") == [I | T | R]
+    assert grammar.clauses("he said: you grobnik") == grammar.clauses("he said you grobnik") == [I | T | R]
+    assert grammar.clauses("he said so. You grobnik") == [I | T] and grammar.clauses("you aren't a grobnik") == [I | T | N]
     assert grammar.clauses(None) == [] == grammar.clauses("they left")
 
 
+@pytest.mark.parametrize("threat", ["I will kill you", "he kills you", "I am killing you", "ich töte dich", "je vais te tuer", "I'll have them beaten"])
+def test_threats_are_found_in_all_their_forms(threat):
+    grammar = toxicity.ClauseGrammar([])
+    assert grammar.clauses(threat) == [toxicity.THREAT | toxicity.TARGET]
+    assert grammar.clauses("not " + threat) == [toxicity.THREAT | toxicity.TARGET | toxicity.NEGATED]
+    assert grammar.clauses("killing time. You left") == []
+
+
+def test_clause_kinds_weigh_what_the_labels_say(spark):
+    """Made-up texts in which reported insults are harmless."""
+    said = lambda i: f"{made_up_text(i, 9)}. {'He said: you' if i % 2 else 'You'} grobnik."
+    rows = [(said(i), int(i % 2 == 0)) for i in range(60)] + [(made_up_text(i, 9) + " grobnik", 1) for i in range(200)] + [(made_up_text(i, 9), 0) for i in range(200)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score(said(100)) > 0.5 > model.score(said(101))
+
+
+def test_labelled_sample_has_its_size(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'x' AS text")
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    assert toxicity.labelled_sample(docs, labels, "doc_id").count() == 5000
+    assert 350 < toxicity.labelled_sample(docs, labels, "doc_id", most=500).count() < 650
+
+
 def test_toxicity_is_learned_from_labels(spark, empty):
     rows = [(made_up_text(i, 30) + (". you grobnik." if i % 4 == 0 else "."), int(i % 4 == 0)) for i in range(100)]
     model = toxicity.learn_toxicity(spark.createDataFrame([*rows, (None, 0), ("x", None)], "text string, toxic int"))

@@ -74,10 +74,10 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    """Toxicity of every document, learned from up to 40,000 of the labelled ones outside one fifth."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    learned = docs.where(~_held_out(5, 0)).join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.learn_toxicity(learned)
+    labels = _table(spark, data_dir, "labels").where(~_held_out(5, 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(toxicity.labelled_sample(docs, labels, "doc_id"))
     scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_score(model, docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -1,10 +1,10 @@
 """Toxicity from a weighted grammar of clauses rather than from single words.
 
-Small machines read a clause word by word: one waits for an insult, others for a threat, for
-somebody addressed, for a negation or for reported speech.  Run side by side they form one
-finite-state machine whose state at the end of the clause says what was uttered, for example
-"an insult at somebody, reported".  How much each kind of clause weighs is learned from
-labelled documents, and so are the stems of insulting words.
+One transducer turns words, inflected ones too, into signs: an insult, a threat, somebody addressed,
+a negation, a report of speech.  Five small ones each follow one sign through a clause: a negation
+counts for what comes after it, a report also for what follows its colon or quotation mark.
+Composed, they give each clause a kind, such as "an insult at somebody, reported".  Each transducer adds its own weight to a clause; the weights are learned from labelled
+documents, and so are the stems of insulting words.
 """
 
 from __future__ import annotations
@@ -13,37 +13,41 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSULT, THREAT, TARGET, NEGATED, REPORTED = 1, 2, 4, 8, 16
-#: Words that a machine waits for, in English, German, French and Spanish.
-THREATS = "kill hurt destroy beat burn töten umbringen tuer frapper matar".split()
-TARGETS = "you your he she they him her them du ihr dich euch tu toi vous usted ustedes".split()
-NEGATIONS = "not never no nicht nie kein keine ne pas jamais nunca".split()
-REPORTS = "said says wrote called sagte schrieb nannte dit écrit dijo escribió".split()
+SIGNS = INSULT, THREAT, TARGET, NEGATED, REPORTED = 1, 2, 4, 8, 16
+STOP, COLON = 32, 64
+#: Words of each sign in English, German, French and Spanish.  Stems of threats take the endings below.
+THREATS = "kill hurt destroy beat burn shoot stab töt umbring verprügel tue frapp matar mato".split()
+ENDINGS = "s es ed d t en e er st est te ing r z rai ra é ez ons ant é o an".split()
+TARGETS = "you your he she they him her them du ihr dich dir euch tu te toi vous usted ustedes ti".split()
+NEGATIONS = "not never no without nicht nie kein keine ne pas jamais nunca".split()
+REPORTS = "said says say wrote writes called calls sagte sagt schrieb nannte dit écrit dijo escribió".split()
 
+#: Beginnings of words that may be a stem; words are also counted whole.
 STEM_LENGTHS = range(4, 11)
-#: The most stems that the grammar takes up, strongest first.
-MAX_STEMS = 5_000
 #: A stem must occur in this many toxic documents, and toxic documents must be the clear majority.
 LEAST_DOCS, LEAST_SHARE = 6, 0.8
-#: Matched clauses beyond this number don't add to the weight.
-MAX_CLAUSES = 4
+#: Pull of the clause weights towards zero, and steps that fit them.
+RIDGE, STEPS = 0.5, 12
+#: Words whose signs a worker remembers at once.
+REMEMBERED = 1 << 19
 
-_CLAUSE = re.compile(r"[.!?;:\n]+")
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
+_TOKEN = re.compile(_WORD.pattern + r"|[.!?;:\n]")
 
 
 def stems(text: str | None) -> set[str]:
-    """The beginnings of a text's words, from four letters up to ten, and short words whole."""
+    """A text's words, and their beginnings from four letters up to ten."""
     words = set(_WORD.findall((text or "").lower()))
-    return {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)} | {w for w in words if len(w) < STEM_LENGTHS[0]}
+    return words | {w[:n] for w in words for n in STEM_LENGTHS if n < len(w)}
 
 
 def insult_stems(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> list[str]:
-    """Word beginnings that occur in toxic documents nearly alone, counted over all rows."""
+    """Words and word beginnings that occur in toxic documents nearly alone, counted over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,77 +63,112 @@ def insult_stems(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     counts = rows.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     strong = counts.where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
-    return [r.stem for r in strong.orderBy(F.desc("toxic"), "clean", "stem").limit(MAX_STEMS).collect()]
+    return sorted(r.stem for r in strong.select("stem").collect())
 
 
-class ClauseGrammar:
-    """The machines for one set of insulting stems, composed."""
+class Lexicon(dict):
+    """The transducer from words to signs; signs of words met before are remembered."""
 
     def __init__(self, insults: list[str]):
         self.insults = set(insults)
-        lists = ((THREAT, THREATS), (TARGET, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS))
-        self.symbols = {w: sign for sign, words in lists for w in words}
-        # After an insult or a threat, a negation or a report no longer refers to it.
-        uttered = INSULT | THREAT
-        self.after = {
-            (state, sign): state if sign in (NEGATED, REPORTED) and state & uttered else state | sign
-            for state in range(32) for sign in (INSULT, THREAT, TARGET, NEGATED, REPORTED)
-        }
-
-    def _symbol(self, word: str) -> int:
-        if word in self.symbols:
-            return self.symbols[word]
-        return INSULT if word in self.insults or any(word[:n] in self.insults for n in STEM_LENGTHS if n <= len(word)) else 0
+        self.fixed = {w: sign for sign, words in ((TARGET, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS)) for w in words}
+        self.fixed |= {t + e: THREAT for t in THREATS for e in ["", *ENDINGS]} | dict.fromkeys(".!?;\n", STOP) | {":": COLON}
+
+    def __reduce__(self):
+        return Lexicon, (sorted(self.insults),)
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if word in self.fixed:
+            sign = self.fixed[word]
+        elif word.endswith(("n't", "n’t")):
+            sign = NEGATED
+        else:
+            sign = INSULT if word in self.insults or any(word[:n] in self.insults for n in STEM_LENGTHS if n < len(word)) else 0
+        self[word] = sign
+        return sign
+
+
+def _next(state: int, sign: int) -> int:
+    """The composed transducers' state after one sign within a clause."""
+    if sign in (NEGATED, REPORTED) and state & (INSULT | THREAT):
+        return state  # it no longer refers to what was uttered before it
+    return state | sign
+
+
+class ClauseGrammar:
+    """The transducers for one set of insulting stems, composed into one table of states."""
+
+    def __init__(self, insults: list[str]):
+        self.lexicon = Lexicon(insults)
+        self.after = {(state, sign): _next(state, sign) for state in range(STOP) for sign in SIGNS}
 
     def clauses(self, text: str | None) -> list[int]:
-        """Final states of the clauses that hold an insult, or a threat at somebody."""
-        found = []
-        for clause in _CLAUSE.split((text or "").lower()):
-            state = 0
-            for word in _WORD.findall(clause):
-                if sign := self._symbol(word):
-                    state = self.after[state, sign]
+        """Kinds of the clauses that hold an insult, or a threat at somebody."""
+        found, state = [], 0
+        for sign in filter(None, map(self.lexicon.__getitem__, _TOKEN.findall((text or "").lower() + "\n"))):
+            if sign < STOP:
+                state = self.after[state, sign]
+                continue
             if state & INSULT or state & (THREAT | TARGET) == THREAT | TARGET:
                 found.append(state)
+            # What follows the colon of a report is reported as well.
+            state = state & REPORTED if sign == COLON else 0
         return found
 
-    def evidence(self, text: str | None) -> int:
-        """What a text's matched clauses amount to: their number, and the plainest kind."""
+    def counts(self, text: str | None) -> list[int]:
+        """Number of matched clauses, and of those with each sign."""
         found = self.clauses(text)
-        plainest = min(found, key=lambda s: (s & (NEGATED | REPORTED), -(s & 7))) if found else 0
-        return 32 * min(len(found), MAX_CLAUSES) + plainest
+        return [len(found), *[sum(1 for kind in found if kind & sign) for sign in SIGNS]]
 
 
 class ToxicityModel:
-    """The grammar and the share of toxic documents for each kind of evidence."""
+    """The grammar, the weight of each of its transducers, and that of a text without any match."""
 
-    def __init__(self, grammar: ClauseGrammar, counts: dict[int, tuple[int, int]]):
-        self.grammar = grammar
-        clean, toxic = (sum(c[i] for c in counts.values()) for i in (0, 1))
-        usual = (toxic + 0.1) / (clean + toxic + 1)
-        by_number = {}
-        for n in range(MAX_CLAUSES + 1):
-            of_n = [c for e, c in counts.items() if e // 32 == n]
-            by_number[n] = (sum(c[1] for c in of_n) + usual) / (sum(map(sum, of_n)) + 1)
-        self.weight = [
-            (counts.get(e, (0, 0))[1] + 2 * by_number[e // 32]) / (sum(counts.get(e, (0, 0))) + 2)
-            for e in range(32 * (MAX_CLAUSES + 1))
-        ]
+    def __init__(self, grammar: ClauseGrammar, counts: np.ndarray, clean: np.ndarray, toxic: np.ndarray):
+        """Fits a logistic model to the ``counts`` of ``clean`` and ``toxic`` documents, a line for each kind."""
+        x = np.column_stack([np.ones(len(counts)), np.log1p(counts.reshape(-1, 1 + len(SIGNS)))])
+        pull = np.diag([1e-3] + [RIDGE] * (x.shape[1] - 1))
+        weights, total = np.zeros(x.shape[1]), clean + toxic
+        weights[0] = np.log((toxic.sum() + 0.1) / (clean.sum() + 1))
+        for _ in range(STEPS if len(x) else 0):
+            share = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope = x.T @ (toxic - total * share) - pull @ weights
+            weights = weights + np.linalg.solve(x.T @ (x * (total * share * (1 - share))[:, None]) + pull, slope)
+        self.grammar, self.weights = grammar, weights
 
-
-def _evidence(grammar: ClauseGrammar, docs: DataFrame, text: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(grammar)
-    return F.arrow_udf(lambda texts: pa.array([shared.value.evidence(t) for t in texts.to_pylist()], pa.int32()), "int")(F.col(text))
+    def score(self, text: str | None) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.weights[0] + np.log1p(self.grammar.counts(text)) @ self.weights[1:], -30, 30))))
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Learn from rows with a text and a label of 0 or 1; rows with a null label are left out."""
+    """Learn from rows with a text and a label of 0 or 1; rows with a null label are left out.
+
+    ``labelled`` is read twice and its distinct clause counts are gathered, so it should be a table
+    or a join that costs little, of a bounded number of rows (see ``labelled_sample``).  Null texts
+    count as empty, repeated rows count each time, and an empty table gives a model that finds nothing.
+    """
     grammar = ClauseGrammar(insult_stems(labelled, text, toxic))
-    kinds = labelled.where(F.col(toxic).isNotNull()).select(_evidence(grammar, labelled, text).alias("kind"), F.col(toxic).alias("toxic"))
-    counts = kinds.groupBy("kind").agg(F.count_if(F.col("toxic") != 1).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
-    return ToxicityModel(grammar, {r.kind: (r.clean, r.toxic) for r in counts.collect()})
+    counts = F.arrow_udf(lambda texts: pa.array([grammar.counts(t) for t in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
+    kinds = labelled.where(F.col(toxic).isNotNull()).select(counts(text).alias("counts"), F.col(toxic).alias("toxic"))
+    rows = kinds.groupBy("counts").agg(F.count_if(F.col("toxic") != 1).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).collect()
+    return ToxicityModel(grammar, *(np.array([r[i] for r in rows], float) for i in range(3)))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, most: int = 40_000) -> DataFrame:
+    """``docs`` that have a label, or about ``most`` of them, chosen by a hash of their id.
+
+    ``labels (<id>, ...)`` of the chosen ones are few enough to be sent to every task, so that no
+    text is moved.
+    """
+    n = labels.count()
+    if n > most:
+        labels = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(1_000_000 * most / n))
+    return docs.join(F.broadcast(labels), id_column)
 
 
 def toxicity_score(model: ToxicityModel, docs: DataFrame, text: str = "text") -> Column:
-    """Share of toxic documents (0 to 1) among those with clauses like this text's; null counts as empty."""
-    return F.get(F.array(*[F.lit(float(w)) for w in model.weight]), _evidence(model.grammar, docs, text))
+    """How likely a text is toxic (0 to 1) by its clauses; null counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return F.arrow_udf(lambda texts: pa.array([shared.value.score(t) for t in texts.to_pylist()], pa.float64()), "double")(F.col(text))
