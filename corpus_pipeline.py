@@ -1,6 +1,8 @@
 """Preparation of a training corpus: filter, deduplicate, decontaminate, encode.
 
-Each stage takes what the one before kept, stored as Parquet, and the folder of the tables.
+Each stage takes what the one before kept, stored as Parquet, and the folder of the tables.  Null
+texts count as empty and fail the quality rules, of repeated rows one stays, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, linedup, quality, simhash
+from touchline.llm.text import spaced_words
 from touchline.sources.tables import cut_lineage, ship_package
 
 
@@ -19,10 +22,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.filter_quality(docs)
 
 
+#: A document goes when line dedup leaves it fewer words than this, or a smaller share of its words.
+LEAST_WORDS, LEAST_SHARE = 50, 0.2
+
+
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; one with nothing else left goes."""
-    cleaned = linedup.drop_repeated_lines(docs, removed="_removed")
-    left = cleaned.where((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without passages that an earlier one has.
+
+    What is left of a copy with a few changed lines is no document any more: one that lost a passage
+    and has under 50 words left, or under a fifth of its words, goes.
+    """
+    count = lambda: F.size(spaced_words(F.col("text")))
+    cleaned = linedup.drop_repeated_lines(docs.withColumn("_words", count()), removed="_removed")
+    left = cleaned.where((F.col("_removed") == 0) | (count() >= F.greatest(F.lit(LEAST_WORDS), LEAST_SHARE * F.col("_words"))))
     n_chars = F.when(F.col("_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return left.withColumn("n_chars", n_chars).select(*docs.columns)
 

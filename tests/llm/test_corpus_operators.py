@@ -193,6 +193,54 @@ def test_repeated_passages_of_short_lines_are_found(spark):
     assert [got[100 + k].text for k in range(40)] == ["\n".join(around(k, 1)) for k in range(40)]
 
 
+def test_chunks_are_cut_alike_wherever_a_passage_stands():
+    """Every run of lines with 30 words or more holds a whole chunk that only its own lines decide."""
+    draw = np.random.default_rng(8)
+    for _ in range(60):
+        lines = [made_up_text(int(draw.integers(9999)), int(draw.choice([0, 1, 2, 5, 14, 15, 16, 29, 40]))) for _ in range(draw.integers(1, 30))]
+        chunks = linedup._outline("\n".join(lines))[2]
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if lines[a] and lines[b - 1] and sum(len(x.split()) for x in lines[a:b]) >= 30:
+                    alone = {(i + a, j + a, h) for i, j, h in linedup._outline("\n".join(lines[a:b]))[2]}
+                    assert alone & set(chunks)
+
+
+def test_repeated_passages_equal_a_search_of_all_runs(spark):
+    """Texts put together at random from few made-up lines, Chinese ones too, so that much repeats."""
+    draw = np.random.default_rng(9)
+    han = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏闰余成岁律吕调阳云腾致雨露结为霜"
+    pool = ["", *[made_up_text(i, int(draw.choice([1, 4, 9, 14, 20, 35]))) for i in range(30)],
+            *["".join(draw.choice(list(han), int(draw.choice([8, 20, 70])))) for _ in range(20)]]
+    rows, own = [], 0
+    for i in range(80):
+        lines = []
+        while len(lines) < draw.integers(1, 25):
+            at = int(draw.integers(len(pool)))
+            lines += pool[at : at + int(draw.integers(1, 7))] if draw.random() < 0.7 else [f"own {(own := own + 1)}"]
+        rows.append((i, "\n".join(lines)))
+    # Earlier runs of lines with 30 words or more, each tried at every later place.
+    seen, want = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        sizes = [linedup.line_size(x) for x in lines]
+        for b in range(1, len(lines) + 1):
+            runs = [a for a in range(b) if sizes[a] and sizes[b - 1] and (sum(sizes[a:b]) >= 30)]
+            for a in runs:
+                if tuple(lines[a:b]) in seen:
+                    gone |= set(range(a, b))
+            seen |= {tuple(lines[a:b]) for a in runs}
+        want[i] = gone
+    assert sum(map(len, want.values())) > 100
+    got = by_id(linedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    for i, text in rows:
+        left = collections.Counter(line for k, line in enumerate(text.split("\n")) if k not in want[i])
+        # Lines repeated alone may go as well, where several in a row have 30 words.
+        assert collections.Counter(got[i].text.split("\n")) - collections.Counter([""]) <= left
+        assert got[i].removed_lines >= len(want[i])
+        assert {x for x in text.split("\n") if x.startswith("own")} <= set(got[i].text.split("\n"))
+
+
 def test_marks_keep_every_wanted_row(spark):
     rows = spark.range(5000).selectExpr("nullif(id, 7) AS doc_id", "id * 31 AS key", "'t' AS text")
     wanted = rows.where("key % 310 = 217 OR key % 93 = 0").selectExpr("doc_id AS a", "key AS b")

@@ -1,16 +1,21 @@
 """Removal of passages of lines that occur in several documents, or twice in one.
 
-A passage is a run of lines with a least number of words.  For every line the shortest passage
-that starts there and the shortest that ends there are compared.  Together these cover any
-repeated passage, however long it is, whatever its lines look like and whatever stands around
-it.  Longer lines are compared alone too, as a passage may be put together from several
-documents.  Of equal pieces the first stays; the others go after a comparison of bytes.
+Texts are cut into chunks of lines where a rolling hash over the hashes of neighbouring lines is
+smallest, so that a passage is cut alike wherever it stands, and any passage of a least number of
+words holds a whole chunk.  Chunks that occur only once, nearly all of most texts, are left alone.
+Around the others the text is compared line by line: for every line the shortest passage that
+starts there and the shortest that ends there.  Together these cover a repeated passage from its
+first line to its last, whatever stands around it.  Longer lines are compared alone too, as a
+passage may be put together from several documents.  Of equal pieces the first stays; the others
+go after a comparison of bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -18,21 +23,82 @@ from pyspark.sql import functions as F
 
 from touchline.sources.tables import cut_lineage
 
-#: Lines with fewer words are not compared alone; repeated lines in a row with fewer are not removed.
-LEAST_LINE, LEAST_PASSAGE = 8, 30
-#: Words of 64 bits that mark which documents hold an original; so many rows are broadcast at most.
+#: Repeated lines in a row with fewer words are not removed.
+LEAST_PASSAGE = 30
+#: Words of a chunk, at least.  A window of as many words before it decides where it starts, so that
+#: both fit into the shortest passage.  Lines with fewer words are not compared alone.
+LEAST_CHUNK = LEAST_PASSAGE // 2
+#: Words of 64 bits that mark which documents hold an original, or which chunks occur twice.
 MARK_WORDS = 1 << 20
+#: Multiplier of the rolling hash, and the bits it keeps.
+STEP, BITS = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
+#: Scripts written without spaces; two of their characters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 
-def line_pieces(text: str | None) -> list[tuple[int, int, int]]:
+
+def line_size(line: str) -> int:
+    """Words of a line; at least 1 unless it is blank."""
+    words = len(line.split())
+    return words if line.isascii() else words + len(_UNSPACED.findall(line)) // 2
+
+
+def line_chunks(words: list[tuple[int, int]], hashes: list[int]) -> list[tuple[int, int, int]]:
+    """Chunks as first line, line after the last, and rolling hash.
+
+    ``words`` numbers the lines that are not blank, with their sizes.  From each of them the shortest
+    run of lines with enough words is hashed.  Of the runs that start within a window of as many
+    words the one with the smallest hash is a chunk.
+    """
+    runs, total, rolling, end = [], 0, 0, 0
+    for k, (line, size) in enumerate(words):
+        while end < len(words) and total < LEAST_CHUNK:
+            for i in range(words[end - 1][0] + 1 if end > k else words[end][0], words[end][0] + 1):
+                rolling = (rolling * STEP + hashes[i]) & BITS
+            total += words[end][1]
+            end += 1
+        if total < LEAST_CHUNK:
+            break
+        last = words[end - 1][0]
+        runs.append(((rolling ^ rolling >> 31) * STEP & BITS, line, last + 1))
+        total -= size
+        # The line, and blank ones up to the next, leave the rolling hash.
+        for i in range(line, words[k + 1][0] if end > k + 1 else last + 1):
+            rolling = (rolling - hashes[i] * pow(STEP, last - i, 1 << 64)) & BITS
+    chosen, total, end = set(), 0, 0
+    for k in range(len(runs)):
+        while end < len(runs) and total < LEAST_CHUNK:
+            total += words[end][1]
+            end += 1
+        if total < LEAST_CHUNK:
+            break
+        chosen.add(min(runs[k:end]))
+        total -= words[k][1]
+    return sorted((a, b, h) for h, a, b in chosen)
+
+
+def _outline(text: str | None) -> tuple[list[tuple[int, int]], bytes, list[tuple[int, int, int]]]:
+    """Sizes of the lines that are not blank, hashes of all lines, and the chunks."""
+    lines = (text or "").split("\n")
+    hashes = b"".join(xxhash.xxh64_digest(line.encode()) for line in lines)
+    words = [(i, n) for i, line in enumerate(lines) if (n := line_size(line))]
+    return words, hashes, line_chunks(words, np.frombuffer(hashes, ">u8").tolist())
+
+
+def line_pieces(text: str | None, repeated: Callable[[np.ndarray], np.ndarray]) -> list[tuple[int, int, int]]:
     """Pieces to compare: first line, number of lines, and hash of their bytes.
 
-    No piece starts or ends with a line without words.
+    Each holds a chunk that is ``repeated``.  No piece starts or ends with a line without words.
     """
-    lines = (text or "").encode().split(b"\n")
-    words = [(i, n) for i, line in enumerate(lines) if (n := len(line.split()))]
-    hashes = b"".join(map(xxhash.xxh64_digest, lines))
-    runs = {(i, i + 1) for i, n in words if n >= LEAST_LINE}
+    words, hashes, chunks = _outline(text)
+    if not chunks or not (twice := repeated(np.array([h for *_, h in chunks], np.uint64))).any():
+        return []
+    # From each line on, the nearest end of a repeated chunk.
+    near, nearest = [0] * (len(hashes) // 8), len(hashes)
+    ends = {a: b for (a, b, _), t in zip(chunks, twice) if t}
+    for i in range(len(near) - 1, -1, -1):
+        near[i] = nearest = min(nearest, ends.get(i, nearest))
+    runs = {(i, i + 1) for i, n in words if n >= LEAST_CHUNK}
     first = started = total = 0
     for last, n in words:
         total += n
@@ -43,7 +109,26 @@ def line_pieces(text: str | None) -> list[tuple[int, int, int]]:
             # The shortest passage that ends here, and those from earlier lines that had too few words until now.
             runs.update((words[k][0], last + 1) for k in range(min(started, first), first + 1))
             started = first + 1
-    return [(a, b - a, xxhash.xxh64_intdigest(hashes[8 * a : 8 * b]) - (1 << 63)) for a, b in sorted(runs)]
+    return [(a, b - a, xxhash.xxh64_intdigest(hashes[8 * a : 8 * b]) - (1 << 63)) for a, b in sorted(runs) if near[a] <= b]
+
+
+def repeated_chunks(docs: DataFrame, text: str) -> np.ndarray:
+    """A bitmap of fixed size that marks every chunk that occurs twice.
+
+    The more chunks repeat, the more others it marks as well; those cost a comparison, no more.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [h for t in batch["text"].to_pylist() for *_, h in _outline(t)[2]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64))], ["chunk"])
+
+    chunks = docs.select(F.col(text).alias("text")).mapInArrow(cut, "chunk bigint")
+    twice = chunks.groupBy("chunk").count().where("count > 1").select(F.expr(f"chunk & {64 * MARK_WORDS - 1}L").alias("place"))
+    words = twice.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+    marks, found = np.zeros(MARK_WORDS, np.uint64), words.toPandas()
+    marks[found["word"].to_numpy(int)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return marks
 
 
 def marked_rows(rows: DataFrame, marking: DataFrame, row_key: list[Column], mark_key: list[Column]) -> DataFrame:
@@ -71,7 +156,7 @@ def drop_repeats(text: str | None, repeats: list[dict] | None) -> tuple[str | No
     for i in sorted(gone):
         if i - 1 not in gone:  # a run of repeated lines starts
             end = next(k for k in range(i, len(lines) + 1) if k not in gone)
-            if sum(len(lines[k].split()) for k in range(i, end)) < LEAST_PASSAGE:
+            if sum(line_size(lines[k]) for k in range(i, end)) < LEAST_PASSAGE:
                 gone.difference_update(range(i, end))
     return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
@@ -84,10 +169,15 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     the same id and the same text are treated alike, as one.
     """
     key = F.xxhash64(F.col(text))
+    marks = docs.sparkSession.sparkContext.broadcast(repeated_chunks(docs, text))
+
+    def repeated(chunks: np.ndarray) -> np.ndarray:
+        place = chunks & np.uint64(64 * MARK_WORDS - 1)
+        return marks.value[place // np.uint64(64)] >> place % np.uint64(64) & np.uint64(1) == 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [line_pieces(t) for t in batch["text"].to_pylist()]
+            found = [line_pieces(t, repeated) for t in batch["text"].to_pylist()]
             of = [i for i, p in enumerate(found) for _ in p]
             at, n, hashes = zip(*(p for pieces in found for p in pieces)) if of else ((), (), ())
             yield pa.RecordBatch.from_arrays(
