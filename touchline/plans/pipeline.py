@@ -19,7 +19,7 @@ from touchline.operators import possession as possession_ops
 from touchline.operators import prepare as prepare_ops
 from touchline.operators import shots as shot_ops
 from touchline.functions.geometry import load_goal_boxes
-from touchline.sources.tables import Tables, cut_lineage
+from touchline.sources.tables import Tables, cut_lineage, ship_package
 
 
 class MatchPipeline:
@@ -33,6 +33,7 @@ class MatchPipeline:
     ):
         """``skip_misplaced`` leaves periods with a marker before their start out of the feed
         (they are listed in ``prepared.failed``) instead of failing the job."""
+        ship_package(spark)  # shots are walked in Python workers
         self.skip_misplaced = skip_misplaced
         self.spark = spark
         self.data_dir = data_dir
