@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions import geometry
+from touchline.operators import validation
 from touchline.plans import preparation
 from touchline.sources.wire import decode_frame
 from touchline.streaming import jobs, topic_state
@@ -39,6 +40,20 @@ def test_marker_before_its_period_fails_the_job(spark, small_dir, tmp_path):
     assert listed.count() == preparation.interruption_events(spark, str(tmp_path)).count() > 0
 
 
+def test_an_unreadable_time_does_not_shift_later_intervals(spark):
+    """An annotation file made up for the test."""
+    path = "oracle/match_1/Ball Possession/1st Half/Ann.csv"
+    times = ["00:00:01", "00:0x:02", "00:00:05", "00:00:09", "00:01:00"]
+    text = ["event_id;event_name;event_time_real;event_counter;comment", *[f"{i};Ann;{t};1;" for i, t in enumerate(times)]]
+    lines = spark.createDataFrame([(path, i, x) for i, x in enumerate(text, start=1)], "path string, line_no int, line string")
+    periods = spark.createDataFrame([(1, 1, 0, 0, 30 * 10**12)], "match_id bigint, period int, start_ps bigint, delay_ps bigint, cutoff_ps bigint")
+    names = spark.createDataFrame([(1, "x", "y")], "match_id bigint, alias string, player string")
+    args = lines, periods, names, names.select("match_id", "player")
+    got = {r.n: (r.begin_ps, r.end_ps) for r in validation.annotation_intervals(*args).collect()}
+    assert got == {1: (10**12, None), 2: (5 * 10**12, 9 * 10**12)}
+    assert [r.annotated_s for r in validation.annotated_possession(*args).collect()] == [4.0]
+
+
 def test_late_limit_loses_no_match(spark, mid_dir, tmp_path):
     """A second match whose clock lags far behind keeps its rows."""
     for name in ("sensors", "players", "periods"):

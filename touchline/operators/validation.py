@@ -59,9 +59,13 @@ def possession_files(lines: DataFrame, aliases: DataFrame, players: DataFrame) -
 
 
 def annotation_intervals(lines: DataFrame, periods: DataFrame, aliases: DataFrame, players: DataFrame) -> DataFrame:
-    """Begin/End intervals of every possession file, after the coverage cutoff."""
-    d = clocked_lines(lines, periods).where(F.col("kind") == "possession")
-    kept = d.where(F.col("clock_ps") <= F.col("cutoff_ps"))
+    """Begin/End intervals of every possession file, after the coverage cutoff.
+
+    A marker whose time cannot be read keeps its place, so that the ones after it still pair up;
+    its own interval has a null there and adds nothing to the player's time.
+    """
+    d = clocked_lines(lines, periods).where((F.col("kind") == "possession") & F.col("cutoff_ps").isNotNull())
+    kept = d.where(F.col("clock_ps").isNull() | (F.col("clock_ps") <= F.col("cutoff_ps")))
     w = Window.partitionBy("path").orderBy("line_no")
     kept = kept.withColumn("_i", F.row_number().over(w))
     kept = kept.withColumn("n", ((F.col("_i") + 1) / 2).cast("int"))

@@ -365,7 +365,7 @@ kept AS (
     FROM clocked c
     JOIN resolved r ON r.path = c.path
     JOIN periods_ p ON p.match_id = r.match_id AND p.period = r.period
-    WHERE NOT (c.clock_ps > p.cutoff_ps)
+    WHERE c.clock_ps IS NULL OR c.clock_ps <= p.cutoff_ps
 ),
 intervals AS (
     SELECT b.match_id, b.period, b.path, CAST((b.k + 1) / 2 AS INTEGER) AS n, b.player,
