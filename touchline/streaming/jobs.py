@@ -15,6 +15,7 @@ batch replayed after a failure replaces its own output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,37 +196,53 @@ def live_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-topic scans
 
 
-def _scanned(run: LiveRun) -> DataFrame:
+def _scan(run: LiveRun, name: str, result: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """What ``result`` makes of the scanned rows of each micro-batch (see ``topic_scan``).
+
+    The topics' state is a small table, with a version for each micro-batch.  One that is repeated
+    after a failure starts from the same version and replaces its own output.
+    """
+    spark = run.spark
+    sink, states = run.path("sinks", name), run.path("state", name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            before = spark.read.schema(topic_scan.STATE_SCHEMA).parquet(os.path.join(states, f"v={batch_id - 1:012d}"))
+        else:
+            before = spark.createDataFrame([], topic_scan.STATE_SCHEMA)
+        batch.persist()
+        try:
+            scanned, after = topic_scan.scan_batch(batch, before)
+            after.write.mode("overwrite").parquet(os.path.join(states, f"v={batch_id:012d}"))
+            result(scanned).write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id:012d}"))
+        finally:
+            batch.unpersist()
+
     rows = S.usable(S.decoded(run.stream())).select(*K, "offset", "sid", "ts_ps")
-    return rows.groupBy(*K).applyInPandasWithState(
-        topic_scan.scan, topic_scan.OUTPUT_SCHEMA, topic_scan.STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    run.run(rows.writeStream.foreachBatch(write).outputMode("append"), name)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(sink).drop("batch")
 
 
 def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings with event time and a lateness flag; nothing is dropped."""
-    run = _fresh(spark, data_dir)
-    out = _scanned(run).select(
-        "offset", *K, "sid", "ts_ps", S.event_time(F.col("ts_ps")).alias("event_time"),
-        F.coalesce(F.col("ts_ps") <= F.col("max_before"), F.lit(False)).alias("late"),
-    )
-    _file_sink(out, run, "event_time")
-    return run.read("sinks", "event_time").select(
-        "offset", "match_id", "period", "sid", "ts_ps", "event_time", "late"
+    late = F.coalesce(F.col("ts_ps") <= F.col("max_before"), F.lit(False))
+    return _scan(
+        _fresh(spark, data_dir), "event_time",
+        lambda rows: rows.select("offset", *K, "sid", "ts_ps", S.event_time(F.col("ts_ps")).alias("event_time"), late.alias("late")),
+        "offset bigint, match_id bigint, period int, sid bigint, ts_ps bigint, event_time timestamp, late boolean",
     )
 
 
 def stream_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed rows whose timestamp does not rise strictly over the previous row."""
-    run = _fresh(spark, data_dir)
     prev = F.coalesce(F.col("prev_ts"), F.lit(0))
-    out = _scanned(run).where(F.col("ts_ps") <= prev).select(
-        "offset", *K, "sid", "ts_ps", prev.alias("prev_ts_ps"), (prev - F.col("ts_ps")).alias("back_ps")
-    )
-    _file_sink(out, run, "order_audit")
-    return run.read("sinks", "order_audit").select(
-        "offset", "match_id", "period", "sid", "ts_ps", "prev_ts_ps", "back_ps"
+    return _scan(
+        _fresh(spark, data_dir), "order_audit",
+        lambda rows: rows.where(F.col("ts_ps") <= prev).select(
+            "offset", *K, "sid", "ts_ps", prev.alias("prev_ts_ps"), (prev - F.col("ts_ps")).alias("back_ps")),
+        "offset bigint, match_id bigint, period int, sid bigint, ts_ps bigint, prev_ts_ps bigint, back_ps bigint",
     )
 
 
@@ -234,21 +251,13 @@ def stream_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each micro-batch appends its own counts; the current profile is their sum.
     """
-    run = _fresh(spark, data_dir)
     bucket = floor_div(F.col("ts_ps") - F.col("first_ts"), PS_PER_SECOND) + 1
-    scanned = _scanned(run).select(*K, bucket.alias("bucket"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*K, "bucket").count().write.mode("overwrite").parquet(
-            run.path("sinks", "rate_profile", f"batch={batch_id:012d}")
-        )
-
-    run.run(scanned.writeStream.foreachBatch(write).outputMode("append"), "rate_profile")
-    counts = run.spark.read.schema("match_id bigint, period int, bucket bigint, count bigint, batch bigint")
-    p = run.path("sinks", "rate_profile")
-    if not path_exists(run.spark, p):
-        return run.spark.createDataFrame([], "match_id bigint, period int, bucket bigint, n bigint")
-    return counts.parquet(p).groupBy(*K, "bucket").agg(F.sum("count").cast("bigint").alias("n"))
+    counts = _scan(
+        _fresh(spark, data_dir), "rate_profile",
+        lambda rows: rows.groupBy(*K, bucket.alias("bucket")).agg(F.count("*").alias("n")),
+        "match_id bigint, period int, bucket bigint, n bigint",
+    )
+    return counts.groupBy(*K, "bucket").agg(F.sum("n").alias("n"))
 
 
 def stream_interruption_state(spark: SparkSession, data_dir: str) -> DataFrame:

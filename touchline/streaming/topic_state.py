@@ -176,7 +176,18 @@ def _walk(pairs: pd.DataFrame, rows: pd.DataFrame, hit: np.ndarray, st: TopicSta
 
     poss = []   # (seq, ts, player, time, hits)
     shots = []  # (row index of the ball, shooter)
-    for i in range(len(pairs)):
+    # Other pairs than hits and the first ones of a pause only matter while a shot is active.
+    events = np.flatnonzero(hit | (interrupted & ~np.append(False, interrupted[:-1])))
+    i = -1
+    while True:
+        i += 1
+        if not st.shot_active:
+            at = np.searchsorted(events, i)
+            if at == len(events):
+                break
+            i = int(events[at])
+        elif i >= len(pairs):
+            break
         ts = int(ball_ts[i])
         if interrupted[i]:
             st.last_who = None
