@@ -258,8 +258,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_readings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the curated readings as a table partitioned by match and period."""
-    clean_readings(spark, data_dir).write.mode("overwrite").partitionBy("match_id", "period").parquet(out_dir)
+    """Write the curated readings as a new table partitioned by match and period."""
+    clean_readings(spark, data_dir).write.partitionBy("match_id", "period").parquet(out_dir)
 
 
 __all__ = [
