@@ -6,14 +6,14 @@ setting, never as a loop of jobs: only the rows a setting changes are replicated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import parse_annotation_clock
 from touchline.functions.constants import PAUSE_SID, PERIOD_KEY, PS_PER_SECOND
 from touchline.functions.geometry import is_hit
 from touchline.operators import validation as v
-from touchline.operators.chunks import CHUNK, carry, chunk_of, running
+from touchline.operators.chunks import CHUNK, carry, chunk_of, lag_across_chunks, running
 from touchline.operators.possession import possession_totals, updates_from_events
 from touchline.operators.prepare import interruption_events as marker_events
 from touchline.operators.prepare import marker_targets
@@ -155,62 +155,60 @@ DELAY_CANDIDATES = 25
 GIVEN_DELAY = -1
 
 
-def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interruption clock delay that minimises possession error, per match period.
+def _frames_after(frames: DataFrame, pauses: DataFrame, chunk_rows: int) -> DataFrame:
+    """``pauses`` with ``frame``: the first frame at or after ``target_seq``, as a struct.
 
-    Only the interruption state of each frame depends on the delay, so frames are
-    replicated per candidate and re-flagged with an as-of join against that candidate's
-    markers; hits and pairs are computed once.
+    An as-of join: frames and pauses are walked together, backwards, in chunks of feed positions.
+    """
+    frame = F.struct("ball_seq", "pos", "seq", CHUNK, "ball_ts")
+    both = frames.select(*K, F.col("ball_seq").alias("_at"), F.lit(1).alias("_typ"), frame.alias("frame")).unionByName(
+        pauses.withColumn("_at", F.col("target_seq")).withColumn("_typ", F.lit(0)), allowMissingColumns=True
+    ).withColumn("_part", chunk_of(F.col("_at"), chunk_rows))
+    first = both.groupBy(*K, "_part").agg(F.min("frame").alias("_first"))
+    first = carry(first, K, [("_later", "_first", "next")], "_part").select(*K, "_part", "_later")
+    backwards = running(K, [F.col("_at").desc(), F.col("_typ").desc()], "_part")
+    near = both.withColumn("_near", F.last("frame", ignorenulls=True).over(backwards)).where("_typ = 0")
+    return near.join(first, [*K, "_part"]).select(*pauses.columns, F.coalesce("_near", "_later").alias("frame"))
+
+
+def delay_scores(p: MatchPipeline) -> DataFrame:
+    """Possession errors of every candidate delay (``cand``; ``GIVEN_DELAY`` is the stored one).
+
+    Pairs, hits and frames are computed once.  A candidate only decides which hits fall into a
+    pause, and the one frame at which each pause makes the last hitter forgotten.
     """
-    p = MatchPipeline(spark, data_dir)
     t = p.tables
+    keys = [*K, "cand"]
     cands = F.explode(F.array(*[F.lit(i) for i in [GIVEN_DELAY, *range(DELAY_CANDIDATES)]]))
     base = marker_events(t.annotation_lines, t.periods)
     per = t.periods.select(*K, "start_ps", "delay_ps")
     m = base.select(*K, "n", "sid", "clock_ps").withColumn("cand", cands).join(per, K, "inner")
     delay = F.when(F.col("cand") == GIVEN_DELAY, F.col("delay_ps")).otherwise(F.col("cand") * F.lit(DELAY_STEP_PS))
     m = m.select(*K, "cand", "n", "sid", (F.col("clock_ps") - delay + F.col("start_ps")).alias("ts_ps"))
-    # Stages read more than once are stored, so the wide per-candidate plan runs once.
     placed = cut_lineage(marker_targets(t.readings, t.periods, m, "cand", p.chunk_rows))
-
-    fr = _frame_events(p).withColumn("cand", cands)
-    # As-of join per (match period, candidate): the last marker merged at or before the ball.
-    chunk_rows = p.chunk_rows
-    keys = [*K, "cand"]
-    u = fr.select(
-        *keys, F.col("ball_seq").alias("_key"), F.lit(1).alias("_typ"), F.lit(None).cast("int").alias("n"),
-        F.lit(None).cast("boolean").alias("_flag"), "ball_seq",
-    ).unionByName(
-        placed.select(
-            *keys, F.col("target_seq").alias("_key"), F.lit(0).alias("_typ"), "n",
-            (F.col("sid") == PAUSE_SID).alias("_flag"), F.lit(None).cast("bigint").alias("ball_seq"),
-        )
-    ).withColumn(CHUNK, chunk_of(F.col("_key"), chunk_rows))
-    u = cut_lineage(
-        u.withColumn("_local", F.last("_flag", ignorenulls=True).over(running(keys, ["_key", "_typ", "n"])))
-    )
-    last_flag = u.groupBy(*keys, CHUNK).agg(
-        F.max_by("_flag", F.when(F.col("_typ") == 0, F.struct("_key", "n"))).alias("_c_flag")
-    )
-    last_flag = carry(last_flag, keys, [("_before", "_c_flag", "last")]).select(*keys, CHUNK, "_before")
-    flags = (
-        u.where(F.col("_typ") == 1)
-        .join(last_flag, [*keys, CHUNK], "inner")
-        .select(*keys, "ball_seq", F.coalesce("_local", "_before", F.lit(False)).alias("interrupted_c"))
-    )
-    fr = cut_lineage(fr.join(flags, [*keys, "ball_seq"], "inner"))
-
-    stopped = fr.where("interrupted_c").select(
-        *keys, CHUNK, "pos", "seq", F.lit(None).cast("string").alias("who"), "ball_ts"
-    )
-    live_frames = fr.where(~F.col("interrupted_c")).select(*keys, "ball_seq")
+    # A pause lasts until the reading before which the next marker stands.
+    until = F.lead("target_seq").over(Window.partitionBy(*keys).orderBy("target_seq", "n"))
+    pauses = placed.withColumn("until_seq", until).where(F.col("sid") == PAUSE_SID).select(*keys, "target_seq", "until_seq")
+
+    inside = lambda seq: F.coalesce(seq < F.col("until_seq"), F.lit(True))
+    stopped = _frames_after(_frame_events(p), pauses, p.chunk_rows).where(
+        F.col("frame").isNotNull() & inside(F.col("frame.ball_seq"))
+    ).select(*keys, "frame.chunk", "frame.pos", "frame.seq", F.lit(None).cast("string").alias("who"), "frame.ball_ts")
     hits = p.hit_pairs.where("hit").select(
         *K, CHUNK, "pos", "seq", F.col("player").alias("who"),
         F.col("ball.ts_ps").alias("ball_ts"), F.col("ball.seq").alias("ball_seq"),
     ).withColumn("cand", cands)
-    hits = hits.join(live_frames, [*keys, "ball_seq"], "left_semi").drop("ball_seq")
-    scores = cut_lineage(_sweep_scores(p, cut_lineage(stopped.unionByName(hits)), "cand"))
+    of_pause = pauses.select(*[F.col(k).alias(f"_{k}") for k in keys], "target_seq", "until_seq")
+    paused = (F.col("ball_seq") >= F.col("target_seq")) & inside(F.col("ball_seq"))
+    for k in keys:
+        paused = paused & (F.col(k) == F.col(f"_{k}"))
+    hits = hits.join(of_pause, paused, "left_anti").drop("ball_seq")
+    return _sweep_scores(p, cut_lineage(stopped.unionByName(hits)), "cand")
+
 
+def clock_delay_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interruption clock delay that minimises possession error, per match period."""
+    scores = cut_lineage(delay_scores(MatchPipeline(spark, data_dir)))
     given = scores.where(F.col("cand") == GIVEN_DELAY).select(*K, F.col("total_error_s").alias("error_at_given_s"))
     cand_scores = scores.where(F.col("cand") != GIVEN_DELAY).withColumn(
         "delay_ps", F.col("cand") * F.lit(DELAY_STEP_PS)
@@ -260,9 +258,10 @@ def hit_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(hit_in).alias("setting"),
     )
     all_settings = F.explode(F.array(*[F.lit(i) for i, _, _ in settings]))
+    # The first frame of a pause makes the last hitter forgotten; the others change nothing.
     stopped = (
-        _frame_events(p)
-        .where("interrupted")
+        lag_across_chunks(_frame_events(p), K, "pos", ["interrupted"])
+        .where("interrupted AND NOT coalesce(prev_interrupted, false)")
         .select(*K, CHUNK, "pos", "seq", F.lit(None).cast("string").alias("who"), "ball_ts")
         .withColumn("setting", all_settings)
     )
