@@ -7,11 +7,13 @@ repeated rows, letters beyond ASCII, and columns whose names the operators use t
 from __future__ import annotations
 
 import collections
+import glob
 import os
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, langid, linedup, lm, quality, quotes, sharding, simhash, toxicity
 from touchline.llm.components import connected_components
@@ -174,6 +176,37 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, docs, empty, tmp_path):
+    clashing = docs.withColumn("slot", F.lit("old")).withColumn("curve", F.lit("kept"))
+    sharding.write_shards(clashing, f"{tmp_path}/odd", 3)
+    got, names = spark.read.parquet(f"{tmp_path}/odd"), [*docs.columns, "curve"]
+    assert sorted(map(repr, got.select(names).collect())) == sorted(map(repr, clashing.select(names).collect()))
+    slots = collections.defaultdict(list)
+    for r in got.collect():
+        slots[r.shard].append(r.slot)
+    assert len(slots) == 3 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    sharding.write_shards(empty, f"{tmp_path}/empty")
+
+
+def test_filters_on_any_metadata_skip_most_shards(spark, tmp_path):
+    """Rows made up here: each language, source and length goes with each other one."""
+    from pyarrow import parquet
+
+    rows = [(i, "x" * (1 + i // 64 % 64), f"l{i % 8}", f"s{i // 8 % 8}") for i in range(4096)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(f"{tmp_path}/docs")
+    sharding.write_shards(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/shards", 64)
+    boxes = collections.defaultdict(lambda: collections.defaultdict(set))
+    for path in glob.glob(f"{tmp_path}/shards/*/*.parquet"):
+        about, shard = parquet.ParquetFile(path).metadata, path.split(os.sep)[-2]
+        for group in range(about.num_row_groups):
+            for i in range(about.num_columns):
+                column = about.row_group(group).column(i)
+                boxes[column.path_in_schema][shard] |= {column.statistics.min, column.statistics.max}
+    for name, value in (("lang", "l3"), ("source", "s6"), ("text", "x" * 20)):
+        read = [s for s, ends in boxes[name].items() if min(ends) <= value <= max(ends)]
+        assert len(boxes[name]) == 64 and 0 < len(read) <= 32, (name, len(read))
+
+
 def test_repeated_passages_stay_once(docs, empty):
     got = by_id(linedup.drop_repeated_lines(docs))
     assert got[0].text == odd_texts()[0] and got[1].text == "" and got[4].text is None

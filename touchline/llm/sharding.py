@@ -68,7 +68,8 @@ def hilbert_shards(df: DataFrame, by: list[str], shards: int, ties: list[str], b
     cell = F.lit(0)
     for d in range(len(by)):
         bounds = F.array(*[F.lit(x) for x in sorted(set(cuts[d] or []))]).cast("array<double>")
-        over = F.filter(bounds, lambda b, x=F.col(f"_n{d}"): F.coalesce(x, F.lit(float("-inf"))) > b)
+        value = F.coalesce(F.col(f"_n{d}"), F.lit(float("-inf")))
+        over = F.filter(bounds, lambda b: value > b)
         cell = cell + F.size(over) * (1 << (bits * d))
     curve = F.split(F.lit(",".join(map(str, hilbert_order(len(by), bits)))), ",").cast("array<int>")
     placed = numbers.withColumn("curve", F.get(curve, cell)).drop(*[f"_n{d}" for d in range(len(by))])
@@ -91,6 +92,18 @@ def hilbert_shards(df: DataFrame, by: list[str], shards: int, ties: list[str], b
     )
 
 
+#: What documents are sharded by, and what orders those that agree in it.
+METADATA, TIES = ["lang", "source", "size"], ["text_crc32", "doc_id"]
+
+
+def _about(doc_id: str, text: str, lang: str, source: str) -> list[Column]:
+    whole = F.coalesce(F.col(text), F.lit(""))
+    return [
+        F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
+        (F.octet_length(whole) + 1).cast("bigint").alias("size"), F.crc32(F.encode(whole, "UTF-8")).alias("text_crc32"),
+    ]
+
+
 def shard_documents(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str = "text",
                     lang: str = "lang", source: str = "source") -> DataFrame:
     """Shard and slot of every document: ``doc_id, size, text_crc32, curve, shard, slot``.
@@ -98,17 +111,20 @@ def shard_documents(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", t
     ``size`` is the text's UTF-8 bytes plus one; a null text counts as empty.  Repeated rows
     get slots of their own.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    about = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
-        (F.octet_length(whole) + 1).cast("bigint").alias("size"), F.crc32(F.encode(whole, "UTF-8")).alias("text_crc32"),
-    )
+    about = docs.select(*_about(doc_id, text, lang, source))
     about = cut_lineage(about, "document-sizes")
-    return hilbert_shards(about, ["lang", "source", "size"], shards, ["text_crc32", "doc_id"]).drop("lang", "source")
+    return hilbert_shards(about, METADATA, shards, TIES).drop("lang", "source")
+
 
+def write_shards(docs: DataFrame, path: str, shards: int = 16, doc_id: str = "doc_id", text: str = "text",
+                 lang: str = "lang", source: str = "source") -> None:
+    """Write ``docs`` to one new folder per shard, its rows in slot order.
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, doc_id: str = "doc_id") -> None:
-    """Write ``docs`` to one folder per shard, in slot order, as placed by ``shard_documents``."""
-    where = placed.select(F.col("doc_id").alias("_id"), "shard", "slot")
-    rows = docs.join(where, docs[doc_id].eqNullSafe(F.col("_id"))).drop("_id")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    They are the shards of ``shard_documents``.  Every row is written once, repeated ones too.  Columns of
+    ``docs`` named ``shard`` or ``slot`` give way to the new ones.
+    """
+    rows = docs.select(*_about(doc_id, text, lang, source), F.struct(*docs.columns).alias("doc"))
+    placed = hilbert_shards(rows, METADATA, shards, TIES)
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    placed.select(*kept, "shard", "slot").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy(
+        "shard").parquet(path)
