@@ -107,6 +107,13 @@ def test_links_find_every_pair_within_three_bits(spark):
     assert {frozenset(r) for r in got} == want
 
 
+def test_links_are_found_without_a_broadcast(spark, tmp_path):
+    """A stored table counts as small, but each of its values has dozens of variants."""
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    links = simhash.fingerprint_links(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 200).selectExpr("id * 7919 % 200 AS a", "(id + 1) * 7919 % 200 AS b")
     assert {r.component for r in connected_components(chain).collect()} == {0}

@@ -99,7 +99,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
     a, b = variants(False).withColumnRenamed("fingerprint", "a"), variants(True).withColumnRenamed("fingerprint", "b")
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return a.join(b, "key").where(differ.between(1, MAX_BITS)).select("a", "b").distinct()
+    # Spark takes the variants to be as small as the values they come from, and would broadcast all of them.
+    return a.join(b.hint("merge"), "key").where(differ.between(1, MAX_BITS)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
