@@ -9,6 +9,7 @@ from __future__ import annotations
 import collections
 import glob
 import os
+import pickle
 import re
 
 import numpy as np
@@ -71,6 +72,15 @@ def test_encoding_equals_merging_by_rank(spark, docs, empty, vocabulary):
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == judge.encode(text, add_special_tokens=False).ids
 
 
+def test_decoding_workers_hold_no_encoder(spark, vocabulary):
+    text = open(vocabulary, encoding="utf-8").read()
+    codec = bpe._codec(spark.sparkContext.broadcast(text))
+    ids = np.frombuffer(codec.encode("two words"), np.int32)
+    decoder = bpe._token_bytes_only(spark.sparkContext.broadcast(bpe.TokenBytes(text)))
+    assert decoder.decode(ids) == "two words" and not bpe._codecs
+    assert len(pickle.dumps(decoder)) < 1 << 20
+
+
 def slow_fingerprint(text: str | None) -> int:
     import xxhash
 

@@ -24,6 +24,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 AFTER_SPACE = regex.compile(r"\s ")
 #: Entries after which a worker's memory of pieces, or of token pairs, starts afresh.
 MEMO = 250_000
+#: Texts decoded together.
+BATCH = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,13 +51,36 @@ class _Memo(dict):
         return found
 
 
+def _token_bytes(token: str, letters: dict[str, int]) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+class TokenBytes:
+    """Decoder of one vocabulary file: the bytes of all tokens, under a megabyte for 50,000 of them."""
+
+    def __init__(self, spec: str):
+        spec, letters = json.loads(spec), byte_letters()
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        by_id = {i: _token_bytes(t, letters) for t, i in spec["model"]["vocab"].items() if t not in added}
+        by_id |= {i: t.encode() for t, i in added.items()}
+        table = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self._bytes = np.frombuffer(b"".join(table), np.uint8)
+        self._start = np.concatenate([[0], np.cumsum([len(t) for t in table])])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
+        start, end = self._start[ids], self._start[ids + 1]
+        sizes = end - start
+        skip = np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
+        return self._bytes[skip + np.arange(len(skip))].tobytes().decode("utf-8", "replace")
+
+
 class BytePairCodec:
-    """Encoder and decoder of one vocabulary file (``tokenizer.json`` with byte-level BPE)."""
+    """Encoder of one vocabulary file (``tokenizer.json`` with byte-level BPE)."""
 
     def __init__(self, spec: str):
         spec = json.loads(spec)
         letters = byte_letters()
-        to_bytes = lambda token: bytes(letters[c] for c in token)
         ids = spec["model"]["vocab"]
         # Ranks: single bytes first, then the merges in their order.
         singles = [t for t in ids if len(t) == 1]
@@ -71,7 +96,7 @@ class BytePairCodec:
                 self._id.append(ids[left + right])
             self._merged.setdefault(pair, whole)
         self._n_single = len(singles)
-        tokens = {to_bytes(t): r for t, r in rank.items()}
+        tokens = {_token_bytes(t, letters): r for t, r in rank.items()}
         self._length = [0] * len(tokens)
         self._shorter = [-1] * len(tokens)  # the longest token that starts this one
         self._longest = ahocorasick.Automaton()
@@ -83,15 +108,10 @@ class BytePairCodec:
             self._longest.add_word(token.decode("latin-1"), r)
         self._longest.make_automaton()
         self._fits = _Memo(self._compatible)  # the pair-compatibility table
-        to_ids = lambda piece: array("i", self._encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes()
-        self._pieces, self._chunks = _Memo(to_ids), _Memo(self._encode_chunk)
+        self._pieces, self._chunks = _Memo(self._piece_ids), _Memo(self._encode_chunk)
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._added = {t: array("i", [i]).tobytes() for t, i in added.items()}
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        by_id = {i: to_bytes(t) for t, i in ids.items() if t not in added} | {i: t.encode() for t, i in added.items()}
-        table = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        self._bytes = np.frombuffer(b"".join(table), np.uint8)
-        self._start = np.concatenate([[0], np.cumsum([len(t) for t in table])])
 
     def _compatible(self, pair: int) -> bool:
         """Whether merging by rank leaves two tokens as neighbours; ``pair`` holds both.
@@ -137,9 +157,12 @@ class BytePairCodec:
                     token = shorter[last]
         return [self._id[t] for t in taken]
 
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("i", self._encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes()
+
     def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isalpha():
-            return self._pieces[" " + chunk]
+        if chunk.isalpha():  # a single piece, remembered as a chunk only
+            return self._piece_ids(" " + chunk)
         return b"".join(map(self._pieces.__getitem__, PIECES.findall(" " + chunk)))
 
     def _encode_plain(self, text: str) -> bytes:
@@ -156,13 +179,6 @@ class BytePairCodec:
             parts = self._split.split(text)
         return b"".join([self._added[p] if p in self._added else self._encode_plain(p) for p in parts])
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        start, end = self._start[ids], self._start[ids + 1]
-        sizes = end - start
-        skip = np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
-        return self._bytes[skip + np.arange(len(skip))].tobytes().decode("utf-8", "replace")
-
 
 _codecs: dict[int, BytePairCodec] = {}
 
@@ -176,9 +192,15 @@ def _codec(spec: Broadcast) -> BytePairCodec:
     return _codecs[key]
 
 
-def _vocabulary(df: DataFrame, tokenizer: str) -> Broadcast:
+def _token_bytes_only(table: Broadcast) -> TokenBytes:
+    """The decoder.  A worker that encoded before gives up its encoder, which is a hundred times as large."""
+    _codecs.clear()
+    return table.value
+
+
+def _vocabulary(tokenizer: str) -> str:
     with open(tokenizer, encoding="utf-8") as f:
-        return df.sparkSession.sparkContext.broadcast(f.read())
+        return f.read()
 
 
 def encode_text(df: DataFrame, tokenizer: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -187,25 +209,28 @@ def encode_text(df: DataFrame, tokenizer: str, text: str = "text", into: str = "
     ``tokenizer`` is the path of the vocabulary file on the driver.  Special tokens written
     out in a text get their own id.
     """
-    spec = _vocabulary(df, tokenizer)
+    spec = df.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer))
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(spec)
-        ids = [codec.encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        codec, ids, ends = _codec(spec), bytearray(), np.zeros(len(texts) + 1, np.int32)
+        for i, text in enumerate(texts):  # one at a time, so that a batch of long texts is not held twice
+            ids += codec.encode(text.as_py() or "")
+            ends[i + 1] = len(ids) // 4
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids, np.int32)))
 
     return df.withColumn(into, F.arrow_udf(encode, "array<int>")(text))
 
 
 def decode_ids(df: DataFrame, tokenizer: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the text of the token ids in ``ids``; an empty text for null or no ids."""
-    spec = _vocabulary(df, tokenizer)
+    table = df.sparkSession.sparkContext.broadcast(TokenBytes(_vocabulary(tokenizer)))
 
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(spec)
+        codec = _token_bytes_only(table)
         flat, offsets = np.asarray(rows.values), np.asarray(rows.offsets)
-        return pa.array([codec.decode(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+        spans = [*zip(offsets[:-1], offsets[1:])]
+        blocks = [pa.array([codec.decode(flat[a:b]) for a, b in spans[i : i + BATCH]], pa.string()) for i in range(0, len(spans), BATCH)]
+        return pa.concat_arrays(blocks or [pa.array([], pa.string())])
 
     whole = F.coalesce(F.col(ids), F.array().cast("array<int>"))
     return df.withColumn(into, F.arrow_udf(decode, "string")(whole))
