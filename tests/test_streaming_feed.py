@@ -9,6 +9,7 @@ import pytest
 
 from touchline.sources.wire import decode_messages
 from touchline.streaming import jobs as J
+from touchline.streaming import source as S
 
 _INT = re.compile(r"-?[0-9]+")
 
@@ -76,6 +77,28 @@ def test_decode_rules_on_made_up_lines(spark):
         assert got[i] == want, line
 
 
+def test_conditions_on_decoded_fields_do_not_repeat_the_decoding(spark):
+    lines = spark.createDataFrame(list(enumerate(ODD_LINES)), "offset bigint, value string")
+    feed = lines.selectExpr("offset", "'t' AS topic", "1L AS match_id", "1 AS period", "value")
+    live = S.usable(S.decoded(feed)).where("sid > 3 AND x_mm > 0")
+    plan = live._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    want = [i for i, line in enumerate(ODD_LINES) if (v := py_decode(line)[1]) and v[0] > 3 and v[2] > 0]
+    assert sorted(r.offset for r in live.collect()) == want and want
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    # Made-up messages, landed as a feed of many topics would be.
+    feed = spark.range(0, 600, 1, 60).selectExpr(
+        "id AS offset", "concat('topic-', id div 10) AS topic", "id div 10 AS match_id", "1 AS period",
+        "'' AS value", "current_timestamp()::timestamp_ntz AS published_at")
+    run = J.LiveRun(spark, str(tmp_path), root=str(tmp_path / "run"))
+    feed.write.parquet(run.landing)
+    run.run(run.stream().writeStream.format("parquet").option("path", run.path("sink")), "copy")
+    assert [p["numInputRows"] for p in run.progress] == [600]
+    assert run.read("sink").count() == 600
+
+
 def test_decode_matches_python_on_dirty_feed(spark, odd_dir):
     want = decoded_frame(spark, odd_dir)
     got = sorted(decode_messages(messages(spark, odd_dir)).select("offset", "status", "ts_ps", "az").collect())
